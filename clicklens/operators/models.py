@@ -10,33 +10,45 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassifier)
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.columns import FOREST_PARAMS, LOGISTIC_PARAMS
 from clicklens.functions.vectors import positive_probability
 
 
-def class_weight_column(label: str, n_rows: Column, n_positive: Column) -> Column:
-    """(N - P) / P for label 1 and 1.0 otherwise; fails clearly on one class.
+def positive_class_weight(df: DataFrame, label: str = "label") -> float:
+    """(N - P) / P over all rows of ``df``; raises unless both classes occur.
 
-    ``n_rows`` and ``n_positive`` are usually scalar subqueries over the
-    training rows, so the weight is computed once and folded into the plan.
+    One aggregate job returns the two counts; the weight is then a constant
+    of every later plan.
     """
-    weight = (n_rows - n_positive) / n_positive
-    single_class = (n_positive == 0) | (n_positive == n_rows)
-    return (F.when(single_class, F.raise_error(F.lit(
-        "class weights need both classes: no positive or no negative rows")))
-        .when(F.col(label) == 1, weight.cast("double"))
-        .otherwise(F.lit(1.0)))
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col(label) == 1).alias("p")).first()
+    n, p = row["n"], row["p"]
+    if p == 0 or p == n:
+        raise ValueError(f"class weights need both classes: {p} positive of {n} rows")
+    return (n - p) / p
 
 
 def with_class_weights(df: DataFrame, label: str = "label",
-                       weight_col: str = "attrib_weights") -> DataFrame:
-    """Add ``weight_col`` balancing the two classes over all rows of ``df``."""
-    n = df.select(F.count(F.lit(1))).scalar()
-    p = df.select(F.count_if(F.col(label) == 1)).scalar()
-    return df.withColumn(weight_col, class_weight_column(label, n, p))
+                       weight_col: str = "attrib_weights",
+                       weight: float | None = None) -> DataFrame:
+    """Add ``weight_col``: (N - P) / P for label 1 and 1.0 otherwise."""
+    w = positive_class_weight(df, label) if weight is None else weight
+    return df.withColumn(weight_col, F.when(F.col(label) == 1, F.lit(float(w)))
+                         .otherwise(F.lit(1.0)))
+
+
+def saved(model, path: str):
+    """Save ``model`` at ``path`` and return the copy loaded from there.
+
+    The loaded copy carries no training summary, whose reference to the
+    session would otherwise travel with every scoring task, and it is the
+    model later jobs load for scoring.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)
 
 
 def fit_logistic(df: DataFrame, *, features: str = "features", label: str = "label",

@@ -19,7 +19,8 @@ from clicklens.columns import (CATEGORY_COLUMNS, FIT_WEIGHTS, NUMERIC_FEATURES,
                                SPLIT_SEED)
 from clicklens.operators.encoding import assemble
 from clicklens.operators.metrics import roc_auc
-from clicklens.operators.models import (fit_forest, fit_logistic, score,
+from clicklens.operators.models import (fit_forest, fit_logistic,
+                                        positive_class_weight, saved, score,
                                         with_class_weights)
 from clicklens.operators.profiling import score_summary
 from clicklens.operators.sampling import hash_split, random_split
@@ -51,10 +52,14 @@ def model_frame(processed: DataFrame, *, label: str | None = "is_attributed",
 
 
 def weighted_training_frame(processed_train: DataFrame, keep: list[str] | None = None
-                            ) -> DataFrame:
-    """Model frame with ``attrib_weights`` over all processed training rows."""
-    return with_class_weights(model_frame(processed_train, keep=keep), "label",
-                              "attrib_weights")
+                            ) -> tuple[DataFrame, float]:
+    """Model frame with ``attrib_weights`` over all processed training rows.
+
+    Returns the frame and the positive-class weight (N - P) / P.
+    """
+    frame = model_frame(processed_train, keep=keep)
+    weight = positive_class_weight(frame, "label")
+    return with_class_weights(frame, "label", "attrib_weights", weight), weight
 
 
 def _split_counts(split: DataFrame, col: str = "split") -> DataFrame:
@@ -62,18 +67,14 @@ def _split_counts(split: DataFrame, col: str = "split") -> DataFrame:
                      F.count_if(F.col(col) == "validation").cast("bigint").alias("n_validation"))
 
 
-def _positive_weight(frame: DataFrame):
-    return frame.agg(F.max(F.when(F.col("label") == 1, F.col("attrib_weights")))).scalar()
-
-
-def fit_and_validate(frame: DataFrame, split: DataFrame, *, model: str = "logistic",
+def fit_and_validate(split: DataFrame, model_path: str, *, model: str = "logistic",
                      **params):
-    """Fit on the ``fit`` rows of ``split`` and score its ``validation`` rows."""
+    """Fit on the ``fit`` rows of ``split``, save the model, score ``validation`` rows."""
     fit_rows = split.where(F.col("split") == "fit")
     if model == "logistic":
-        fitted = fit_logistic(fit_rows, **params)
+        fitted = saved(fit_logistic(fit_rows, **params), model_path)
     else:
-        fitted = fit_forest(fit_rows.drop("attrib_weights"), **params)
+        fitted = saved(fit_forest(fit_rows.drop("attrib_weights"), **params), model_path)
     validation = score(fitted, split.where(F.col("split") == "validation"), ["label"])
     auc = roc_auc(validation.withColumn("__all", F.lit(1)), ["__all"], "score", "label")
     return fitted, auc.select(F.col("auc").alias("validation_auc"))
@@ -92,12 +93,11 @@ def train_validate_logistic(spark: SparkSession, folder: str,
     scoring the unlabelled clicks.
     """
     out = out_folder or run_folder(spark, "train_validate_logistic")
-    frame = weighted_training_frame(_processed_train(spark, folder, out))
+    frame, weight = weighted_training_frame(_processed_train(spark, folder, out))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
-    fitted, auc = fit_and_validate(frame, split)
-    fitted.write().overwrite().save(f"{out}/logistic_model")
+    _, auc = fit_and_validate(split, f"{out}/logistic_model")
     return (_split_counts(split)
-            .withColumn("positive_weight", F.lit(_positive_weight(frame)).cast("double"))
+            .withColumn("positive_weight", F.lit(weight).cast("double"))
             .withColumn("validation_auc", F.lit(auc.first()[0]))
             .select("n_fit", "n_validation", "positive_weight",
                     F.col("validation_auc").cast("double")))
@@ -107,12 +107,12 @@ def logistic_hash_split_auc(spark: SparkSession, folder: str,
                             out_folder: str | None = None) -> DataFrame:
     """Weighted logistic regression on the repeatable hash split; validation AUC."""
     out = out_folder or run_folder(spark, "logistic_hash_split_auc")
-    frame = weighted_training_frame(_processed_train(spark, folder, out),
-                                    keep=HASH_SPLIT_KEYS)
+    frame, weight = weighted_training_frame(_processed_train(spark, folder, out),
+                                            keep=HASH_SPLIT_KEYS)
     split = hash_split(frame, HASH_SPLIT_KEYS, SPLIT_SEED)
-    fitted, auc = fit_and_validate(frame, split)
+    _, auc = fit_and_validate(split, f"{out}/logistic_model")
     return (_split_counts(split)
-            .withColumn("positive_weight", F.lit(_positive_weight(frame)).cast("double"))
+            .withColumn("positive_weight", F.lit(weight).cast("double"))
             .withColumn("validation_auc", F.lit(auc.first()[0]).cast("double")))
 
 
@@ -122,7 +122,7 @@ def train_validate_forest(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "train_validate_forest")
     frame = model_frame(read_parquet(spark, build_processed_tables(spark, folder, out).train_path))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
-    _, auc = fit_and_validate(frame, split, model="forest", **params)
+    _, auc = fit_and_validate(split, f"{out}/forest_model", model="forest", **params)
     return _split_counts(split).withColumn("validation_auc",
                                            F.lit(auc.first()[0]).cast("double"))
 
@@ -136,7 +136,7 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str,
     """
     out = out_folder or run_folder(spark, "fit_logistic_coefficients")
     tables = build_processed_tables(spark, folder, out)
-    frame = weighted_training_frame(read_parquet(spark, tables.train_path))
+    frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = fit_logistic(split.where(F.col("split") == "fit"))
     names = list(NUMERIC_FEATURES)
@@ -203,7 +203,7 @@ def logistic_closed_form_by_app(spark: SparkSession, folder: str,
     frame = with_class_weights(processed.select(F.col("app_vector").alias("features"),
                                                 F.col("is_attributed").alias("label")),
                                "label", "attrib_weights")
-    fitted = fit_logistic(frame, maxIter=100, tol=1e-12)
+    fitted = saved(fit_logistic(frame, maxIter=100, tol=1e-12), f"{out}/app_only_model")
     width = tables.encoder.vector_width("app")
     pos = F.array_position(vector_to_array("features"), F.lit(1.0)) - 1
     scored = score(fitted, frame.withColumn("__slot", pos.cast("int")), ["__slot", "label"])
