@@ -21,7 +21,9 @@ from clicklens.operators.encoding import category_counts
 from clicklens.plans.featurize import deduplicated_train
 from clicklens.sources.parquet import read_table
 
-DOWNLOAD = F.col("is_attributed") == 1
+
+def _download():
+    return F.col("is_attributed") == 1
 
 
 def _rate(num: str, den: str):
@@ -34,7 +36,7 @@ def conversion_rate(df: DataFrame, keys: list[str]) -> DataFrame:
     """Clicks, downloads and download rate per ``keys`` (null its own group)."""
     return (df.groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_clicks"),
-                 F.count_if(DOWNLOAD).cast("bigint").alias("n_downloads"))
+                 F.count_if(_download()).cast("bigint").alias("n_downloads"))
             .withColumn("download_rate", _rate("n_downloads", "n_clicks")))
 
 
@@ -58,7 +60,7 @@ def conversion_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return (d.groupBy("channel")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_clicks"),
                  F.count_distinct("ip").cast("bigint").alias("n_ips"),
-                 F.count_if(DOWNLOAD).cast("bigint").alias("n_downloads"))
+                 F.count_if(_download()).cast("bigint").alias("n_downloads"))
             .select("channel", "n_clicks", "n_ips", "n_downloads",
                     _rate("n_downloads", "n_clicks").alias("download_rate"),
                     _rate("n_clicks", "n_ips").alias("clicks_per_ip")))
@@ -126,7 +128,7 @@ def hourly_click_volume(spark: SparkSession, folder: str) -> DataFrame:
                 .select(F.lit(tag).alias("source"), "hour_start", "n_clicks", "n_ips",
                         "n_downloads"))
 
-    return per_hour(train, "train", F.count_if(DOWNLOAD)).unionByName(
+    return per_hour(train, "train", F.count_if(_download())).unionByName(
         per_hour(test, "test", F.lit(None)))
 
 
@@ -152,7 +154,7 @@ def ip_activity(df: DataFrame) -> DataFrame:
                  F.count_distinct("app").cast("bigint").alias("n_apps"),
                  F.count_distinct("device").cast("bigint").alias("n_devices"),
                  F.count_distinct("channel").cast("bigint").alias("n_channels"),
-                 F.count_if(DOWNLOAD).cast("bigint").alias("n_downloads"),
+                 F.count_if(_download()).cast("bigint").alias("n_downloads"),
                  F.min("click_time").alias("first_click"),
                  F.max("click_time").alias("last_click"))
             .withColumn("download_rate", _rate("n_downloads", "n_clicks"))
@@ -182,7 +184,7 @@ def heavy_ips_never_converting(spark: SparkSession, folder: str, min_clicks: int
     d = deduplicated_train(spark, folder)
     return (d.groupBy("ip")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_clicks"),
-                 F.count_if(DOWNLOAD).alias("__dl"),
+                 F.count_if(_download()).alias("__dl"),
                  F.count_distinct("app").cast("bigint").alias("n_apps"),
                  F.min("click_time").alias("first_click"),
                  F.max("click_time").alias("last_click"))
@@ -233,7 +235,7 @@ def top_channels_per_app(spark: SparkSession, folder: str, n: int = 3) -> DataFr
         F.col("app").isNotNull() & F.col("channel").isNotNull())
     counts = d.groupBy("app", "channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_clicks"),
-        F.count_if(DOWNLOAD).cast("bigint").alias("n_downloads"))
+        F.count_if(_download()).cast("bigint").alias("n_downloads"))
     w = Window.partitionBy("app").orderBy(F.col("n_clicks").desc(), F.col("channel").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)
@@ -392,7 +394,7 @@ def conversion_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct labelled rows with a plausible download, and its delay in seconds."""
     raw = read_table(spark, folder, "train_clicks")
     d = deduplicate(raw, TRAIN_COLUMNS)
-    return (d.where(DOWNLOAD & F.col("attributed_time").isNotNull()
+    return (d.where(_download() & F.col("attributed_time").isNotNull()
                     & (F.col("attributed_time") >= F.col("click_time")))
             .withColumn("delay_s", (F.unix_seconds("attributed_time")
                                     - F.unix_seconds("click_time")).cast("bigint")))
@@ -438,7 +440,7 @@ def conflicting_label_clicks(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["ip", "app", "device", "os", "channel", "click_time"]
     return (raw.groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                 F.count_if(DOWNLOAD).cast("bigint").alias("n_positive"),
+                 F.count_if(_download()).cast("bigint").alias("n_positive"),
                  F.count_if(F.col("is_attributed") == 0).alias("__neg"))
             .where((F.col("n_positive") > 0) & (F.col("__neg") > 0))
             .select(*keys, "n_rows", "n_positive"))
