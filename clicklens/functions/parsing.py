@@ -15,11 +15,11 @@ generated code on the executors.  The rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a line: space, tab, CR, LF.
-TRIM_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
+TRIM_CHARACTERS = " \t\r\n"
 ID_PATTERN = r"^[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -29,34 +29,33 @@ REASONS = ("empty", "field_count", "bad_id", "bad_score", "out_of_range")
 
 def trimmed(line: str | Column) -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, TRIM_PATTERN, "")
-
-
-def reject_reason(line: str | Column) -> Column:
-    """First rule a line breaks, or null for a line that parses."""
-    text = trimmed(line)
-    fields = F.split(text, ",", -1)
-    id_text = fields.getItem(0)
-    score_text = fields.getItem(1)
-    id_value = F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint"))
-    number_ok = score_text.rlike(NUMBER_PATTERN)
-    score_value = score_text.try_cast("double")
-    finite = number_ok & score_value.isNotNull() & ~F.isnan(score_value) & \
-        (F.abs(score_value) != F.lit(float("inf")))
-    return (F.when(F.length(text) == 0, F.lit("empty"))
-            .when(F.size(fields) != 2, F.lit("field_count"))
-            .when(id_value.isNull(), F.lit("bad_id"))
-            .when(~finite, F.lit("bad_score"))
-            .when((score_value < 0) | (score_value > 1), F.lit("out_of_range")))
-
-
-def parsed_id(line: str | Column) -> Column:
-    """The click id of a line, as a 64-bit integer (null when unparseable)."""
-    id_text = F.split(trimmed(line), ",", -1).getItem(0)
-    return F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint"))
-
-
-def parsed_score(line: str | Column) -> Column:
-    """The score of a line as a double (null when unparseable)."""
-    score_text = F.split(trimmed(line), ",", -1).getItem(1)
-    return F.when(score_text.rlike(NUMBER_PATTERN), score_text.try_cast("double"))
+    return F.btrim(c, F.lit(TRIM_CHARACTERS))
+
+
+def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``reason``, ``click_id`` and ``score`` parsed from the ``line`` column.
+
+    ``reason`` is the first rule the line breaks, or null when it parses;
+    ``click_id`` (64-bit) and ``score`` are set only for lines that parse.
+    The line is trimmed and split once, in its own projection, so the
+    classification reuses those values instead of recomputing them.
+    """
+    staged = (df.withColumn("__text", trimmed(line))
+              .withColumn("__fields", F.split("__text", ",", -1)))
+    id_text = F.get(F.col("__fields"), 0)
+    score_text = F.get(F.col("__fields"), 1)
+    staged = staged.withColumns({
+        "__id": F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint")),
+        "__score": F.when(score_text.rlike(NUMBER_PATTERN), score_text.try_cast("double")),
+    })
+    score = F.col("__score")
+    finite = score.isNotNull() & ~F.isnan(score) & (F.abs(score) != F.lit(float("inf")))
+    reason = (F.when(F.length("__text") == 0, F.lit("empty"))
+              .when(F.size("__fields") != 2, F.lit("field_count"))
+              .when(F.col("__id").isNull(), F.lit("bad_id"))
+              .when(~finite, F.lit("bad_score"))
+              .when((score < 0) | (score > 1), F.lit("out_of_range")))
+    out = staged.withColumn("reason", reason)
+    return (out.withColumn("click_id", F.when(F.col("reason").isNull(), F.col("__id")))
+            .withColumn("score", F.when(F.col("reason").isNull(), score))
+            .drop("__text", "__fields", "__id", "__score"))

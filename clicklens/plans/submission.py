@@ -3,7 +3,10 @@
 Parsing is built-in string expressions.  When an id has several valid lines
 the one with the smallest ``line_no`` wins; this is a ``min_by`` aggregate
 per id, combined inside each task before the shuffle, so even an id repeated
-across a third of the file costs one partial row per task.
+across a third of the file costs one partial row per task.  Lines are
+trimmed with ``btrim`` rather than a regular expression: the optimizer
+copies the parsing expressions into pushed-down filters, so they must be
+cheap to repeat.
 """
 
 from __future__ import annotations
@@ -11,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions.parsing import parsed_id, parsed_score, reject_reason
-from clicklens.operators.counts import attach_group_values
+from clicklens.functions.parsing import parse_lines
 from clicklens.operators.profiling import score_summary
 from clicklens.session import run_folder
 from clicklens.sources.parquet import read_table, write_parquet
@@ -25,10 +27,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is the first failed rule, or null for a line that parses;
     ``click_id`` and ``score`` are set only for lines that parse.
     """
-    reason = reject_reason("line")
-    return lines.select("line_no", "line", reason.alias("reason"),
-                        F.when(reason.isNull(), parsed_id("line")).alias("click_id"),
-                        F.when(reason.isNull(), parsed_score("line")).alias("score"))
+    return parse_lines(lines.select("line_no", "line"))
 
 
 def accepted_scores(lines: DataFrame) -> DataFrame:
@@ -42,14 +41,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line rejected or superseded, with ``reason`` and its first 40 characters.
 
     A valid line whose id already has a valid line with a smaller
-    ``line_no`` is ``repeated_id``.
+    ``line_no`` is ``repeated_id``: valid lines are anti-joined with the
+    first line of each id on ``(click_id, line_no)``, a key unique per line,
+    so an id repeated across many lines does not concentrate in one task.
     """
     p = parsed_lines(lines)
     valid = p.where(F.col("reason").isNull())
-    first = attach_group_values(valid, ["click_id"], {"__first": F.min("line_no")})
-    repeated = (first.where(F.col("line_no") > F.col("__first"))
-                .select("line_no", F.lit("repeated_id").alias("reason"), "line"))
-    bad = p.where(F.col("reason").isNotNull()).select("line_no", "reason", "line")
+    firsts = valid.groupBy("click_id").agg(F.min("line_no").alias("line_no"))
+    repeated = (valid.join(firsts, ["click_id", "line_no"], "left_anti")
+                .withColumn("reason", F.lit("repeated_id")))
+    bad = p.where(F.col("reason").isNotNull())
     return bad.unionByName(repeated).select(
         "line_no", "reason", F.substring("line", 1, 40).alias("head"))
 
