@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicklens.columns import FOREST_PARAMS, LOGISTIC_PARAMS
 from clicklens.functions.vectors import positive_probability
+from clicklens.session import checkpoint_root
 
 
 def positive_class_weight(df: DataFrame, label: str = "label") -> float:
@@ -66,10 +67,16 @@ def fit_logistic(df: DataFrame, *, features: str = "features", label: str = "lab
         data.unpersist()
 
 
+# Execution settings of forest training: larger node batches per pass over
+# the data and cached node ids (checkpointed every 10 levels) suit deep trees.
+FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+
+
 def fit_forest(df: DataFrame, *, features: str = "features", label: str = "label",
                seed: int = 1234, **params):
     """Fit an unweighted random forest (defaults: 200 trees, depth 20)."""
-    settings = {**FOREST_PARAMS, **params}
+    checkpoint_root(df.sparkSession)
+    settings = {**FOREST_PARAMS, **FOREST_EXECUTION, **params}
     rf = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed, **settings)
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.columns import CATEGORY_COLUMNS
+from clicklens.columns import CATEGORY_COLUMNS, EXPECTED_SCHEMAS
 
 # Clicks stamped before 2000-01-01 00:00:00 UTC (this epoch second) come
 # from a broken device clock.
@@ -103,3 +103,25 @@ def schema_report(spark: SparkSession, found: dict[str, list[tuple[str, str]]],
 def table_columns(df: DataFrame) -> list[tuple[str, str]]:
     """``(name, Spark SQL type name)`` of every column of ``df``."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+class SchemaMismatch(RuntimeError):
+    """A raw table does not have the columns and types the jobs expect."""
+
+
+def schema_problems(df: DataFrame, table: str) -> list[str]:
+    """Expected columns of ``table`` that ``df`` lacks or types differently."""
+    found = {c.lower(): t for c, t in table_columns(df)}
+    problems = []
+    for col, typ in EXPECTED_SCHEMAS[table]:
+        got = found.get(col.lower())
+        if got != typ:
+            problems.append(f"{table}.{col}: expected {typ}, found {got}")
+    return problems
+
+
+def require_table_schema(df: DataFrame, table: str) -> None:
+    """Raise ``SchemaMismatch`` before a job reads a table of the wrong shape."""
+    problems = schema_problems(df, table)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))

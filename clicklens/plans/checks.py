@@ -16,7 +16,8 @@ from clicklens.functions.time import time_parts
 from clicklens.operators.models import with_class_weights
 from clicklens.operators.profiling import (class_balance, null_profile, preview,
                                            table_shape, time_range)
-from clicklens.operators.quality import (attribution_rule_counts, schema_report,
+from clicklens.operators.quality import (SchemaMismatch, attribution_rule_counts,
+                                         schema_report,
                                          table_columns, test_row_issue,
                                          train_row_reason)
 from clicklens.plans.featurize import (deduplicated_train, earliest,
@@ -180,10 +181,6 @@ SELECT click_id, issue FROM (
 """
 
 
-class SchemaMismatch(RuntimeError):
-    """A raw table does not have the columns and types the jobs expect."""
-
-
 def raw_schema_check(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Expected versus found column types of the four raw tables.
 

@@ -21,7 +21,7 @@ from clicklens.operators.encoding import (CategoryEncoder, build_vocabularies,
                                           fit_encoder)
 from clicklens.operators.stacking import stack
 from clicklens.plans.featurize import (deduplicated_train, featurize_test,
-                                       featurize_train)
+                                       featurize_train, read_checked)
 from clicklens.session import checkpointed, run_folder
 from clicklens.sources.parquet import read_table, write_parquet
 
@@ -107,8 +107,8 @@ def build_processed_tables(spark: SparkSession, folder: str, out_folder: str) ->
     ``processed_test.parquet`` (id, no label) under ``out_folder``, replacing
     earlier output; the one-hot vectors carry their widths as metadata.
     """
-    train = featurize_train(read_table(spark, folder, "train_clicks"))
-    test = featurize_test(read_table(spark, folder, "test_clicks"))
+    train = featurize_train(read_checked(spark, folder, "train_clicks"))
+    test = featurize_test(read_checked(spark, folder, "test_clicks"))
     train_rows = checkpointed(train.frame)
     test_rows = checkpointed(test.frame)
     for name, f in (("train_clicks", train), ("test_clicks", test)):

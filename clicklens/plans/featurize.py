@@ -24,6 +24,8 @@ so it costs no extra pass.
 from __future__ import annotations
 
 import logging
+import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +37,7 @@ from clicklens.columns import (COMPOSITE_COUNT_KEYS, FEATURED_TEST_COLUMNS,
 from clicklens.functions.time import time_parts
 from clicklens.operators.counts import attach_counts
 from clicklens.operators.dedup import deduplicate
+from clicklens.operators.quality import require_table_schema
 from clicklens.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -52,10 +55,21 @@ class Featured:
         return dict(self.report.get)
 
 
+def log_when_ready(observation: Observation, name: str) -> None:
+    """Log an observed load report as soon as the job that fills it finishes.
+
+    A daemon thread waits on the observation, so reporting costs no action of
+    its own and never delays the job.
+    """
+    def report() -> None:
+        log.info("load report %s: %s", name, dict(observation.get))
+    threading.Thread(target=report, name=f"load-report-{name}", daemon=True).start()
+
+
 def observe_load_report(df: DataFrame, name: str, ts: str = "click_time"
                         ) -> tuple[DataFrame, Observation]:
     """Attach row, column and null counts and the time range to ``df``'s scan."""
-    obs = Observation(f"load_report_{name}")
+    obs = Observation(f"load_report_{name}_{uuid.uuid4().hex[:12]}")
     metrics = [F.count(F.lit(1)).alias("n_rows"),
                F.lit(len(df.columns)).alias("n_columns"),
                F.min(ts).alias("first_click"), F.max(ts).alias("last_click"),
@@ -107,14 +121,31 @@ def deduplicated_train(spark: SparkSession, folder: str) -> DataFrame:
                        drop=["attributed_time"])
 
 
+def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw table after checking its columns and types (footers only)."""
+    df = read_table(spark, folder, name)
+    require_table_schema(df, name)
+    return df
+
+
 def featurize_train_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: featured labelled clicks from ``<folder>/train_clicks.parquet``."""
-    return featurize_train(read_table(spark, folder, "train_clicks")).frame
+    """Job: featured labelled clicks from ``<folder>/train_clicks.parquet``.
+
+    The load report is logged once the returned plan has run.
+    """
+    featured = featurize_train(read_checked(spark, folder, "train_clicks"))
+    log_when_ready(featured.report, "train_clicks")
+    return featured.frame
 
 
 def featurize_test_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: featured unlabelled clicks from ``<folder>/test_clicks.parquet``."""
-    return featurize_test(read_table(spark, folder, "test_clicks")).frame
+    """Job: featured unlabelled clicks from ``<folder>/test_clicks.parquet``.
+
+    The load report is logged once the returned plan has run.
+    """
+    featured = featurize_test(read_checked(spark, folder, "test_clicks"))
+    log_when_ready(featured.report, "test_clicks")
+    return featured.frame
 
 
 def deduplicate_train_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ from clicklens.plans.encode import VECTOR_COLUMNS, build_processed_tables
 from clicklens.plans.featurize import featurize_train
 from clicklens.session import run_folder
 from clicklens.sources.parquet import read_parquet, read_table
-from clicklens.sources.scorefiles import write_score_lines, write_submission_csv
+from clicklens.sources.scorefiles import (read_headerless_csv, write_score_lines,
+                                          write_submission_csv)
 
 log = logging.getLogger(__name__)
 
@@ -166,7 +167,8 @@ def score_test_clicks(spark: SparkSession, folder: str,
                    ["click_id"], "is_attributed")
     write_score_lines(scores, f"{out}/scores.csv")
     log.info("score summary: %s", score_summary(scores, "is_attributed", "click_id").first())
-    return spark.read.schema("click_id bigint, is_attributed double").csv(f"{out}/scores.csv")
+    return read_headerless_csv(spark, f"{out}/scores.csv", ["click_id", "is_attributed"],
+                               ["bigint", "double"])
 
 
 def test_score_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,26 @@ def test_hot_key_rows_spread_over_salt_buckets(spark):
     out = attach_count(df, ["ip"], "n", min_heavy_rows=100, heavy_keys=2, salt_buckets=8)
     assert {r.n for r in out.where("ip = 0").collect()} == {400}
     assert out.count() == 449
+
+
+def test_stack_then_unstack_gives_inputs_back(spark, golden_folder):
+    from clicklens.operators.stacking import unstack
+    from clicklens.plans.encode import STACKED_COLUMNS, stacked_sources
+    stacked = stacked_sources(spark, golden_folder)
+    assert stacked.columns == ["source", *STACKED_COLUMNS]
+    train = featurize_train(read_table(spark, golden_folder, "train_clicks")).frame
+    test = featurize_test(read_table(spark, golden_folder, "test_clicks")).frame
+    back_train = unstack(stacked, "train", ["click_id"]).select(*train.columns)
+    back_test = unstack(stacked, "test", ["is_attributed"]).select(*test.columns)
+    assert back_train.exceptAll(train).count() == 0 and train.exceptAll(back_train).count() == 0
+    assert back_test.exceptAll(test).count() == 0 and test.exceptAll(back_test).count() == 0
+
+
+def test_wrong_schema_stops_the_job(spark, tmp_path):
+    import pytest
+    from clicklens.operators.quality import SchemaMismatch
+    from clicklens.plans.featurize import featurize_train_clicks
+    spark.createDataFrame([(1, "x")], "ip string, app string").write.parquet(
+        str(tmp_path / "train_clicks.parquet"))
+    with pytest.raises(SchemaMismatch, match="train_clicks.ip"):
+        featurize_train_clicks(spark, str(tmp_path))
