@@ -133,10 +133,10 @@ class CategoryEncoder:
 def fit_encoder(vocabulary: DataFrame, columns: list[str], *,
                 keep_unseen: bool = False) -> CategoryEncoder:
     """Collect a ranked vocabulary (bounded by the category pools) into an encoder."""
-    size = vocabulary.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} values exceeds {MAX_VOCABULARY}")
-    rows = vocabulary.select("column_name", "value", "vocab_index").collect()
+    rows = vocabulary.select("column_name", "value", "vocab_index") \
+        .limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} values")
     labels: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["vocab_index"])):
         labels[r["column_name"]].append(str(r["value"]))
