@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEAVY_KEYS = 32
@@ -119,3 +119,70 @@ def attach_counts(df: DataFrame, specs: list[tuple[list[str], str, bool]],
     for keys, out_col, log in specs:
         out = attach_count(out, keys, out_col, log=log, source=df, **kwargs)
     return out
+
+
+def _any_null(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
+def attach_nested_counts(df: DataFrame, fine_keys: list[str], coarse_keys: list[str],
+                         fine_col: str, coarse_col: str, *, log_fine: bool = False,
+                         log_coarse: bool = False,
+                         heavy_keys: int = HEAVY_KEYS,
+                         salt_buckets: int = SALT_BUCKETS,
+                         min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
+    """Attach counts for a key and a coarser key with one join of ``df``.
+
+    ``coarse_keys`` must be a subset of ``fine_keys``.  Rows are counted per
+    fine key (null groups included); coarse counts are sums of fine counts,
+    so the rows are aggregated once.  The two counts are combined in the
+    small aggregated table and joined to the rows once, null-safe on the fine
+    keys, with the heaviest fine keys salted.  As in ``attach_count``, a null
+    in a key gives a null count for that key set.
+    """
+    assert set(coarse_keys) <= set(fine_keys)
+    fine = df.groupBy(*fine_keys).agg(F.count(F.lit(1)).alias(_N))
+    # The coarse sum is a window over the aggregated table: a coarse key holds
+    # one row per distinct fine key there, however many rows it has in df.
+    table = fine.withColumn("__m", F.sum(_N).over(Window.partitionBy(*coarse_keys)))
+    fine_value = F.ln(F.col(_N)) if log_fine else F.col(_N)
+    coarse_value = F.ln(F.col("__m")) if log_coarse else F.col("__m")
+    table = table.select(
+        *fine_keys, F.col(_N),
+        F.when(_any_null(fine_keys), F.lit(None)).otherwise(fine_value).alias(fine_col),
+        F.when(_any_null(coarse_keys), F.lit(None)).otherwise(coarse_value).alias(coarse_col))
+    return salted_lookup(df, table, fine_keys, [fine_col, coarse_col], _N,
+                         heavy_keys=heavy_keys, salt_buckets=salt_buckets,
+                         min_heavy_rows=min_heavy_rows)
+
+
+def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list[str],
+                  size_col: str, *, heavy_keys: int = HEAVY_KEYS,
+                  salt_buckets: int = SALT_BUCKETS,
+                  min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
+    """Left-join ``values`` of a per-key ``table`` onto ``df``, null-safe on ``keys``.
+
+    ``size_col`` holds the number of rows of ``df`` per key; the
+    ``heavy_keys`` largest keys with at least ``min_heavy_rows`` rows are
+    salted over ``salt_buckets`` join tasks, the lookup row of each being
+    replicated once per salt.
+    """
+    heavy = (table.where(F.col(size_col) >= min_heavy_rows)
+             .orderBy(F.col(size_col).desc()).limit(heavy_keys)
+             .select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.lit(True).alias(_HEAVY)))
+    heavy = F.broadcast(heavy)
+
+    def mark(frame: DataFrame) -> DataFrame:
+        cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]
+        return frame.join(heavy, cond, "left").drop(*[f"__h_{k}" for k in keys])
+
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    rows = mark(df).withColumn(_SALT, F.when(F.col(_HEAVY), F.pmod(row_hash, F.lit(salt_buckets)))
+                               .otherwise(F.lit(0)).cast("int")).drop(_HEAVY)
+    salts = F.when(F.col(_HEAVY), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    lookup = mark(table).select(*[F.col(k).alias(f"__l_{k}") for k in keys],
+                                F.explode(salts).alias("__l_salt"), *values)
+    cond = [F.col(k).eqNullSafe(F.col(f"__l_{k}")) for k in keys] + \
+        [F.col(_SALT) == F.col("__l_salt")]
+    return rows.join(lookup, cond, "left").select(*df.columns, *values)

@@ -15,6 +15,9 @@ Features, all in UTC:
   device or app is null;
 * ``ip_click_count`` -- rows with the same ip.
 
+Both counts come from one aggregate per (ip, device, app), joined back to the
+clicks once, with the heaviest keys salted (``operators.counts``).
+
 Counts cover one table after deduplication, including the row itself and
 later clicks.  The load report (row and column counts, null counts per column
 and the click-time range) is gathered with an ``Observation`` on the raw scan,
@@ -35,7 +38,7 @@ from clicklens.columns import (COMPOSITE_COUNT_KEYS, FEATURED_TEST_COLUMNS,
                                FEATURED_TRAIN_COLUMNS, TEST_COLUMNS,
                                TRAIN_DEDUP_COLUMNS)
 from clicklens.functions.time import time_parts
-from clicklens.operators.counts import attach_counts
+from clicklens.operators.counts import attach_nested_counts
 from clicklens.operators.dedup import deduplicate
 from clicklens.operators.quality import require_table_schema
 from clicklens.sources.parquet import read_table
@@ -92,9 +95,13 @@ def add_time_features(df: DataFrame, ts: str = "click_time", origin=None) -> Dat
 
 
 def add_activity_counts(df: DataFrame, **count_options) -> DataFrame:
-    """Add ``click_count`` (ln, by ip/device/app) and ``ip_click_count`` (by ip)."""
-    return attach_counts(df, [(COMPOSITE_COUNT_KEYS, "click_count", True),
-                              (["ip"], "ip_click_count", False)], **count_options)
+    """Add ``click_count`` (ln, by ip/device/app) and ``ip_click_count`` (by ip).
+
+    Both come from one aggregate per (ip, device, app) -- the ip count is its
+    sum over devices and apps -- and one join of the clicks.
+    """
+    return attach_nested_counts(df, COMPOSITE_COUNT_KEYS, ["ip"], "click_count",
+                                "ip_click_count", log_fine=True, **count_options)
 
 
 def featurize_train(raw: DataFrame, *, observe: bool = True, **count_options) -> Featured:
