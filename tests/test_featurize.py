@@ -108,3 +108,22 @@ def test_wrong_schema_stops_the_job(spark, tmp_path):
         str(tmp_path / "train_clicks.parquet"))
     with pytest.raises(SchemaMismatch, match="train_clicks.ip"):
         featurize_train_clicks(spark, str(tmp_path))
+
+
+def test_nested_counts_match_brute_force_with_hot_and_null_keys(spark):
+    from collections import Counter
+
+    from clicklens.operators.counts import attach_nested_counts
+    # made-up clicks: one hot ip, null devices and apps, repeated groups
+    rows = [(0, i % 3 if i % 7 else None, i % 5 if i % 11 else None, i) for i in range(3000)]
+    rows += [(ip, 1, ip % 4, ip) for ip in range(1, 400)]
+    df = spark.createDataFrame(rows, "ip bigint, device int, app int, v int").repartition(6)
+    out = attach_nested_counts(df, ["ip", "device", "app"], ["ip"], "fine", "coarse",
+                               min_heavy_rows=50, heavy_keys=8, salt_buckets=4).collect()
+    fine = Counter((r[0], r[1], r[2]) for r in rows)
+    coarse = Counter(r[0] for r in rows)
+    assert len(out) == len(rows)
+    for r in out:
+        expect_fine = None if r.device is None or r.app is None else fine[(r.ip, r.device, r.app)]
+        assert r.fine == expect_fine
+        assert r.coarse == coarse[r.ip]
