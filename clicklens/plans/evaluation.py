@@ -8,7 +8,6 @@ are evaluated together: the two score columns are unpivoted into
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,21 +174,14 @@ FROM d GROUP BY model, decile
 """
 
 
-def positive_probability_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Class-1 element of stand-in probability vectors, paired with their ids.
+def positive_probability_pairs(scored: DataFrame, id_col: str = "row_id",
+                               probability: str = "probability") -> DataFrame:
+    """Class-1 element of each scored row's probability vector, with the row's id.
 
-    The vectors ``[1 - logistic_score, logistic_score]`` stand for a scored
-    frame; id and element come from the same row of one projection.
+    Id and element come from the same row of one projection, so they can
+    never be paired by position, and the id keeps its 64-bit value.
     """
-    h = read_table(spark, folder, "holdout_scores")
-    vec = array_to_vector(F.array(F.lit(1.0) - F.col("logistic_score"), F.col("logistic_score")))
-    return (h.select("row_id", vec.alias("probability"))
-            .select("row_id", positive_probability("probability").alias("probability")))
-
-
-POSITIVE_PROBABILITY_PAIRS_SQL = """
-SELECT row_id, logistic_score AS probability FROM holdout_scores
-"""
+    return scored.select(F.col(id_col), positive_probability(probability).alias("probability"))
 
 
 def format_score_lines(spark: SparkSession, folder: str,
