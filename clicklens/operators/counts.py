@@ -3,25 +3,28 @@
 A count feature gives each row the number of rows sharing its key.  The
 count table is a map-side-combined aggregate, so a hot key costs one partial
 row per task before the shuffle.  Joining it back is where skew hurts: a
-plain hash join sends every row of the hot key to one task.  ``attach_count``
-therefore salts the few heaviest keys:
+plain hash join sends every row of the hot key to one task.  The lookup join
+(``salted_lookup``) therefore salts the heaviest keys:
 
-1. count rows per key (partial + final aggregate);
+1. aggregate rows per key (partial + final aggregate);
 2. take the ``heavy_keys`` largest groups holding at least
    ``min_heavy_rows`` rows -- at most ``heavy_keys`` rows, so broadcasting
    them is bounded whatever the data size;
-3. give each row of a heavy key a salt in ``[0, salt_buckets)`` from a hash
-   of the whole row, and every other row salt 0;
-4. replicate the count of each heavy key once per salt, and join on
-   ``keys + salt``.
-
-Rows of one heavy key then spread over ``salt_buckets`` join tasks, and every
-key outside the heavy set holds at most as many rows as the smallest heavy
-key.  When the count table turns out small at run time, adaptive execution
-turns the salted join into a broadcast join and the big side is not shuffled
-at all.
-
-Join equality is not null-safe: a row with a null key gets a null count.
+3. give each heavy key ``ceil(rows / rows_per_salt)`` salt buckets, at most
+   ``max_salt_buckets``; each of its rows takes a bucket from a hash of the
+   whole row, every other row bucket 0;
+4. replicate the lookup row of each heavy key once per bucket (at most
+   ``heavy_keys * max_salt_buckets`` extra rows), and join on
+   ``keys + bucket``.
+
+A key with a third of all rows is then spread over as many join tasks as its
+size needs, and every key outside the heavy set holds at most as many rows as
+the smallest heavy key.  When the lookup table turns out small at run time,
+adaptive execution turns the join into a broadcast join and the rows are not
+shuffled at all.
+
+Keys compare null-safe in the lookup; the count helpers leave null keys out
+of their tables, so a row with a null key gets a null count.
 """
 
 from __future__ import annotations
@@ -32,11 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEAVY_KEYS = 32
-SALT_BUCKETS = 32
 MIN_HEAVY_ROWS = 100_000
+ROWS_PER_SALT = 1_000_000
+MAX_SALT_BUCKETS = 4096
 
 _N = "__n"
-_HEAVY = "__heavy"
+_BUCKETS = "__buckets"
 _SALT = "__salt"
 
 
@@ -49,56 +53,72 @@ def _not_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def heavy_key_set(counts: DataFrame, keys: list[str], count_col: str, *,
-                  heavy_keys: int = HEAVY_KEYS,
-                  min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
-    """The ``heavy_keys`` largest groups with at least ``min_heavy_rows`` rows.
+def _any_null(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
+def heavy_key_set(table: DataFrame, keys: list[str], size_col: str, *,
+                  heavy_keys: int = HEAVY_KEYS, min_heavy_rows: int = MIN_HEAVY_ROWS,
+                  rows_per_salt: int = ROWS_PER_SALT,
+                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """The heaviest keys and their salt-bucket counts; at most ``heavy_keys`` rows."""
+    buckets = F.least(F.lit(max_salt_buckets),
+                      F.greatest(F.lit(2), F.ceil(F.col(size_col) / rows_per_salt)))
+    return (table.where(F.col(size_col) >= min_heavy_rows)
+            .orderBy(F.col(size_col).desc()).limit(heavy_keys)
+            .select(*[F.col(k).alias(f"__h_{k}") for k in keys],
+                    buckets.cast("int").alias(_BUCKETS)))
 
-    The result has at most ``heavy_keys`` rows by construction, so it may be
-    broadcast at any data size.
+
+def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list[str],
+                  size_col: str, *, heavy_keys: int = HEAVY_KEYS,
+                  min_heavy_rows: int = MIN_HEAVY_ROWS,
+                  rows_per_salt: int = ROWS_PER_SALT,
+                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """Left-join ``values`` of a per-key ``table`` onto ``df``, null-safe on ``keys``.
+
+    ``size_col`` of ``table`` holds the number of rows of ``df`` per key and
+    decides which keys are salted and over how many buckets.
     """
-    return (counts.where(F.col(count_col) >= min_heavy_rows)
-            .orderBy(F.col(count_col).desc())
-            .limit(heavy_keys)
-            .select(*keys, F.lit(True).alias(_HEAVY)))
+    heavy = F.broadcast(heavy_key_set(table, keys, size_col, heavy_keys=heavy_keys,
+                                      min_heavy_rows=min_heavy_rows,
+                                      rows_per_salt=rows_per_salt,
+                                      max_salt_buckets=max_salt_buckets))
+
+    def mark(frame: DataFrame) -> DataFrame:
+        cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]
+        return frame.join(heavy, cond, "left").drop(*[f"__h_{k}" for k in keys])
+
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    rows = mark(df).withColumn(
+        _SALT, F.when(F.col(_BUCKETS).isNotNull(), F.pmod(row_hash, F.col(_BUCKETS)))
+        .otherwise(F.lit(0)).cast("int")).drop(_BUCKETS)
+    salts = F.when(F.col(_BUCKETS).isNotNull(), F.sequence(F.lit(0), F.col(_BUCKETS) - 1)) \
+        .otherwise(F.array(F.lit(0)))
+    lookup = mark(table).select(*[F.col(k).alias(f"__l_{k}") for k in keys],
+                                F.explode(salts).alias("__l_salt"), *values)
+    cond = [F.col(k).eqNullSafe(F.col(f"__l_{k}")) for k in keys] + \
+        [F.col(_SALT) == F.col("__l_salt")]
+    return rows.join(lookup, cond, "left").select(*df.columns, *values)
 
 
 def attach_group_values(df: DataFrame, keys: list[str], values: dict[str, Column], *,
-                        source: DataFrame | None = None,
-                        heavy_keys: int = HEAVY_KEYS,
-                        salt_buckets: int = SALT_BUCKETS,
-                        min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
+                        source: DataFrame | None = None, **salting) -> DataFrame:
     """Add per-group aggregates ``values`` (name -> aggregate) to every row.
 
     Groups are formed in ``source`` (default ``df`` itself) over non-null
-    ``keys``; rows with a null key get null values.  The heaviest keys are
-    salted as described in the module docstring.  The row count of ``df``
+    ``keys``; rows with a null key get null values.  The row count of ``df``
     does not change.
     """
     source = df if source is None else source
-    aggs = source.where(_not_null(keys)).groupBy(*keys).agg(
+    table = source.where(_not_null(keys)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias(_N), *[e.alias(n) for n, e in values.items()])
-    heavy = F.broadcast(heavy_key_set(aggs, keys, _N, heavy_keys=heavy_keys,
-                                      min_heavy_rows=min_heavy_rows))
-
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    rows = (df.join(heavy, keys, "left")
-            .withColumn(_SALT, F.when(F.col(_HEAVY), F.pmod(row_hash, F.lit(salt_buckets)))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop(_HEAVY))
-
-    salts = F.when(F.col(_HEAVY), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    salted = (aggs.join(heavy, keys, "left")
-              .select(*keys, F.explode(salts).alias(_SALT), *values))
-
-    return (rows.join(salted, [*keys, _SALT], "left")
-            .select(*df.columns, *values))
+    return salted_lookup(df, table, keys, list(values), _N, **salting)
 
 
 def attach_count(df: DataFrame, keys: list[str], out_col: str, *,
                  log: bool = False, source: DataFrame | None = None,
-                 **options) -> DataFrame:
+                 **salting) -> DataFrame:
     """Add ``out_col``: rows sharing this row's ``keys`` (or its natural log).
 
     Rows are counted in ``source`` (default ``df`` itself), and the count
@@ -106,44 +126,36 @@ def attach_count(df: DataFrame, keys: list[str], out_col: str, *,
     """
     n = F.count(F.lit(1))
     return attach_group_values(df, keys, {out_col: F.ln(n) if log else n},
-                               source=source, **options)
+                               source=source, **salting)
 
 
 def attach_counts(df: DataFrame, specs: list[tuple[list[str], str, bool]],
-                  **kwargs) -> DataFrame:
+                  **salting) -> DataFrame:
     """Attach several counts, each aggregated from the input ``df`` itself.
 
     ``specs`` holds ``(keys, out_col, log)`` triples, attached in order.
     """
     out = df
     for keys, out_col, log in specs:
-        out = attach_count(out, keys, out_col, log=log, source=df, **kwargs)
+        out = attach_count(out, keys, out_col, log=log, source=df, **salting)
     return out
 
 
-def _any_null(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-
-
 def attach_nested_counts(df: DataFrame, fine_keys: list[str], coarse_keys: list[str],
                          fine_col: str, coarse_col: str, *, log_fine: bool = False,
-                         log_coarse: bool = False,
-                         heavy_keys: int = HEAVY_KEYS,
-                         salt_buckets: int = SALT_BUCKETS,
-                         min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
+                         log_coarse: bool = False, **salting) -> DataFrame:
     """Attach counts for a key and a coarser key with one join of ``df``.
 
     ``coarse_keys`` must be a subset of ``fine_keys``.  Rows are counted per
-    fine key (null groups included); coarse counts are sums of fine counts,
-    so the rows are aggregated once.  The two counts are combined in the
-    small aggregated table and joined to the rows once, null-safe on the fine
-    keys, with the heaviest fine keys salted.  As in ``attach_count``, a null
-    in a key gives a null count for that key set.
+    fine key (null groups included).  The coarse count is a window sum over
+    that aggregated table, where a coarse key holds one row per distinct fine
+    key however many rows it has in ``df``.  Both counts are then joined to
+    the rows once, null-safe on the fine keys, with the heaviest fine keys
+    salted.  A null in a key set gives a null count for that key set.
     """
-    assert set(coarse_keys) <= set(fine_keys)
+    if not set(coarse_keys) <= set(fine_keys):
+        raise ValueError("coarse keys must be a subset of fine keys")
     fine = df.groupBy(*fine_keys).agg(F.count(F.lit(1)).alias(_N))
-    # The coarse sum is a window over the aggregated table: a coarse key holds
-    # one row per distinct fine key there, however many rows it has in df.
     table = fine.withColumn("__m", F.sum(_N).over(Window.partitionBy(*coarse_keys)))
     fine_value = F.ln(F.col(_N)) if log_fine else F.col(_N)
     coarse_value = F.ln(F.col("__m")) if log_coarse else F.col("__m")
@@ -151,38 +163,4 @@ def attach_nested_counts(df: DataFrame, fine_keys: list[str], coarse_keys: list[
         *fine_keys, F.col(_N),
         F.when(_any_null(fine_keys), F.lit(None)).otherwise(fine_value).alias(fine_col),
         F.when(_any_null(coarse_keys), F.lit(None)).otherwise(coarse_value).alias(coarse_col))
-    return salted_lookup(df, table, fine_keys, [fine_col, coarse_col], _N,
-                         heavy_keys=heavy_keys, salt_buckets=salt_buckets,
-                         min_heavy_rows=min_heavy_rows)
-
-
-def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list[str],
-                  size_col: str, *, heavy_keys: int = HEAVY_KEYS,
-                  salt_buckets: int = SALT_BUCKETS,
-                  min_heavy_rows: int = MIN_HEAVY_ROWS) -> DataFrame:
-    """Left-join ``values`` of a per-key ``table`` onto ``df``, null-safe on ``keys``.
-
-    ``size_col`` holds the number of rows of ``df`` per key; the
-    ``heavy_keys`` largest keys with at least ``min_heavy_rows`` rows are
-    salted over ``salt_buckets`` join tasks, the lookup row of each being
-    replicated once per salt.
-    """
-    heavy = (table.where(F.col(size_col) >= min_heavy_rows)
-             .orderBy(F.col(size_col).desc()).limit(heavy_keys)
-             .select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.lit(True).alias(_HEAVY)))
-    heavy = F.broadcast(heavy)
-
-    def mark(frame: DataFrame) -> DataFrame:
-        cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]
-        return frame.join(heavy, cond, "left").drop(*[f"__h_{k}" for k in keys])
-
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    rows = mark(df).withColumn(_SALT, F.when(F.col(_HEAVY), F.pmod(row_hash, F.lit(salt_buckets)))
-                               .otherwise(F.lit(0)).cast("int")).drop(_HEAVY)
-    salts = F.when(F.col(_HEAVY), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    lookup = mark(table).select(*[F.col(k).alias(f"__l_{k}") for k in keys],
-                                F.explode(salts).alias("__l_salt"), *values)
-    cond = [F.col(k).eqNullSafe(F.col(f"__l_{k}")) for k in keys] + \
-        [F.col(_SALT) == F.col("__l_salt")]
-    return rows.join(lookup, cond, "left").select(*df.columns, *values)
+    return salted_lookup(df, table, fine_keys, [fine_col, coarse_col], _N, **salting)
