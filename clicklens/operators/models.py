@@ -53,13 +53,20 @@ def saved(model, path: str):
 
 
 def fit_logistic(df: DataFrame, *, features: str = "features", label: str = "label",
-                 weight: str | None = "attrib_weights", **params) -> LogisticRegressionModel:
-    """Fit a binary logistic regression (defaults: 10 iterations, no penalty)."""
+                 weight: str | None = "attrib_weights", persist: bool = True,
+                 **params) -> LogisticRegressionModel:
+    """Fit a binary logistic regression (defaults: 10 iterations, no penalty).
+
+    With ``persist`` the input is kept for the iterations (memory, spilling
+    to disk) and released afterwards; pass ``False`` when it is cached already.
+    """
     settings = {**LOGISTIC_PARAMS, **params}
     lr = LogisticRegression(featuresCol=features, labelCol=label, family="binomial",
                             **settings)
     if weight:
         lr = lr.setWeightCol(weight)
+    if not persist:
+        return lr.fit(df)
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return lr.fit(data)
@@ -73,11 +80,13 @@ FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterva
 
 
 def fit_forest(df: DataFrame, *, features: str = "features", label: str = "label",
-               seed: int = 1234, **params):
+               seed: int = 1234, persist: bool = True, **params):
     """Fit an unweighted random forest (defaults: 200 trees, depth 20)."""
     checkpoint_root(df.sparkSession)
     settings = {**FOREST_PARAMS, **FOREST_EXECUTION, **params}
     rf = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed, **settings)
+    if not persist:
+        return rf.fit(df)
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return rf.fit(data)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -63,22 +64,34 @@ def weighted_training_frame(processed_train: DataFrame, keep: list[str] | None =
     return with_class_weights(frame, "label", "attrib_weights", weight), weight
 
 
-def _split_counts(split: DataFrame, col: str = "split") -> DataFrame:
-    return split.agg(F.count_if(F.col(col) == "fit").cast("bigint").alias("n_fit"),
-                     F.count_if(F.col(col) == "validation").cast("bigint").alias("n_validation"))
+VALIDATION_SCHEMA = ("n_fit bigint, n_validation bigint, positive_weight double, "
+                     "validation_auc double")
 
 
-def fit_and_validate(split: DataFrame, model_path: str, *, model: str = "logistic",
-                     **params):
-    """Fit on the ``fit`` rows of ``split``, save the model, score ``validation`` rows."""
-    fit_rows = split.where(F.col("split") == "fit")
-    if model == "logistic":
-        fitted = saved(fit_logistic(fit_rows, **params), model_path)
-    else:
-        fitted = saved(fit_forest(fit_rows.drop("attrib_weights"), **params), model_path)
-    validation = score(fitted, split.where(F.col("split") == "validation"), ["label"])
-    auc = roc_auc(validation.withColumn("__all", F.lit(1)), ["__all"], "score", "label")
-    return fitted, auc.select(F.col("auc").alias("validation_auc"))
+def validate_model(split: DataFrame, model_path: str, *, model: str = "logistic",
+                   **params) -> tuple[int, int, float | None]:
+    """Fit on the ``fit`` rows of ``split``, save the model, and score the rest.
+
+    The split frame is persisted once (memory, spilling to disk) and serves
+    the side counts, every fitting iteration and the validation scoring, so
+    the processed table is read and assembled once.  Returns ``(n_fit,
+    n_validation, validation AUC)``.
+    """
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sides = split.agg(F.count_if(F.col("split") == "fit").alias("fit"),
+                          F.count_if(F.col("split") == "validation").alias("validation")).first()
+        fit_rows = split.where(F.col("split") == "fit")
+        if model == "logistic":
+            fitted = saved(fit_logistic(fit_rows, persist=False, **params), model_path)
+        else:
+            fitted = saved(fit_forest(fit_rows.drop("attrib_weights"), persist=False, **params),
+                           model_path)
+        validation = score(fitted, split.where(F.col("split") == "validation"), ["label"])
+        auc = roc_auc(validation.withColumn("__all", F.lit(1)), ["__all"], "score", "label")
+        return sides["fit"], sides["validation"], auc.first()["auc"]
+    finally:
+        split.unpersist()
 
 
 def _processed_train(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -96,12 +109,8 @@ def train_validate_logistic(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "train_validate_logistic")
     frame, weight = weighted_training_frame(_processed_train(spark, folder, out))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
-    _, auc = fit_and_validate(split, f"{out}/logistic_model")
-    return (_split_counts(split)
-            .withColumn("positive_weight", F.lit(weight).cast("double"))
-            .withColumn("validation_auc", F.lit(auc.first()[0]))
-            .select("n_fit", "n_validation", "positive_weight",
-                    F.col("validation_auc").cast("double")))
+    n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
+    return spark.createDataFrame([(n_fit, n_val, weight, auc)], VALIDATION_SCHEMA)
 
 
 def logistic_hash_split_auc(spark: SparkSession, folder: str,
@@ -111,10 +120,8 @@ def logistic_hash_split_auc(spark: SparkSession, folder: str,
     frame, weight = weighted_training_frame(_processed_train(spark, folder, out),
                                             keep=HASH_SPLIT_KEYS)
     split = hash_split(frame, HASH_SPLIT_KEYS, SPLIT_SEED)
-    _, auc = fit_and_validate(split, f"{out}/logistic_model")
-    return (_split_counts(split)
-            .withColumn("positive_weight", F.lit(weight).cast("double"))
-            .withColumn("validation_auc", F.lit(auc.first()[0]).cast("double")))
+    n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
+    return spark.createDataFrame([(n_fit, n_val, weight, auc)], VALIDATION_SCHEMA)
 
 
 def train_validate_forest(spark: SparkSession, folder: str,
@@ -123,9 +130,9 @@ def train_validate_forest(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "train_validate_forest")
     frame = model_frame(read_parquet(spark, build_processed_tables(spark, folder, out).train_path))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
-    _, auc = fit_and_validate(split, f"{out}/forest_model", model="forest", **params)
-    return _split_counts(split).withColumn("validation_auc",
-                                           F.lit(auc.first()[0]).cast("double"))
+    n_fit, n_val, auc = validate_model(split, f"{out}/forest_model", model="forest", **params)
+    return spark.createDataFrame([(n_fit, n_val, auc)],
+                                 "n_fit bigint, n_validation bigint, validation_auc double")
 
 
 def fit_logistic_coefficients(spark: SparkSession, folder: str,
@@ -139,7 +146,7 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str,
     tables = build_processed_tables(spark, folder, out)
     frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
-    fitted = fit_logistic(split.where(F.col("split") == "fit"))
+    fitted = saved(fit_logistic(split.where(F.col("split") == "fit")), f"{out}/logistic_model")
     names = list(NUMERIC_FEATURES)
     for c in CATEGORY_COLUMNS:
         labels = tables.encoder.labels[c]
