@@ -326,6 +326,30 @@ LEFT JOIN (SELECT channel, count(*) AS n FROM test_clicks GROUP BY channel) d ON
 """
 
 
+def train_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated labelled clicks with raw ip, app, os and channel click counts.
+
+    The single-key count features that can join the composite count as model
+    inputs; each count covers the deduplicated labelled clicks, and a null key
+    gives a null count.
+    """
+    d = deduplicated_train(spark, folder)
+    specs = [([k], f"{k}_click_count", False) for k in ("ip", "app", "os", "channel")]
+    return attach_counts(d, specs)
+
+
+TRAIN_KEY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT ip, app, device, os, channel, click_time, is_attributed FROM train_clicks)
+SELECT d.*, a.n::BIGINT AS ip_click_count, b.n::BIGINT AS app_click_count,
+       c.n::BIGINT AS os_click_count, e.n::BIGINT AS channel_click_count
+FROM d
+LEFT JOIN (SELECT ip, count(*) AS n FROM d GROUP BY ip) a ON d.ip = a.ip
+LEFT JOIN (SELECT app, count(*) AS n FROM d GROUP BY app) b ON d.app = b.app
+LEFT JOIN (SELECT os, count(*) AS n FROM d GROUP BY os) c ON d.os = c.os
+LEFT JOIN (SELECT channel, count(*) AS n FROM d GROUP BY channel) e ON d.channel = e.channel
+"""
+
+
 # -- category values across tables -------------------------------------------
 
 def category_share_shift(spark: SparkSession, folder: str) -> DataFrame:
