@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import parse_lines
 from clicklens.operators.profiling import score_summary
-from clicklens.session import run_folder
+from clicklens.session import checkpointed, run_folder
 from clicklens.sources.parquet import read_table, write_parquet
 from clicklens.sources.scorefiles import write_submission_csv
 
@@ -30,38 +30,56 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.select("line_no", "line"))
 
 
-def accepted_scores(lines: DataFrame) -> DataFrame:
-    """One row per id: the score of its first valid line (``click_id, is_attributed``)."""
-    valid = parsed_lines(lines).where(F.col("reason").isNull())
-    return valid.groupBy("click_id").agg(
-        F.min_by("score", "line_no").alias("is_attributed"))
+def accepted_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per id from parsed lines: the score of its first valid line."""
+    valid = parsed.where(F.col("reason").isNull())
+    return valid.groupBy("click_id").agg(F.min_by("score", "line_no").alias("is_attributed"))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line rejected or superseded, with ``reason`` and its first 40 characters.
+def rejected_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Rejected or superseded lines from parsed lines, with their first 40 characters.
 
     A valid line whose id already has a valid line with a smaller
     ``line_no`` is ``repeated_id``: valid lines are anti-joined with the
     first line of each id on ``(click_id, line_no)``, a key unique per line,
     so an id repeated across many lines does not concentrate in one task.
     """
-    p = parsed_lines(lines)
-    valid = p.where(F.col("reason").isNull())
+    valid = parsed.where(F.col("reason").isNull())
     firsts = valid.groupBy("click_id").agg(F.min("line_no").alias("line_no"))
     repeated = (valid.join(firsts, ["click_id", "line_no"], "left_anti")
                 .withColumn("reason", F.lit("repeated_id")))
-    bad = p.where(F.col("reason").isNotNull())
-    return bad.unionByName(repeated).select(
-        "line_no", "reason", F.substring("line", 1, 40).alias("head"))
+    bad = parsed.where(F.col("reason").isNotNull())
+    return bad.unionByName(repeated).select("line_no", "reason", "head")
+
+
+def _with_head(parsed: DataFrame) -> DataFrame:
+    return parsed.select("line_no", "reason", "click_id", "score",
+                         F.substring("line", 1, 40).alias("head"))
+
+
+def accepted_scores(lines: DataFrame) -> DataFrame:
+    """One row per id: the score of its first valid line (``click_id, is_attributed``)."""
+    return accepted_from_parsed(parsed_lines(lines))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every line rejected or superseded, with ``reason`` and its first 40 characters."""
+    return rejected_from_parsed(_with_head(parsed_lines(lines)))
 
 
 def submission_from_score_lines(spark: SparkSession, folder: str,
                                 out_folder: str | None = None) -> DataFrame:
-    """Parse the raw score file; quarantine rejects; write the headered submission."""
+    """Parse the raw score file; quarantine rejects; write the headered submission.
+
+    Lines are parsed once into a checkpointed table in the shared checkpoint
+    folder; the quarantine table, the submission file and the returned rows
+    all read from it.
+    """
     lines = read_table(spark, folder, "score_lines")
     out = out_folder or run_folder(spark, "submission_from_score_lines")
-    write_parquet(rejected_lines(lines), f"{out}/rejected_lines.parquet")
-    accepted = accepted_scores(lines)
+    parsed = checkpointed(_with_head(parsed_lines(lines)))
+    write_parquet(rejected_from_parsed(parsed), f"{out}/rejected_lines.parquet")
+    accepted = accepted_from_parsed(parsed)
     write_submission_csv(accepted, f"{out}/submission.csv")
     return accepted
 
