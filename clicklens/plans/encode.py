@@ -21,7 +21,8 @@ from clicklens.operators.encoding import (CategoryEncoder, build_vocabularies,
                                           fit_encoder)
 from clicklens.operators.stacking import stack
 from clicklens.plans.featurize import (deduplicated_train, featurize_test,
-                                       featurize_train, read_checked)
+                                       featurize_train, log_when_ready,
+                                       read_checked)
 from clicklens.session import checkpointed, run_folder
 from clicklens.sources.parquet import read_table, write_parquet
 
@@ -100,21 +101,34 @@ FROM l GROUP BY column_name
 """
 
 
-def build_processed_tables(spark: SparkSession, folder: str, out_folder: str) -> ProcessedTables:
+def build_processed_tables(spark: SparkSession, folder: str, out_folder: str, *,
+                           keep_rows: bool = True) -> ProcessedTables:
     """Featurize, fit the shared vocabulary, and write both processed tables.
 
     Writes ``processed_train.parquet`` (label, no id) and
     ``processed_test.parquet`` (id, no label) under ``out_folder``, replacing
     earlier output; the one-hot vectors carry their widths as metadata.
+
+    With ``keep_rows`` (the default) the featured rows are checkpointed
+    first: deduplication and the count join then run once, and the
+    vocabulary, both writes and the indexed rows returned with the tables
+    read the checkpoint.  Without it nothing is checkpointed: the vocabulary
+    is counted on the deduplicated rows (the same rows, before the count
+    join) and each table is featurized again inside its write, which costs a
+    second deduplication shuffle.
     """
     train = featurize_train(read_checked(spark, folder, "train_clicks"))
     test = featurize_test(read_checked(spark, folder, "test_clicks"))
-    train_rows = checkpointed(train.frame)
-    test_rows = checkpointed(test.frame)
-    for name, f in (("train_clicks", train), ("test_clicks", test)):
-        log.info("load report %s: %s", name, f.report_row())
-
-    vocabulary = build_vocabularies([train_rows, test_rows], CATEGORY_COLUMNS)
+    log_when_ready(train.report, "train_clicks")
+    log_when_ready(test.report, "test_clicks")
+    if keep_rows:
+        train_rows = checkpointed(train.frame)
+        test_rows = checkpointed(test.frame)
+        vocabulary = build_vocabularies([train_rows, test_rows], CATEGORY_COLUMNS)
+    else:
+        train_rows, test_rows = train.frame, test.frame
+        vocabulary = build_vocabularies(category_vocabulary_frames(spark, folder),
+                                        CATEGORY_COLUMNS)
     encoder = fit_encoder(vocabulary, CATEGORY_COLUMNS)
     encoder.check_widths()
     train_indexed = encoder.index(train_rows)

@@ -128,7 +128,7 @@ def train_validate_forest(spark: SparkSession, folder: str,
                           out_folder: str | None = None, **params) -> DataFrame:
     """Unweighted random forest (200 trees, depth 20) on the seeded random split."""
     out = out_folder or run_folder(spark, "train_validate_forest")
-    frame = model_frame(read_parquet(spark, build_processed_tables(spark, folder, out).train_path))
+    frame = model_frame(_processed_train(spark, folder, out))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/forest_model", model="forest", **params)
     return spark.createDataFrame([(n_fit, n_val, auc)],
