@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.columns import (CATEGORY_COLUMNS, FEATURED_TEST_COLUMNS,
-                               FEATURED_TRAIN_COLUMNS, TIME_FEATURES)
+from clicklens.columns import CATEGORY_COLUMNS, TIME_FEATURES
 from clicklens.operators.encoding import (CategoryEncoder, build_vocabularies,
                                           fit_encoder)
 from clicklens.operators.stacking import stack

@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clicklens.columns import CATEGORY_COLUMNS
-from clicklens.operators.encoding import (CategoryEncoder, assemble,
-                                          build_vocabularies, fit_encoder)
+from clicklens.operators.encoding import (assemble, build_vocabularies,
+                                          fit_encoder)
 from clicklens.plans.encode import (INDEX_COLUMNS, VECTOR_COLUMNS,
                                     build_processed_tables, feature_entries)
 from clicklens.plans.modeling import model_frame
