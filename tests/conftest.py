@@ -53,8 +53,9 @@ TRAIN_DDL = ("ip bigint, app int, device int, os int, channel int, click_time ti
              "attributed_time timestamp, is_attributed int")
 TEST_DDL = "click_id bigint, ip bigint, app int, device int, os int, channel int, click_time timestamp"
 
-# The golden fixture: eight labelled and three unlabelled clicks built to
-# pin deduplication, time features, counts and the shared vocabulary.
+# The golden fixture, made up for the tests: eight labelled and three
+# unlabelled clicks that pin deduplication, time features, counts and the
+# shared vocabulary.
 GOLDEN_TRAIN = [
     (1, 9, 1, 13, 100, ts("2020-03-01 23:59:59"), None, 0),
     (1, 9, 1, 13, 100, ts("2020-03-01 23:59:59"), None, 0),

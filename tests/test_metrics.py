@@ -12,6 +12,7 @@ from clicklens.operators.metrics import (confusion_at, cumulative, roc_auc,
                                          roc_auc_binned, roc_curve,
                                          score_histogram)
 
+# Made-up labels and scores with a tie across classes.
 FIXTURE = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.4), (0, 0.3), (0, 0.1)]
 
 

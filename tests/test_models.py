@@ -28,7 +28,7 @@ def test_single_class_fails_clearly(spark):
 
 
 def test_converged_logistic_matches_closed_form(spark, tmp_path):
-    # three categories one-hot encoded with the last dropped
+    # made-up rows: three categories one-hot encoded with the last dropped
     rows = ([(Vectors.dense([1.0, 0.0]), 1)] * 6 + [(Vectors.dense([1.0, 0.0]), 0)] * 14
             + [(Vectors.dense([0.0, 1.0]), 1)] * 2 + [(Vectors.dense([0.0, 1.0]), 0)] * 38
             + [(Vectors.dense([0.0, 0.0]), 1)] * 1 + [(Vectors.dense([0.0, 0.0]), 0)] * 39)
