@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicklens.columns import CATEGORY_COLUMNS, TRAIN_COLUMNS
 from clicklens.functions.time import hour_start, utc_date
-from clicklens.operators.counts import attach_count, attach_counts
+from clicklens.operators.counts import attach_count, attach_counts, count_by
 from clicklens.operators.dedup import copy_count_histogram, deduplicate
 from clicklens.operators.encoding import category_counts
 from clicklens.plans.featurize import deduplicated_train
@@ -254,8 +254,7 @@ SELECT app, rank, channel, n_clicks, n_downloads FROM r WHERE rank <= 3
 
 def ip_click_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated labelled clicks per IP."""
-    d = deduplicated_train(spark, folder)
-    return d.groupBy("ip").agg(F.count(F.lit(1)).cast("bigint").alias("ip_click_count"))
+    return count_by(deduplicated_train(spark, folder), ["ip"], "ip_click_count")
 
 
 IP_CLICK_COUNTS_SQL = """
@@ -267,10 +266,8 @@ GROUP BY ip
 
 def ip_device_app_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated labelled clicks per (ip, device, app), with their log."""
-    d = deduplicated_train(spark, folder)
-    return (d.groupBy("ip", "device", "app")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_clicks"))
-            .withColumn("log_clicks", F.ln("n_clicks")))
+    counts = count_by(deduplicated_train(spark, folder), ["ip", "device", "app"], "n_clicks")
+    return counts.withColumn("log_clicks", F.ln("n_clicks"))
 
 
 IP_DEVICE_APP_COUNTS_SQL = """
