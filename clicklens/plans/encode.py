@@ -222,3 +222,63 @@ def assembled_feature_entries(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "assembled_feature_entries")
     tables = build_processed_tables(spark, folder, out)
     return feature_entries(tables.test_indexed, tables.encoder, "click_id")
+
+
+def _encoded_sql() -> str:
+    from clicklens.plans.featurize import (FEATURIZE_TEST_CLICKS_SQL,
+                                           FEATURIZE_TRAIN_CLICKS_SQL)
+    parts = ", ".join(TIME_FEATURES)
+    return f"""
+WITH ft AS ({FEATURIZE_TRAIN_CLICKS_SQL}),
+fs AS ({FEATURIZE_TEST_CLICKS_SQL}),
+u AS (SELECT app, device, os, channel FROM ft UNION ALL SELECT app, device, os, channel FROM fs),
+l AS (UNPIVOT u ON app, device, os, channel INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value::INTEGER AS value, count(*) AS n FROM l GROUP BY ALL),
+v AS (SELECT column_name, value, count(*) OVER (PARTITION BY column_name) AS k,
+             CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, CAST(value AS VARCHAR)) - 1 AS INTEGER) AS idx
+      FROM c),
+s AS (SELECT 'train' AS source, NULL::BIGINT AS click_id, is_attributed, ip, app, device, os, channel,
+             {parts}, click_count, ip_click_count FROM ft
+      UNION ALL
+      SELECT 'test', click_id, NULL::INTEGER, ip, app, device, os, channel,
+             {parts}, click_count, ip_click_count FROM fs),
+e AS (SELECT s.*, va.idx AS app_index, vd.idx AS device_index, vo.idx AS os_index, vc.idx AS channel_index,
+             (SELECT max(k) FROM v WHERE column_name = 'app') - 1 AS app_width,
+             (SELECT max(k) FROM v WHERE column_name = 'device') - 1 AS device_width,
+             (SELECT max(k) FROM v WHERE column_name = 'os') - 1 AS os_width,
+             (SELECT max(k) FROM v WHERE column_name = 'channel') - 1 AS channel_width
+      FROM s
+      LEFT JOIN v va ON va.column_name = 'app' AND va.value = s.app
+      LEFT JOIN v vd ON vd.column_name = 'device' AND vd.value = s.device
+      LEFT JOIN v vo ON vo.column_name = 'os' AND vo.value = s.os
+      LEFT JOIN v vc ON vc.column_name = 'channel' AND vc.value = s.channel)
+"""
+
+
+# Shared vocabulary over featured train and test rows, applied to both.
+ENCODE_FEATURE_TABLES_SQL = _encoded_sql() + f"""
+SELECT source, click_id, is_attributed, ip, {", ".join(TIME_FEATURES)}, click_count, ip_click_count,
+       app_index, device_index, os_index, channel_index
+FROM e
+"""
+
+# Non-zero entries of the assembled test feature vectors: eight numbers,
+# then one one-hot block per category, the last index dropped.
+ASSEMBLED_FEATURE_ENTRIES_SQL = _encoded_sql() + """,
+t AS (SELECT * FROM e WHERE source = 'test'),
+x AS (
+  SELECT click_id, 0 AS position, ip::DOUBLE AS value FROM t
+  UNION ALL SELECT click_id, 1, time_index::DOUBLE FROM t
+  UNION ALL SELECT click_id, 2, second_of_minute::DOUBLE FROM t
+  UNION ALL SELECT click_id, 3, minute_of_hour::DOUBLE FROM t
+  UNION ALL SELECT click_id, 4, hour_of_day::DOUBLE FROM t
+  UNION ALL SELECT click_id, 5, day_of_month::DOUBLE FROM t
+  UNION ALL SELECT click_id, 6, coalesce(click_count, 0.0) FROM t
+  UNION ALL SELECT click_id, 7, ip_click_count::DOUBLE FROM t
+  UNION ALL SELECT click_id, 8 + app_index, 1.0 FROM t WHERE app_index < app_width
+  UNION ALL SELECT click_id, 8 + app_width + device_index, 1.0 FROM t WHERE device_index < device_width
+  UNION ALL SELECT click_id, 8 + app_width + device_width + os_index, 1.0 FROM t WHERE os_index < os_width
+  UNION ALL SELECT click_id, 8 + app_width + device_width + os_width + channel_index, 1.0 FROM t
+    WHERE channel_index < channel_width)
+SELECT click_id, CAST(position AS INTEGER) AS position, value FROM x WHERE value <> 0
+"""
