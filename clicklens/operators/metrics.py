@@ -6,9 +6,9 @@ row per task.  Cumulative counts in score order are then computed without a
 global window:
 
 1. range-partition the aggregated rows by ``(group, score)``;
-2. tag each row with its partition id and checkpoint the result in the
-   shared checkpoint folder, so partition membership is fixed even if a task
-   is retried after an executor loss;
+2. tag each row with its partition id and write the result as a table in
+   the shared checkpoint folder, so partition membership is fixed even if a
+   task is retried after an executor loss;
 3. total each partition per group (at most partitions x groups rows), turn
    the totals into per-partition offsets with a small window, and broadcast
    them back;
@@ -55,7 +55,7 @@ def cumulative(df: DataFrame, group_cols: list[str], order_col,
         orders = list(order_col)
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *orders)
               .withColumn(_PID, F.spark_partition_id()))
-    ranged = checkpointed(ranged)
+    ranged = checkpointed(ranged, "ranged_scores")
 
     totals = ranged.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
     w_offset = (Window.partitionBy(*group_cols).orderBy(_PID)

@@ -2,8 +2,8 @@
 
 Vocabularies are fitted on featured train and test clicks together, so test
 frequencies shape the indices and no test value is unseen.  Both featured
-tables are checkpointed in the shared checkpoint folder once, because each
-feeds three consumers (vocabulary counts, the written table and the returned
+tables are written once as Parquet tables in the shared checkpoint folder,
+because each feeds three consumers (vocabulary counts, the written table and the returned
 rows); without that the deduplication and count joins would run three times.
 """
 
@@ -121,8 +121,8 @@ def build_processed_tables(spark: SparkSession, folder: str, out_folder: str, *,
     log_when_ready(train.report, "train_clicks")
     log_when_ready(test.report, "test_clicks")
     if keep_rows:
-        train_rows = checkpointed(train.frame)
-        test_rows = checkpointed(test.frame)
+        train_rows = checkpointed(train.frame, "featured_train")
+        test_rows = checkpointed(test.frame, "featured_test")
         vocabulary = build_vocabularies([train_rows, test_rows], CATEGORY_COLUMNS)
     else:
         train_rows, test_rows = train.frame, test.frame

@@ -77,7 +77,7 @@ def submission_from_score_lines(spark: SparkSession, folder: str,
     """
     lines = read_table(spark, folder, "score_lines")
     out = out_folder or run_folder(spark, "submission_from_score_lines")
-    parsed = checkpointed(_with_head(parsed_lines(lines)))
+    parsed = checkpointed(_with_head(parsed_lines(lines)), "parsed_score_lines")
     write_parquet(rejected_from_parsed(parsed), f"{out}/rejected_lines.parquet")
     accepted = accepted_from_parsed(parsed)
     write_submission_csv(accepted, f"{out}/submission.csv")

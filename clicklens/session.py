@@ -61,14 +61,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike an in-memory cache or a local checkpoint.
+    This cuts the lineage like a reliable checkpoint and survives the loss of
+    the executors that computed it (unlike a cache or a local checkpoint),
+    but stores the rows compressed and columnar, so later readers scan only
+    the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(folder: str, name: str) -> str:
