@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a line: space, tab, CR, LF.
 TRIM_CHARACTERS = " \t\r\n"
-ID_PATTERN = r"^[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ID_PATTERN = r"^[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A whole good line: an id, one comma, a number.  Patterns end in \z (end of
+# input): Java's $ would also match before a final line terminator.
+LINE_PATTERN = r"^[0-9]+,[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reasons a line is rejected, in the order they are tested.
 REASONS = ("empty", "field_count", "bad_id", "bad_score", "out_of_range")
@@ -37,25 +40,35 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
     ``reason`` is the first rule the line breaks, or null when it parses;
     ``click_id`` (64-bit) and ``score`` are set only for lines that parse.
-    The line is trimmed and split once, in its own projection, so the
-    classification reuses those values instead of recomputing them.
+
+    A line parses exactly when the trimmed text matches ``LINE_PATTERN``
+    (digits, one comma, a decimal or exponent number), the id fits 64 bits
+    and the score lies in [0, 1].  That test is one guard expression; the
+    rule-by-rule classification sits behind it and runs only for lines that
+    fail.  The optimizer copies these expressions into the filters it pushes
+    towards the scan, so keeping the common path to one regular expression
+    and two casts keeps those filters cheap as well.
     """
-    staged = (df.withColumn("__text", trimmed(line))
-              .withColumn("__fields", F.split("__text", ",", -1)))
-    id_text = F.get(F.col("__fields"), 0)
-    score_text = F.get(F.col("__fields"), 1)
-    staged = staged.withColumns({
-        "__id": F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint")),
-        "__score": F.when(score_text.rlike(NUMBER_PATTERN), score_text.try_cast("double")),
+    text = trimmed(line)
+    id_text = F.substring_index(text, ",", 1)
+    score_text = F.substring_index(text, ",", -1)
+    id_value = id_text.try_cast("bigint")
+    score_value = score_text.try_cast("double")
+    valid = text.rlike(LINE_PATTERN) & id_value.isNotNull() & score_value.between(0.0, 1.0)
+    fields = F.split(text, ",", -1)
+    first = F.get(fields, 0)
+    second = F.get(fields, 1)
+    bad_id = ~F.coalesce(first.rlike(ID_PATTERN) & first.try_cast("bigint").isNotNull(),
+                         F.lit(False))
+    number = F.when(second.rlike(NUMBER_PATTERN), second.try_cast("double"))
+    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    rules = (F.when(F.length(text) == 0, F.lit("empty"))
+             .when(F.size(fields) != 2, F.lit("field_count"))
+             .when(bad_id, F.lit("bad_id"))
+             .when(~finite, F.lit("bad_score"))
+             .otherwise(F.lit("out_of_range")))
+    return df.withColumns({
+        "reason": F.when(~valid, rules),
+        "click_id": F.when(valid, id_value),
+        "score": F.when(valid, score_value),
     })
-    score = F.col("__score")
-    finite = score.isNotNull() & ~F.isnan(score) & (F.abs(score) != F.lit(float("inf")))
-    reason = (F.when(F.length("__text") == 0, F.lit("empty"))
-              .when(F.size("__fields") != 2, F.lit("field_count"))
-              .when(F.col("__id").isNull(), F.lit("bad_id"))
-              .when(~finite, F.lit("bad_score"))
-              .when((score < 0) | (score > 1), F.lit("out_of_range")))
-    out = staged.withColumn("reason", reason)
-    return (out.withColumn("click_id", F.when(F.col("reason").isNull(), F.col("__id")))
-            .withColumn("score", F.when(F.col("reason").isNull(), score))
-            .drop("__text", "__fields", "__id", "__score"))
