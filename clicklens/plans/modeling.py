@@ -135,6 +135,18 @@ def train_validate_forest(spark: SparkSession, folder: str,
                                  "n_fit bigint, n_validation bigint, validation_auc double")
 
 
+def feature_names(encoder) -> list[str]:
+    """Name of every position of the assembled feature vector.
+
+    The eight numeric columns come first, then one ``<column>=<value>`` entry
+    per one-hot slot in vocabulary order (the dropped last value has none).
+    """
+    names = list(NUMERIC_FEATURES)
+    for c in CATEGORY_COLUMNS:
+        names += [f"{c}={v}" for v in encoder.labels[c][:encoder.vector_width(c)]]
+    return names
+
+
 def fit_logistic_coefficients(spark: SparkSession, folder: str,
                               out_folder: str | None = None) -> DataFrame:
     """Coefficients and intercept of the weighted logistic regression.
@@ -147,16 +159,42 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str,
     frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path))
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = saved(fit_logistic(split.where(F.col("split") == "fit")), f"{out}/logistic_model")
-    names = list(NUMERIC_FEATURES)
-    for c in CATEGORY_COLUMNS:
-        labels = tables.encoder.labels[c]
-        names += [f"{c}={v}" for v in labels[:tables.encoder.vector_width(c)]]
+    names = feature_names(tables.encoder)
     rows = [(i, names[i] if i < len(names) else None, float(w))
             for i, w in enumerate(fitted.coefficients.toArray())]
     rows.append((None, "intercept", float(fitted.intercept)))
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 
 
+def forest_feature_importances(spark: SparkSession, folder: str,
+                               out_folder: str | None = None, **params) -> DataFrame:
+    """Impurity importance of every processed feature in the random forest.
+
+    The forest is the one the forest validation job fits (unweighted, 200
+    trees, depth 20, seeded) on the fit side of the same seeded split.  Its
+    importances are the mean decrease in impurity per feature, normalised to
+    sum to 1.  One row per feature position, with the feature's name and its
+    rank (1 = most important, ties by position), so the ranking can be set
+    beside the logistic coefficients.  The model is saved under
+    ``<out_folder>/forest_model``; only the importance vector, one value per
+    feature, reaches the driver.
+    """
+    out = out_folder or run_folder(spark, "forest_feature_importances")
+    tables = build_processed_tables(spark, folder, out)
+    frame = model_frame(read_parquet(spark, tables.train_path))
+    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
+    fitted = saved(fit_forest(split.where(F.col("split") == "fit").drop("split"), **params),
+                   f"{out}/forest_model")
+    names = feature_names(tables.encoder)
+    values = fitted.featureImportances.toArray()
+    order = sorted(range(len(values)), key=lambda i: (-values[i], i))
+    rank = {pos: r + 1 for r, pos in enumerate(order)}
+    rows = [(i, names[i] if i < len(names) else None, float(v), rank[i])
+            for i, v in enumerate(values)]
+    return spark.createDataFrame(
+        rows, "position int, feature string, importance double, importance_rank int")
+
+
 def score_test_clicks(spark: SparkSession, folder: str,
                       out_folder: str | None = None) -> DataFrame:
     """Score every unlabelled click with the validated logistic model.

@@ -47,3 +47,26 @@ def test_hash_split_logistic_reaches_auc_floor(spark):
     row = logistic_hash_split_auc(spark, folder).first()
     assert row.n_fit + row.n_validation > 0
     assert row.validation_auc >= 0.70
+
+
+def test_forest_importances_match_the_saved_forest(spark, small_folder, tmp_path):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from clicklens.columns import NUMERIC_FEATURES
+    from clicklens.plans.modeling import forest_feature_importances
+
+    out = str(tmp_path / "forest")
+    rows = forest_feature_importances(spark, small_folder, out).orderBy("position").collect()
+    expected = RandomForestClassificationModel.load(f"{out}/forest_model").featureImportances
+    assert len(rows) == expected.size
+    assert [r["position"] for r in rows] == list(range(expected.size))
+    assert [r["importance"] for r in rows] == pytest.approx(expected.toArray().tolist(), abs=0)
+    assert all(r["importance"] >= 0 for r in rows)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    ranked = sorted(rows, key=lambda r: r["importance_rank"])
+    assert [r["importance_rank"] for r in ranked] == list(range(1, len(rows) + 1))
+    assert all((a["importance"], -a["position"]) >= (b["importance"], -b["position"])
+               for a, b in zip(ranked, ranked[1:]))
+    names = [r["feature"] for r in rows]
+    assert names[:8] == NUMERIC_FEATURES
+    assert all(n is not None and "=" in n for n in names[8:])
