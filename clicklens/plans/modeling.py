@@ -36,6 +36,11 @@ log = logging.getLogger(__name__)
 
 # Key of the repeatable hash split of labelled clicks, which have no id.
 HASH_SPLIT_KEYS = ["ip", "time_index", "hour_of_day", "minute_of_hour", "second_of_minute"]
+# Plain columns that lead the frames given to the seeded random split.  Spark's
+# randomSplit sorts each partition by every orderable column, in column order,
+# before sampling; with these first, the sort decides on integers and compares
+# the feature vectors only for rows equal on all of them.
+SPLIT_LEAD_COLUMNS = HASH_SPLIT_KEYS
 
 
 def model_frame(processed: DataFrame, *, label: str | None = "is_attributed",
@@ -107,7 +112,8 @@ def train_validate_logistic(spark: SparkSession, folder: str,
     scoring the unlabelled clicks.
     """
     out = out_folder or run_folder(spark, "train_validate_logistic")
-    frame, weight = weighted_training_frame(_processed_train(spark, folder, out))
+    frame, weight = weighted_training_frame(_processed_train(spark, folder, out),
+                                            keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
     return spark.createDataFrame([(n_fit, n_val, weight, auc)], VALIDATION_SCHEMA)
@@ -128,7 +134,7 @@ def train_validate_forest(spark: SparkSession, folder: str,
                           out_folder: str | None = None, **params) -> DataFrame:
     """Unweighted random forest (200 trees, depth 20) on the seeded random split."""
     out = out_folder or run_folder(spark, "train_validate_forest")
-    frame = model_frame(_processed_train(spark, folder, out))
+    frame = model_frame(_processed_train(spark, folder, out), keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/forest_model", model="forest", **params)
     return spark.createDataFrame([(n_fit, n_val, auc)],
@@ -156,7 +162,8 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str,
     """
     out = out_folder or run_folder(spark, "fit_logistic_coefficients")
     tables = build_processed_tables(spark, folder, out)
-    frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path))
+    frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path),
+                                       keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = saved(fit_logistic(split.where(F.col("split") == "fit")), f"{out}/logistic_model")
     names = feature_names(tables.encoder)
@@ -181,7 +188,7 @@ def forest_feature_importances(spark: SparkSession, folder: str,
     """
     out = out_folder or run_folder(spark, "forest_feature_importances")
     tables = build_processed_tables(spark, folder, out)
-    frame = model_frame(read_parquet(spark, tables.train_path))
+    frame = model_frame(read_parquet(spark, tables.train_path), keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = saved(fit_forest(split.where(F.col("split") == "fit").drop("split"), **params),
                    f"{out}/forest_model")
