@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "clicklens.output.dir"
 
+# Intermediate folders that this process made and has not removed yet.
+_SCRATCH: list[str] = []
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -61,18 +64,41 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Return a new path in the shared checkpoint folder for intermediate data.
+
+    ``remove_intermediate_tables`` deletes what was written there.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    _SCRATCH.append(path)
+    return path
+
+
 def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint and survives the loss of
     the executors that computed it (unlike a cache or a local checkpoint),
     but stores the rows compressed and columnar, so later readers scan only
-    the columns they use.
+    the columns they use.  The schema is kept, also for an empty table.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_intermediate_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process wrote.
+
+    Call it once the results that read them are saved.  Returns how many
+    were removed; nothing that another run made is touched.
+    """
+    removed = 0
+    while _SCRATCH:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        removed += bool(store.delete(path, True))
+    return removed
 
 
 def table_path(folder: str, name: str) -> str:
