@@ -9,8 +9,6 @@ seen again is a hit, and its whole bytes are compared with the located row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +25,6 @@ def normalized(text: Column) -> Column:
     return F.coalesce(F.translate(text, " \t\n\v\f\r", ""), F.lit(""))
 
 
-def sha256(text: Column) -> Column:
-    return F.sha2(text, 256)
-
-
 def _summary() -> tuple[Column, Column]:
     """The row that stays, smallest by shortness, id and locator, and the number of rows."""
     return F.min(F.struct("shortness", "doc_id", "locator")).alias("stays"), F.count("*").alias("size")
@@ -63,38 +57,40 @@ def digest_state(spark: SparkSession, folder: str, schema: T.StructType, checkpo
     return entries.groupBy("digest").agg(F.max_by("stays", "batch").alias("stays"), F.max_by("size", "batch").alias("size"))
 
 
-def find_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def find_duplicates(docs: DataFrame, digest_digits: int = 64) -> DataFrame:
     """Mark exact duplicates: the columns of ``docs`` and ``RESULTS``.
 
     Texts are equal when identical without ASCII white space.  Of equal texts
     the longest original stays, then the smallest ``doc_id``, then one of the
     repeated rows.  A null text counts as empty, and all empty texts are
     equal; a null id sorts first.  Input columns named like a result are
-    replaced.  Should different texts share a digest, the byte comparison
-    finds them, and their rows are grouped by the text itself.
+    replaced.  The digest is the first ``digest_digits`` of the text's
+    SHA-256.  Should different texts share it, the byte comparison finds them,
+    and their rows are grouped by the text itself.
     """
     spark = docs.sparkSession
     names = [name for name in docs.columns if name not in RESULTS]
     text = F.coalesce("text", F.lit(""))
     # The rows are saved once with their locators, so that these stay valid when a task is repeated.
     folder = scratch_folder(spark, "located_rows")
-    located = docs.select(digest(normalized(text)).alias("digest"), (-F.length(text)).alias("shortness"), "doc_id",
+    located = docs.select(F.sha2(normalized(text), 256).alias("text_sha256"), (-F.length(text)).alias("shortness"), "doc_id",
                           F.monotonically_increasing_id().alias("locator"), F.struct(*names).alias("row"))
-    located.write.parquet(folder)
+    located = located.withColumn("digest", F.substring("text_sha256", 1, digest_digits))
+    located.write.option("compression", "zstd").parquet(folder)
     located = spark.read.schema(located.schema).parquet(folder)
     keys = located.select("digest", "shortness", "doc_id", "locator")
     state = checkpointed(digest_state(spark, folder, keys.schema, scratch_folder(spark, "digest_stream")), "digest_state")
 
     body = normalized(F.col("row.text"))
-    hits = (located.join(state.where("size > 1").select("digest", F.col("stays.locator").alias("first")), "digest")
-            .select("digest", "locator", "first", body.alias("body")))
+    hits = checkpointed(located.join(state.where("size > 1").select("digest", F.col("stays.locator").alias("first")), "digest")
+                        .select("digest", "locator", "first", body.alias("body")), "digest_hits")
     kept = hits.where("locator = first").select("first", F.col("body").alias("kept_body"))
     differing = checkpointed(hits.where("locator <> first").join(kept, "first").where("body <> kept_body")
                              .select("digest").distinct(), "digest_collisions")
 
     def marked(rows: DataFrame) -> DataFrame:
         return rows.select("row.*", F.col("stays.doc_id").alias("keep_id"), F.col("size").alias("group_size"),
-                           (F.col("locator") == F.col("stays.locator")).alias("kept"), sha256(body).alias("text_sha256"))
+                           (F.col("locator") == F.col("stays.locator")).alias("kept"), "text_sha256")
 
     if differing.isEmpty():
         return marked(located.join(state, "digest"))
