@@ -15,8 +15,13 @@ from pyspark.sql import types as T
 
 from clicklens.session import checkpointed, scratch_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on local disk, saved with the stream's checkpoint.  Without preallocation a
+# nearly empty partition of the state takes kilobytes instead of megabytes.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -46,13 +51,15 @@ def digest_state(spark: SparkSession, folder: str, schema: T.StructType, checkpo
 
     rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", trigger_bytes).parquet(folder)
     state = rows.groupBy("digest").agg(*_summary())
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         (state.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
          .option("checkpointLocation", checkpoint).start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     entries = spark.read.schema(T.StructType([*state.schema, T.StructField("batch", T.LongType())])).parquet(changes)
     return entries.groupBy("digest").agg(F.max_by("stays", "batch").alias("stays"), F.max_by("size", "batch").alias("size"))
 
