@@ -168,7 +168,7 @@ class ByteBpe:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_id",),
-                      block_characters: int = 32_000_000) -> DataFrame:
+                      block_characters: int = 8_000_000) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     ``tokenizer`` is the path of a byte-level ``tokenizer.json`` file, read
