@@ -21,7 +21,9 @@ from clicklens.session import checkpointed, scratch_folder
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda word: word != "")
+    """Words between ASCII white space; null has none."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\v\f\r", " " * 5)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def fit_domains(labelled: DataFrame, max_rows: int = 20_000, features: int = 1 << 14) -> PipelineModel:
@@ -52,9 +54,8 @@ def with_memberships(docs: DataFrame, model: PipelineModel) -> tuple[DataFrame,
     the domains in the order of ``member`` as well.
     """
     index, counts, shares, classifier = model.stages
-    text = F.coalesce("text", F.lit(""))
-    scored = docs.select(F.struct(*docs.columns).alias("row"), _words(text).alias("words"),
-                         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("double").alias("tokens"))
+    scored = (docs.select(F.struct(*docs.columns).alias("row"), _words(F.col("text")).alias("words"))
+              .withColumn("tokens", F.size("words").cast("double")))
     for stage in (counts, shares, classifier):
         scored = stage.transform(scored)
     return checkpointed(scored.select("row", "tokens", vector_to_array("probability").alias("member")), "memberships"), index.labels
