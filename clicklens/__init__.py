@@ -18,4 +18,13 @@ Layout:
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+# Jobs report row counts, nulls, time ranges and score summaries.  They are
+# shown unless the application sets up logging itself.
+_reports = logging.StreamHandler()
+_reports.addFilter(lambda record: not logging.getLogger().handlers)
+logging.getLogger(__name__).addHandler(_reports)
+logging.getLogger(__name__).setLevel(logging.INFO)

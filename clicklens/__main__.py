@@ -1,6 +1,6 @@
 """Run one job from the command line and save its result as Parquet.
 
-    spark-submit --py-files clicklens.zip -m clicklens JOB FOLDER OUTPUT
+    spark-submit --py-files clicklens.zip clicklens/__main__.py JOB FOLDER OUTPUT
     python -m clicklens --list
 
 ``FOLDER`` holds the raw tables as ``<name>.parquet``; the job's result

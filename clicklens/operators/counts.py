@@ -7,21 +7,19 @@ plain hash join sends every row of the hot key to one task.  The lookup join
 (``salted_lookup``) therefore salts the heaviest keys:
 
 1. aggregate rows per key (partial + final aggregate);
-2. take the ``heavy_keys`` largest groups holding at least
-   ``min_heavy_rows`` rows -- at most ``heavy_keys`` rows, so broadcasting
-   them is bounded whatever the data size;
-3. give each heavy key ``ceil(rows / rows_per_salt)`` salt buckets, at most
-   ``max_salt_buckets``; each of its rows takes a bucket from a hash of the
-   whole row, every other row bucket 0;
-4. replicate the lookup row of each heavy key once per bucket (at most
-   ``heavy_keys * max_salt_buckets`` extra rows), and join on
+2. take every key that holds at least ``min_share`` of all rows (and
+   ``min_heavy_rows``); there can be no more than ``1 / min_share`` of them,
+   so broadcasting them is bounded whatever the data size;
+3. give each heavy key ``ceil(rows / rows_per_salt)`` salt buckets; each of
+   its rows takes a bucket from a hash of the whole row, every other row
+   bucket 0;
+4. replicate the lookup row of each heavy key once per bucket, and join on
    ``keys + bucket``.
 
 A key with a third of all rows is then spread over as many join tasks as its
-size needs, and every key outside the heavy set holds at most as many rows as
-the smallest heavy key.  When the lookup table turns out small at run time,
-adaptive execution turns the join into a broadcast join and the rows are not
-shuffled at all.
+size needs, and every other key holds less than ``min_share`` of the rows.
+When the lookup table turns out small at run time, adaptive execution turns
+the join into a broadcast join and the rows are not shuffled at all.
 
 Keys compare null-safe in the lookup; the count helpers leave null keys out
 of their tables, so a row with a null key gets a null count.
@@ -34,10 +32,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEAVY_KEYS = 32
+MIN_SHARE = 0.001
 MIN_HEAVY_ROWS = 100_000
 ROWS_PER_SALT = 1_000_000
-MAX_SALT_BUCKETS = 4096
 
 _N = "__n"
 _BUCKETS = "__buckets"
@@ -58,32 +55,29 @@ def _any_null(keys: list[str]) -> Column:
 
 
 def heavy_key_set(table: DataFrame, keys: list[str], size_col: str, *,
-                  heavy_keys: int = HEAVY_KEYS, min_heavy_rows: int = MIN_HEAVY_ROWS,
-                  rows_per_salt: int = ROWS_PER_SALT,
-                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
-    """The heaviest keys and their salt-bucket counts; at most ``heavy_keys`` rows."""
-    buckets = F.least(F.lit(max_salt_buckets),
-                      F.greatest(F.lit(2), F.ceil(F.col(size_col) / rows_per_salt)))
+                  min_share: float = MIN_SHARE, min_heavy_rows: int = MIN_HEAVY_ROWS,
+                  rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Every key with at least ``min_share`` of the rows, and its salt-bucket count."""
+    total = table.agg(F.sum(size_col).alias("__total"))
+    buckets = F.greatest(F.lit(2), F.ceil(F.col(size_col) / rows_per_salt))
     return (table.where(F.col(size_col) >= min_heavy_rows)
-            .orderBy(F.col(size_col).desc()).limit(heavy_keys)
+            .join(F.broadcast(total), F.col(size_col) >= F.col("__total") * min_share)
             .select(*[F.col(k).alias(f"__h_{k}") for k in keys],
                     buckets.cast("int").alias(_BUCKETS)))
 
 
 def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list[str],
-                  size_col: str, *, heavy_keys: int = HEAVY_KEYS,
+                  size_col: str, *, min_share: float = MIN_SHARE,
                   min_heavy_rows: int = MIN_HEAVY_ROWS,
-                  rows_per_salt: int = ROWS_PER_SALT,
-                  max_salt_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+                  rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Left-join ``values`` of a per-key ``table`` onto ``df``, null-safe on ``keys``.
 
     ``size_col`` of ``table`` holds the number of rows of ``df`` per key and
     decides which keys are salted and over how many buckets.
     """
-    heavy = F.broadcast(heavy_key_set(table, keys, size_col, heavy_keys=heavy_keys,
+    heavy = F.broadcast(heavy_key_set(table, keys, size_col, min_share=min_share,
                                       min_heavy_rows=min_heavy_rows,
-                                      rows_per_salt=rows_per_salt,
-                                      max_salt_buckets=max_salt_buckets))
+                                      rows_per_salt=rows_per_salt))
 
     def mark(frame: DataFrame) -> DataFrame:
         cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]

@@ -67,7 +67,7 @@ def cumulative(df: DataFrame, group_cols: list[str], order_col,
     w_local = (Window.partitionBy(_PID, *group_cols).orderBy(*orders)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({f"__l_{c}": F.sum(c).over(w_local) for c in sum_cols})
-    joined = local.join(F.broadcast(offsets), [_PID, *group_cols], "inner")
+    joined = local.join(offsets, [_PID, *group_cols], "inner")
     return joined.select(*df.columns, *[
         (F.col(f"__l_{c}") + F.col(f"__o_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
@@ -82,7 +82,11 @@ def roc_auc(df: DataFrame, group_cols: list[str], score: str, label: str) -> Dat
     ``auc`` is the probability that a random positive outscores a random
     negative, ties counting one half; null when a class is absent.
     """
-    counts = score_counts(df, group_cols, score, label)
+    return roc_auc_of_counts(score_counts(df, group_cols, score, label), group_cols)
+
+
+def roc_auc_of_counts(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``roc_auc`` from ``pos`` and ``neg`` rows per distinct ``score``."""
     cum = cumulative(counts, group_cols, "score", ["neg"])
     per_group = cum.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5)).alias("wins"),
@@ -92,7 +96,7 @@ def roc_auc(df: DataFrame, group_cols: list[str], score: str, label: str) -> Dat
         (F.col("P") + F.col("N")).cast("bigint").alias("n_rows"),
         F.col("P").cast("bigint").alias("n_positive"),
         F.when((F.col("P") > 0) & (F.col("N") > 0),
-               F.col("wins") / (F.col("P") * F.col("N"))).cast("double").alias("auc"))
+               F.col("wins") / (F.col("P").cast("double") * F.col("N"))).cast("double").alias("auc"))
 
 
 def roc_curve(df: DataFrame, group_cols: list[str], score: str, label: str) -> DataFrame:
@@ -103,7 +107,7 @@ def roc_curve(df: DataFrame, group_cols: list[str], score: str, label: str) -> D
     counts = score_counts(df, group_cols, score, label)
     cum = cumulative(counts, group_cols, "score", ["pos", "neg"], descending=True)
     totals = class_totals(counts, group_cols)
-    return (cum.join(F.broadcast(totals), group_cols, "inner")
+    return (cum.join(totals, group_cols, "inner")
             .select(*group_cols, F.col("score").alias("threshold"),
                     F.try_divide(F.col("cum_neg"), F.col("N")).cast("double").alias("fpr"),
                     F.try_divide(F.col("cum_pos"), F.col("P")).cast("double").alias("tpr")))
@@ -124,7 +128,7 @@ def roc_auc_binned(df: DataFrame, group_cols: list[str], score: str, label: str,
                                            F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     grouping = F.floor(F.col("D") / num_bins)
     run = F.when(grouping >= 2, F.floor((F.col("cum_one") - 1) / grouping)).otherwise(F.col("cum_one"))
-    runs = (cum.join(F.broadcast(sizes), group_cols, "inner")
+    runs = (cum.join(sizes, group_cols, "inner")
             .groupBy(*group_cols, run.alias("run"))
             .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
                  F.first("P").alias("P"), F.first("N").alias("N")))
@@ -136,7 +140,7 @@ def roc_auc_binned(df: DataFrame, group_cols: list[str], score: str, label: str,
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") * 0.5)).alias("a"),
         F.first("P").alias("P"), F.first("N").alias("N"))
     return area.select(*group_cols, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                           F.col("a") / (F.col("P") * F.col("N")))
+                                           F.col("a") / (F.col("P").cast("double") * F.col("N")))
                        .cast("double").alias("auc"))
 
 

@@ -1,4 +1,4 @@
-"""Splits and samples: repeatable hash buckets and Spark's seeded sampling.
+"""Splits and samples that repeat exactly: hash buckets and seeded draws.
 
 A hash bucket depends only on the row's own key columns, so a split or
 sample is the same whatever the partitioning, and it is recomputed
@@ -6,9 +6,8 @@ identically when a task is retried after an executor loss.  The bucket of a
 row is ``md5('<seed>:<key parts joined by ':'>')``, first 8 hex digits read
 as an unsigned number, modulo 100.
 
-``random_split``/``random_sample`` keep the behaviour of Spark's seeded
-``randomSplit``/``sample``: independent per row, repeatable for a fixed input
-partitioning only.
+``random_split`` and ``stored_sample`` draw at random by a seed, and repeat
+exactly for the same rows or files.
 """
 
 from __future__ import annotations
@@ -39,19 +38,29 @@ def hash_sample(df: DataFrame, keys: list[str | Column], seed: int,
     return df.where(hash_bucket(keys, seed) < percent)
 
 
+def _draw(seed: int, *identity: Column) -> Column:
+    """Uniform number in [0, 1) that depends only on the seed and a row's identity."""
+    return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 40)) / float(1 << 40)
+
+
 def random_split(df: DataFrame, weights: tuple[float, float], seed: int,
                  split_col: str = "split", names: tuple[str, str] = ("fit", "validation")
                  ) -> DataFrame:
-    """Tag each row with one side of Spark's seeded ``randomSplit``.
+    """Tag each row with one of two sides, at random by ``weights``, in one pass.
 
-    Both sides come from one ``randomSplit`` call, so they are disjoint and
-    together give the input back.
+    The draw is a seeded hash of the whole row, so a repeated task draws the
+    same side, and identical rows never lie on both sides.
     """
-    first, second = df.randomSplit(list(weights), seed)
-    return (first.withColumn(split_col, F.lit(names[0]))
-            .unionByName(second.withColumn(split_col, F.lit(names[1]))))
+    side = _draw(seed, *[F.col(c) for c in df.columns]) < weights[0] / sum(weights)
+    return df.withColumn(split_col, F.when(side, names[0]).otherwise(names[1]))
 
 
-def random_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def stored_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Rows of a Parquet table, each kept independently with probability ``fraction``.
+
+    ``df`` reads the table directly.  The draw depends on the seed and the
+    row's place in its file, so copies of a row are drawn apart, and the
+    sample is the same however the files are split into tasks.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return df.where(_draw(seed, *place) < fraction)

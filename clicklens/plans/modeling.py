@@ -28,8 +28,8 @@ from clicklens.operators.sampling import hash_split, random_split
 from clicklens.plans.encode import VECTOR_COLUMNS, build_processed_tables
 from clicklens.plans.featurize import featurize_train
 from clicklens.session import run_folder
-from clicklens.sources.parquet import read_parquet, read_table
-from clicklens.sources.scorefiles import (read_headerless_csv, write_score_lines,
+from clicklens.sources.parquet import read_parquet, read_table, write_parquet
+from clicklens.sources.scorefiles import (write_score_lines,
                                           write_submission_csv)
 
 log = logging.getLogger(__name__)
@@ -208,8 +208,8 @@ def score_test_clicks(spark: SparkSession, folder: str,
 
     Writes ``scores.csv`` (headerless ``id,score`` lines with 10 decimals)
     under ``out_folder`` and logs the score summary.  Returns
-    ``click_id, is_attributed`` read back from the processed test table
-    scoring.
+    ``click_id, is_attributed`` with the model's probabilities unrounded,
+    saved once as ``scores.parquet``.
     """
     out = out_folder or run_folder(spark, "score_test_clicks")
     train_validate_logistic(spark, folder, out).collect()
@@ -217,10 +217,10 @@ def score_test_clicks(spark: SparkSession, folder: str,
     processed_test = read_parquet(spark, f"{out}/processed_test.parquet")
     scores = score(model, model_frame(processed_test, label=None, keep=["click_id"]),
                    ["click_id"], "is_attributed")
+    scores = read_parquet(spark, write_parquet(scores, f"{out}/scores.parquet"))
     write_score_lines(scores, f"{out}/scores.csv")
     log.info("score summary: %s", score_summary(scores, "is_attributed", "click_id").first())
-    return read_headerless_csv(spark, f"{out}/scores.csv", ["click_id", "is_attributed"],
-                               ["bigint", "double"])
+    return scores
 
 
 def test_score_summary(spark: SparkSession, folder: str) -> DataFrame:

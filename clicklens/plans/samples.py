@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.columns import SPLIT_SEED, TEST_COLUMNS, TRAIN_COLUMNS
-from clicklens.operators.sampling import hash_sample, random_sample
+from clicklens.operators.sampling import hash_sample, stored_sample
 from clicklens.session import run_folder
 from clicklens.sources.parquet import read_table, write_parquet
 
@@ -13,9 +13,9 @@ from clicklens.sources.parquet import read_table, write_parquet
 def write_dev_sample(spark: SparkSession, folder: str, out_folder: str | None = None,
                      fraction: float = 0.10) -> DataFrame:
     """Save a seeded random tenth of the raw labelled clicks; return it read back."""
-    raw = read_table(spark, folder, "train_clicks").select(*TRAIN_COLUMNS)
+    sample = stored_sample(read_table(spark, folder, "train_clicks"), fraction, SPLIT_SEED).select(*TRAIN_COLUMNS)
     out = out_folder or run_folder(spark, "write_dev_sample")
-    path = write_parquet(random_sample(raw, fraction, SPLIT_SEED), f"{out}/train_sample.parquet")
+    path = write_parquet(sample, f"{out}/train_sample.parquet")
     return spark.read.parquet(path)
 
 

@@ -1,18 +1,14 @@
-"""A per-IP activity table kept current by merging one day of clicks at a time.
+"""A per-IP activity table kept current as clicks arrive.
 
-Storage is plain Parquet, so a merge writes a new snapshot of the table:
+Under the table's folder lie two Parquet tables, both partitioned by UTC date:
 
-* the deduplicated clicks are staged once, partitioned by UTC click date, so
-  each daily merge reads only its own partition;
-* merging date ``d`` full-outer-joins the latest snapshot with that day's
-  per-IP aggregate and writes ``snapshots/date=d``;
-* a marker ``merged/date=d`` is written after the snapshot.  A date with a
-  marker is skipped, so re-running after a stop changes nothing, and a stop
-  between snapshot and marker just redoes that date, overwriting its
-  snapshot.
+* ``clicks`` holds every distinct click once.  A run adds those it lacks;
+* ``daily`` holds the activity of each IP on each date.  A run computes the
+  dates of its clicks anew and replaces them.
 
-The join is on ``ip`` between two aggregated tables (one row per IP each),
-so a click farm's share of raw rows does not skew it.
+The current table sums up ``daily``.  So dates may come in any order, late
+clicks count on a date that is already there, and a run that is repeated or
+was stopped half-way ends with the same rows as one run over everything.
 """
 
 from __future__ import annotations
@@ -22,70 +18,45 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.time import utc_date
 from clicklens.plans.featurize import deduplicated_train
-from clicklens.session import run_folder
-from clicklens.sources.parquet import write_parquet
+from clicklens.session import checkpointed, run_folder
 
-TABLE_COLUMNS = ["ip", "n_clicks", "n_downloads", "first_click", "last_click",
-                 "last_batch_date"]
 
-
-def daily_ip_activity(day: DataFrame, batch_date) -> DataFrame:
-    """Per-IP aggregate of one day's clicks."""
-    return day.groupBy("ip").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_clicks"),
-        F.count_if(F.col("is_attributed") == 1).cast("bigint").alias("n_downloads"),
+def daily_ip_activity(clicks: DataFrame) -> DataFrame:
+    """Activity per IP and ``click_date``."""
+    return clicks.groupBy("click_date", "ip").agg(
+        F.count(F.lit(1)).alias("n_clicks"),
+        F.count_if(F.col("is_attributed") == 1).alias("n_downloads"),
         F.min("click_time").alias("first_click"),
-        F.max("click_time").alias("last_click"),
-    ).withColumn("last_batch_date", F.lit(batch_date).cast("date"))
-
-
-def merge_ip_activity(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert: add counts, widen the click period, move the batch date."""
-    if current is None:
-        return updates.select(*TABLE_COLUMNS)
-    a, b = current.alias("a"), updates.alias("b")
-    both = a.join(b, F.col("a.ip") == F.col("b.ip"), "full_outer")
-
-    def add(c):
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))
-                ).cast("bigint").alias(c)
-    return both.select(
-        F.coalesce("a.ip", "b.ip").alias("ip"), add("n_clicks"), add("n_downloads"),
-        F.least("a.first_click", "b.first_click").alias("first_click"),
-        F.greatest("a.last_click", "b.last_click").alias("last_click"),
-        F.coalesce("b.last_batch_date", "a.last_batch_date").alias("last_batch_date"))
+        F.max("click_time").alias("last_click"))
 
 
-def _merged_dates(spark: SparkSession, table: str) -> set:
-    """Dates already merged into ``table``, from its markers."""
-    # An empty marker keeps the folder readable before the first merge.
-    spark.createDataFrame([], "date date").write.mode("overwrite").parquet(
-        f"{table}/merged/marker=none")
-    markers = spark.read.parquet(f"{table}/merged").select("date").where(F.col("date").isNotNull())
-    return {r[0] for r in markers.collect()}
+def current_ip_activity(daily: DataFrame) -> DataFrame:
+    """One row per IP over all dates."""
+    return daily.groupBy("ip").agg(
+        F.sum("n_clicks").alias("n_clicks"), F.sum("n_downloads").alias("n_downloads"),
+        F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"),
+        F.max("click_date").alias("last_batch_date"))
 
 
 def upsert_days(spark: SparkSession, clicks: DataFrame, table: str) -> DataFrame:
-    """Merge ``clicks`` into the table at ``table``, one UTC date at a time."""
-    staged_path = write_parquet(clicks.withColumn("click_date", utc_date("click_time")),
-                                f"{table}/staging", partition_by=["click_date"])
-    staged = spark.read.parquet(staged_path)
-    dates = sorted(r[0] for r in staged.select("click_date").distinct().collect())
-    done = _merged_dates(spark, table)
-    current = None
-    if done:
-        current = spark.read.parquet(f"{table}/snapshots/date={max(done).isoformat()}")
-    for d in dates:
-        if d in done:
-            continue
-        day = staged.where(F.col("click_date") == F.lit(d))
-        merged = merge_ip_activity(current, daily_ip_activity(day, d))
-        path = write_parquet(merged, f"{table}/snapshots/date={d.isoformat()}")
-        spark.createDataFrame([(d,)], "date date").write.mode("overwrite").parquet(
-            f"{table}/merged/marker={d.isoformat()}")
-        current = spark.read.parquet(path)
-        done.add(d)
-    return current.select(*TABLE_COLUMNS)
+    """Merge ``clicks`` into the table at ``table`` and return it."""
+    columns = clicks.columns
+    clicks = checkpointed(clicks.withColumn("click_date", utc_date("click_time")), "arrived_clicks")
+    dates = [row[0] for row in clicks.select("click_date").distinct().collect()]
+
+    def stored() -> DataFrame:
+        return spark.read.schema(clicks.schema).parquet(f"{table}/clicks").where(F.col("click_date").isin(dates))
+
+    def add(rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("click_date").parquet(f"{table}/clicks")
+
+    add(clicks.limit(0))  # makes the folder on the first run
+    known = stored().select(*[F.col(name).alias(f"known_{name}") for name in columns])
+    add(clicks.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in columns], "left_anti"))
+    daily = daily_ip_activity(stored().distinct())
+    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("click_date").parquet(f"{table}/daily"))
+    return current_ip_activity(spark.read.schema(daily.schema).parquet(f"{table}/daily"))
 
 
 def upsert_ip_count_table(spark: SparkSession, folder: str,

@@ -1,9 +1,7 @@
 """Score files: headerless ``id,score`` lines and the headered submission.
 
 Scores are written from the executors, one part file per partition; nothing
-is gathered on the driver.  A single output file is available on request
-(``single_file=True``), which funnels the final write through one task and
-is meant for small results only.
+is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -15,17 +13,15 @@ from clicklens.functions.formatting import score_line
 
 
 def write_score_lines(df: DataFrame, uri: str, *, id_col: str = "click_id",
-                      score_col: str = "is_attributed", single_file: bool = False) -> str:
+                      score_col: str = "is_attributed") -> str:
     """Write ``<id>,<score with 10 decimals>`` lines with no header."""
     lines = df.select(score_line(id_col, score_col).alias("value"))
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(uri)
     return uri
 
 
 def write_submission_csv(df: DataFrame, uri: str, *, id_col: str = "click_id",
-                         score_col: str = "is_attributed", single_file: bool = False) -> str:
+                         score_col: str = "is_attributed") -> str:
     """Write the submission table: header ``click_id,is_attributed``, no index column.
 
     Scores are written as fixed 10-decimal text.  Each part file carries the
@@ -34,8 +30,6 @@ def write_submission_csv(df: DataFrame, uri: str, *, id_col: str = "click_id",
     out = df.select(F.col(id_col).cast("bigint").alias("click_id"),
                     F.format_string("%.10f", F.col(score_col).cast("double"))
                     .alias("is_attributed"))
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(uri)
     return uri
 

@@ -59,5 +59,5 @@ def test_upsert_rerun_changes_nothing(spark, small_folder, tmp_path):
     first = upsert.upsert_ip_count_table(spark, small_folder, table).collect()
     again = upsert.upsert_ip_count_table(spark, small_folder, table).collect()
     assert sorted(first) == sorted(again)
-    merged = spark.read.parquet(os.path.join(table, "merged")).where(F.col("date").isNotNull())
-    assert merged.count() == merged.select("date").distinct().count() >= 1
+    stored = spark.read.parquet(os.path.join(table, "clicks"))
+    assert stored.count() == stored.distinct().count() == sum(row.n_clicks for row in again)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.metrics import (confusion_at, cumulative, roc_auc,
-                                         roc_auc_binned, roc_curve,
+                                         roc_auc_binned, roc_auc_of_counts, roc_curve,
                                          score_histogram)
 
 # Made-up labels and scores with a tie across classes.
@@ -89,3 +89,10 @@ def test_histogram_and_confusion(spark):
     assert (c.tp, c.fp, c.tn, c.fn) == (3, 1, 3, 1)
     assert c.precision == pytest.approx(0.75) and c.recall == pytest.approx(0.75)
     assert df.where(F.col("score") == 0.5).count() == 1
+
+
+def test_auc_of_more_pairs_than_a_long_holds(spark):
+    counts = spark.createDataFrame([("m", 0.2, 10**9, 75 * 10**9), ("m", 0.7, 4 * 10**9, 25 * 10**9)],
+                                   "model string, score double, pos long, neg long")
+    found = roc_auc_of_counts(counts, ["model"]).first()
+    assert found.auc == pytest.approx(0.2 * 0.375 + 0.8 * 0.875)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from clicklens.operators.sampling import (hash_bucket, hash_sample, hash_split,
-                                          random_split)
+                                          random_split, stored_sample)
 
 
 def python_bucket(text: str) -> int:
@@ -43,3 +43,19 @@ def test_random_split_is_complete_and_disjoint(spark):
     assert s.select("id").distinct().count() == 5000
     n_val = s.where(F.col("split") == "validation").count()
     assert abs(n_val - 0.34 * 5000) < 4 * (0.2244 * 5000) ** 0.5 + 1
+
+
+def test_stored_sample_does_not_depend_on_file_splits(spark, tmp_path):
+    # Repeated rows are drawn apart, so some values keep part of their copies.
+    rows = spark.range(4000).select((F.col("id") % 400).alias("v"))
+    rows.coalesce(1).write.option("parquet.block.size", 1024).parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    first = sorted(r.v for r in stored_sample(table, 0.1, 1234).collect())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        second = sorted(r.v for r in stored_sample(spark.read.parquet(f"{tmp_path}/t"), 0.1, 1234).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert first == second and 300 < len(first) < 500
+    assert any(0 < first.count(v) < 10 for v in range(400))

@@ -40,3 +40,12 @@ def test_hot_key_is_spread_over_join_tasks(shuffled_joins):
     assert _largest_partition(unsalted) >= 8000
     assert _largest_partition(salted) < 2000
     assert salted.where("ip = 0 AND n = 8000").count() == 8000
+
+
+def test_many_equally_hot_keys_are_all_spread(shuffled_joins):
+    # made-up clicks: 100 keys hold 200 rows each
+    df = shuffled_joins.createDataFrame([(k, i) for k in range(100) for i in range(200)], "ip bigint, v int").repartition(8)
+    salted = attach_count(df, ["ip"], "n", min_heavy_rows=100, rows_per_salt=20)
+    spread = salted.withColumn("p", F.spark_partition_id()).groupBy("ip").agg(F.count_distinct("p").alias("tasks"))
+    assert spread.agg(F.min("tasks")).first()[0] >= 3
+    assert salted.where("n = 200").count() == 20_000
