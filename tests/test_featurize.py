@@ -72,7 +72,7 @@ def test_null_key_gets_null_count(spark):
 
 def test_salted_heavy_keys_agree_with_plain_counts(spark, small_folder):
     raw = read_table(spark, small_folder, "train_clicks")
-    salted = attach_count(raw, ["ip"], "n", min_heavy_rows=1, heavy_keys=4, rows_per_salt=5)
+    salted = attach_count(raw, ["ip"], "n", min_heavy_rows=1, rows_per_salt=5)
     plain = raw.groupBy("ip").agg(F.count(F.lit(1)).alias("m"))
     joined = salted.join(plain, "ip")
     assert joined.count() == raw.count()
@@ -82,7 +82,7 @@ def test_salted_heavy_keys_agree_with_plain_counts(spark, small_folder):
 def test_hot_key_rows_spread_over_salt_buckets(spark):
     hot = [(0, i) for i in range(400)] + [(i, i) for i in range(1, 50)]
     df = spark.createDataFrame(hot, "ip bigint, v int").repartition(4)
-    out = attach_count(df, ["ip"], "n", min_heavy_rows=100, heavy_keys=2, rows_per_salt=50)
+    out = attach_count(df, ["ip"], "n", min_heavy_rows=100, rows_per_salt=50)
     assert {r.n for r in out.where("ip = 0").collect()} == {400}
     assert out.count() == 449
 
@@ -119,7 +119,7 @@ def test_nested_counts_match_brute_force_with_hot_and_null_keys(spark):
     rows += [(ip, 1, ip % 4, ip) for ip in range(1, 400)]
     df = spark.createDataFrame(rows, "ip bigint, device int, app int, v int").repartition(6)
     out = attach_nested_counts(df, ["ip", "device", "app"], ["ip"], "fine", "coarse",
-                               min_heavy_rows=50, heavy_keys=8, rows_per_salt=20).collect()
+                               min_heavy_rows=50, rows_per_salt=20).collect()
     fine = Counter((r[0], r[1], r[2]) for r in rows)
     coarse = Counter(r[0] for r in rows)
     assert len(out) == len(rows)
@@ -129,10 +129,13 @@ def test_nested_counts_match_brute_force_with_hot_and_null_keys(spark):
         assert r.coarse == coarse[r.ip]
 
 
-def test_heavy_keys_get_buckets_in_proportion_and_bounded(spark):
+def test_heavy_keys_get_buckets_in_proportion_to_their_rows(spark):
     from clicklens.operators.counts import heavy_key_set
     table = spark.createDataFrame([(1, 10_000), (2, 2_500), (3, 600), (4, 50)], "k int, n bigint")
-    got = {r["__h_k"]: r["__buckets"] for r in heavy_key_set(
-        table, ["k"], "n", heavy_keys=3, min_heavy_rows=100, rows_per_salt=1000,
-        max_salt_buckets=8).collect()}
-    assert got == {1: 8, 2: 3, 3: 2}
+
+    def buckets(min_share):
+        return {r["__h_k"]: r["__buckets"] for r in heavy_key_set(
+            table, ["k"], "n", min_share=min_share, min_heavy_rows=100, rows_per_salt=1000).collect()}
+
+    assert buckets(0.001) == {1: 10, 2: 3, 3: 2}
+    assert buckets(0.1) == {1: 10, 2: 3}
