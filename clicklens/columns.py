@@ -47,4 +47,6 @@ EXPECTED_SCHEMAS = {
                        ("logistic_score", "double"),
                        ("forest_score", "double"), ("fold", "string")],
     "score_lines": [("line_no", "bigint"), ("line", "string")],
+    "test_labels": [("click_id", "bigint"), ("is_attributed", "int"),
+                    ("attributed_time", "timestamp")],
 }

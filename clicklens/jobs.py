@@ -12,8 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans import (checks, encode, estimates, evaluation, featurize,
-                             modeling, reports, samples, submission, upsert)
+                             history, late_labels, modeling, reports, samples,
+                             submission, tuning, upsert)
+from clicklens.streaming import arriving
 from clicklens.streaming import clicks as stream_clicks
+from clicklens.streaming import labels as stream_labels
 from clicklens.streaming import scoring as stream_scoring
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -22,7 +25,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def registry() -> dict[str, Job]:
     """Every job function of the package, by name."""
     modules = [featurize, reports, checks, estimates, encode, modeling, evaluation,
-               submission, samples, upsert, stream_clicks, stream_scoring]
+               submission, samples, upsert, history, late_labels, tuning,
+               stream_clicks, stream_scoring, stream_labels, arriving]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

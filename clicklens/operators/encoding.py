@@ -4,10 +4,9 @@ A vocabulary ranks the non-null values of a column by row count, descending,
 ties broken by the value's decimal text ascending (so ``'10'`` precedes
 ``'9'``, as ``StringIndexer`` orders them).  Counting is one distributed
 aggregate over all category columns at once (unpivot, then partial + final
-aggregate); only the ranked vocabulary -- bounded by the size of the category
-pools, not by the row count -- reaches the driver, where it becomes a
-``StringIndexerModel``.  Indexing then runs as a JVM-side map on every task
-with no shuffle.
+aggregate).  The vocabulary stays a table and only its sizes reach the driver.
+Indexing joins the rows with it, so a vocabulary may have any size: Spark
+broadcasts a small one and shuffles a large one.
 
 One-hot vectors use ``OneHotEncoder`` with ``dropLast``: with ``k`` values a
 vector has width ``k - 1`` and the last-ranked value is all zeros.  The width
@@ -19,14 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A vocabulary larger than this is refused: it would no longer be a small
-# model held by the driver and shipped to every task.
-MAX_VOCABULARY = 1_000_000
-
 
 def category_counts(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Rows per ``(column_name, value)`` over all ``frames`` together; nulls skipped."""
@@ -64,8 +59,9 @@ def build_vocabularies(frames: list[DataFrame], columns: list[str]) -> DataFrame
 class CategoryEncoder:
     """Fitted vocabularies for several category columns.
 
-    ``labels[c]`` lists the values of column ``c`` as decimal text in index
-    order.  ``keep_unseen`` selects the layout of the vectors:
+    ``vocabulary`` has one row per ``column_name`` and ``value`` with its
+    ``vocab_index``; ``sizes`` counts the values of each column.
+    ``keep_unseen`` selects the layout of the vectors:
 
     * ``False`` (shared vocabulary): width ``k - 1``, last index all zeros;
       null values get a null index and an all-zero vector;
@@ -75,11 +71,12 @@ class CategoryEncoder:
     """
 
     columns: list[str]
-    labels: dict[str, list[str]]
+    vocabulary: DataFrame
+    sizes: dict[str, int]
     keep_unseen: bool = False
 
     def size(self, column: str) -> int:
-        return len(self.labels[column])
+        return self.sizes.get(column, 0)
 
     def vector_width(self, column: str) -> int:
         k = self.size(column)
@@ -95,15 +92,11 @@ class CategoryEncoder:
 
     def index(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
         """Add ``<col><suffix>`` integer indices (null for null or unseen values)."""
-        raw = [f"__raw_{c}" for c in self.columns]
-        model = StringIndexerModel.from_arrays_of_labels(
-            [self.labels[c] for c in self.columns], inputCols=self.columns,
-            outputCols=raw, handleInvalid="keep")
-        out = model.transform(df)
-        for c, r in zip(self.columns, raw):
-            k = self.size(c)
-            out = out.withColumn(f"{c}{suffix}", F.when(F.col(r) < k, F.col(r).cast("int"))).drop(r)
-        return out
+        for c in self.columns:
+            ranks = (self.vocabulary.where(F.col("column_name") == c)
+                     .select(F.col("value").alias("__value"), F.col("vocab_index").alias(f"{c}{suffix}")))
+            df = df.join(ranks, F.col(c) == F.col("__value"), "left").drop("__value")
+        return df
 
     def one_hot(self, df: DataFrame, suffix: str = "_index",
                 vector_suffix: str = "_vector", drop_index: bool = False) -> DataFrame:
@@ -132,15 +125,9 @@ class CategoryEncoder:
 
 def fit_encoder(vocabulary: DataFrame, columns: list[str], *,
                 keep_unseen: bool = False) -> CategoryEncoder:
-    """Collect a ranked vocabulary (bounded by the category pools) into an encoder."""
-    rows = vocabulary.select("column_name", "value", "vocab_index") \
-        .limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} values")
-    labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["vocab_index"])):
-        labels[r["column_name"]].append(str(r["value"]))
-    return CategoryEncoder(columns, labels, keep_unseen)
+    """Encoder for a ranked vocabulary, best given as a stored table: every use reads it."""
+    sizes = {r["column_name"]: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+    return CategoryEncoder(columns, vocabulary, sizes, keep_unseen)
 
 
 def assemble(df: DataFrame, numeric: list[str], vectors: list[str],

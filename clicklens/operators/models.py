@@ -1,13 +1,12 @@
 """Model fitting and scoring with ``pyspark.ml``.
 
 Logistic regression aggregates gradients across tasks each iteration
-(``treeAggregate``), so it scales with the cluster; its input is persisted
-for the iterations (memory, spilling to disk) and released afterwards.
+(``treeAggregate``), so it scales with the cluster.  Spark's trainers keep
+their own packed copy of the input for the iterations, so none is cached here.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassifier)
 from pyspark.sql import DataFrame
@@ -53,25 +52,14 @@ def saved(model, path: str):
 
 
 def fit_logistic(df: DataFrame, *, features: str = "features", label: str = "label",
-                 weight: str | None = "attrib_weights", persist: bool = True,
-                 **params) -> LogisticRegressionModel:
-    """Fit a binary logistic regression (defaults: 10 iterations, no penalty).
-
-    With ``persist`` the input is kept for the iterations (memory, spilling
-    to disk) and released afterwards; pass ``False`` when it is cached already.
-    """
+                 weight: str | None = "attrib_weights", **params) -> LogisticRegressionModel:
+    """Fit a binary logistic regression (defaults: 10 iterations, no penalty)."""
     settings = {**LOGISTIC_PARAMS, **params}
     lr = LogisticRegression(featuresCol=features, labelCol=label, family="binomial",
                             **settings)
     if weight:
         lr = lr.setWeightCol(weight)
-    if not persist:
-        return lr.fit(df)
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return lr.fit(data)
-    finally:
-        data.unpersist()
+    return lr.fit(df)
 
 
 # Execution settings of forest training: larger node batches per pass over
@@ -80,18 +68,12 @@ FOREST_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterva
 
 
 def fit_forest(df: DataFrame, *, features: str = "features", label: str = "label",
-               seed: int = 1234, persist: bool = True, **params):
+               seed: int = 1234, **params):
     """Fit an unweighted random forest (defaults: 200 trees, depth 20)."""
     checkpoint_root(df.sparkSession)
     settings = {**FOREST_PARAMS, **FOREST_EXECUTION, **params}
     rf = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed, **settings)
-    if not persist:
-        return rf.fit(df)
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return rf.fit(data)
-    finally:
-        data.unpersist()
+    return rf.fit(df)
 
 
 def score(model, df: DataFrame, keep: list[str], score_col: str = "score") -> DataFrame:

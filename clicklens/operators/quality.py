@@ -110,14 +110,11 @@ class SchemaMismatch(RuntimeError):
 
 
 def schema_problems(df: DataFrame, table: str) -> list[str]:
-    """Expected columns of ``table`` that ``df`` lacks or types differently."""
+    """Columns of ``df`` that ``table`` should not have, lacks or has with another type."""
     found = {c.lower(): t for c, t in table_columns(df)}
-    problems = []
-    for col, typ in EXPECTED_SCHEMAS[table]:
-        got = found.get(col.lower())
-        if got != typ:
-            problems.append(f"{table}.{col}: expected {typ}, found {got}")
-    return problems
+    expected = {c.lower(): t for c, t in EXPECTED_SCHEMAS[table]}
+    return [f"{table}.{c}: expected {expected.get(c)}, found {found.get(c)}"
+            for c in {**expected, **found} if expected.get(c) != found.get(c)]
 
 
 def require_table_schema(df: DataFrame, table: str) -> None:

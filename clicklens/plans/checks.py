@@ -22,8 +22,8 @@ from clicklens.operators.quality import (SchemaMismatch, attribution_rule_counts
                                          train_row_reason)
 from clicklens.plans.featurize import (deduplicated_train, earliest,
                                        featurize_train)
-from clicklens.session import run_folder
-from clicklens.sources.parquet import read_table, write_parquet
+from clicklens.session import run_folder, table_path
+from clicklens.sources.parquet import read_parquet, read_table, write_parquet
 
 
 def raw_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def validate_train_clicks(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "validate_train_clicks")
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     write_parquet(tagged.withColumn("status", status), out, partition_by=["status"])
-    return spark.read.parquet(out).drop("status").select(*TRAIN_COLUMNS, "reason")
+    return spark.read.schema(tagged.schema).parquet(out)
 
 
 VALIDATE_TRAIN_CLICKS_SQL = """
@@ -182,13 +182,14 @@ SELECT click_id, issue FROM (
 
 
 def raw_schema_check(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
-    """Expected versus found column types of the four raw tables.
+    """Expected versus found column types of the raw click and score tables.
 
     With ``strict`` the check raises ``SchemaMismatch`` when any row is not
     ok, which stops the jobs that depend on the tables.
     """
-    found = {name: table_columns(read_table(spark, folder, name)) for name in EXPECTED_SCHEMAS}
-    report = schema_report(spark, found, EXPECTED_SCHEMAS)
+    expected = {name: EXPECTED_SCHEMAS[name] for name in ("train_clicks", "test_clicks", "holdout_scores", "score_lines")}
+    found = {name: table_columns(read_parquet(spark, table_path(folder, name))) for name in expected}
+    report = schema_report(spark, found, expected)
     if strict:
         require_schemas(report)
     return report

@@ -5,6 +5,8 @@ frequencies shape the indices and no test value is unseen.  Both featured
 tables are written once as Parquet tables in the shared checkpoint folder,
 because each feeds three consumers (vocabulary counts, the written table and the returned
 rows); without that the deduplication and count joins would run three times.
+The vocabulary is written beside the processed tables, so later jobs can open
+all three instead of encoding the clicks again.
 """
 
 from __future__ import annotations
@@ -20,10 +22,9 @@ from clicklens.operators.encoding import (CategoryEncoder, build_vocabularies,
                                           fit_encoder)
 from clicklens.operators.stacking import stack
 from clicklens.plans.featurize import (deduplicated_train, featurize_test,
-                                       featurize_train, log_when_ready,
-                                       read_checked)
+                                       featurize_train, log_when_ready)
 from clicklens.session import checkpointed, run_folder
-from clicklens.sources.parquet import read_table, write_parquet
+from clicklens.sources.parquet import read_parquet, read_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +40,13 @@ STACKED_COLUMNS = ["click_id", "is_attributed", "ip", "app", "device", "os", "ch
 
 @dataclass
 class ProcessedTables:
-    """Paths of the written processed tables, the encoder and indexed rows."""
+    """Paths of the written processed tables, the encoder and, when just built, indexed rows."""
 
     train_path: str
     test_path: str
     encoder: CategoryEncoder
-    vocabulary: DataFrame
-    train_indexed: DataFrame
-    test_indexed: DataFrame
+    train_indexed: DataFrame | None = None
+    test_indexed: DataFrame | None = None
 
 
 def category_vocabulary_frames(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -100,45 +100,38 @@ FROM l GROUP BY column_name
 """
 
 
-def build_processed_tables(spark: SparkSession, folder: str, out_folder: str, *,
-                           keep_rows: bool = True) -> ProcessedTables:
+def open_processed_tables(spark: SparkSession, processed: str) -> ProcessedTables:
+    """The processed tables and vocabulary that an earlier run wrote to ``processed``."""
+    base = processed.rstrip("/")
+    vocabulary = read_parquet(spark, f"{base}/vocabulary.parquet")
+    return ProcessedTables(f"{base}/processed_train.parquet", f"{base}/processed_test.parquet",
+                           fit_encoder(vocabulary, CATEGORY_COLUMNS))
+
+
+def build_processed_tables(spark: SparkSession, folder: str, out_folder: str) -> ProcessedTables:
     """Featurize, fit the shared vocabulary, and write both processed tables.
 
-    Writes ``processed_train.parquet`` (label, no id) and
-    ``processed_test.parquet`` (id, no label) under ``out_folder``, replacing
-    earlier output; the one-hot vectors carry their widths as metadata.
-
-    With ``keep_rows`` (the default) the featured rows are checkpointed
-    first: deduplication and the count join then run once, and the
-    vocabulary, both writes and the indexed rows returned with the tables
-    read the checkpoint.  Without it nothing is checkpointed: the vocabulary
-    is counted on the deduplicated rows (the same rows, before the count
-    join) and each table is featurized again inside its write, which costs a
-    second deduplication shuffle.
+    Writes ``vocabulary.parquet``, ``processed_train.parquet`` (label, no id)
+    and ``processed_test.parquet`` (id, no label) under ``out_folder``,
+    replacing earlier output; the one-hot vectors carry their widths as
+    metadata.  Deduplication and the count join run once: the vocabulary, both
+    writes and the returned indexed rows read the saved featured rows.
     """
-    train = featurize_train(read_checked(spark, folder, "train_clicks"))
-    test = featurize_test(read_checked(spark, folder, "test_clicks"))
+    train = featurize_train(read_table(spark, folder, "train_clicks"))
+    test = featurize_test(read_table(spark, folder, "test_clicks"))
     log_when_ready(train.report, "train_clicks")
     log_when_ready(test.report, "test_clicks")
-    if keep_rows:
-        train_rows = checkpointed(train.frame, "featured_train")
-        test_rows = checkpointed(test.frame, "featured_test")
-        vocabulary = build_vocabularies([train_rows, test_rows], CATEGORY_COLUMNS)
-    else:
-        train_rows, test_rows = train.frame, test.frame
-        vocabulary = build_vocabularies(category_vocabulary_frames(spark, folder),
-                                        CATEGORY_COLUMNS)
-    encoder = fit_encoder(vocabulary, CATEGORY_COLUMNS)
-    encoder.check_widths()
-    train_indexed = encoder.index(train_rows)
-    test_indexed = encoder.index(test_rows)
-
-    train_path = f"{out_folder.rstrip('/')}/processed_train.parquet"
-    test_path = f"{out_folder.rstrip('/')}/processed_test.parquet"
-    write_parquet(encoder.one_hot(train_indexed).select(*PROCESSED_TRAIN_COLUMNS), train_path)
-    write_parquet(encoder.one_hot(test_indexed).select(*PROCESSED_TEST_COLUMNS), test_path)
-    return ProcessedTables(train_path, test_path, encoder, vocabulary,
-                           train_indexed, test_indexed)
+    train_rows = checkpointed(train.frame, "featured_train")
+    test_rows = checkpointed(test.frame, "featured_test")
+    write_parquet(build_vocabularies([train_rows, test_rows], CATEGORY_COLUMNS),
+                  f"{out_folder.rstrip('/')}/vocabulary.parquet")
+    tables = open_processed_tables(spark, out_folder)
+    tables.encoder.check_widths()
+    tables.train_indexed = tables.encoder.index(train_rows)
+    tables.test_indexed = tables.encoder.index(test_rows)
+    write_parquet(tables.encoder.one_hot(tables.train_indexed).select(*PROCESSED_TRAIN_COLUMNS), tables.train_path)
+    write_parquet(tables.encoder.one_hot(tables.test_indexed).select(*PROCESSED_TEST_COLUMNS), tables.test_path)
+    return tables
 
 
 def encoded_rows(tables: ProcessedTables) -> DataFrame:
@@ -168,8 +161,8 @@ def train_only_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     all zeros).
     """
     train = deduplicated_train(spark, folder)
-    encoder = fit_encoder(build_vocabularies([train], CATEGORY_COLUMNS), CATEGORY_COLUMNS,
-                          keep_unseen=True)
+    vocabulary = checkpointed(build_vocabularies([train], CATEGORY_COLUMNS), "train_vocabulary")
+    encoder = fit_encoder(vocabulary, CATEGORY_COLUMNS, keep_unseen=True)
     test = featurize_test(read_table(spark, folder, "test_clicks"), observe=False).frame
     return encoder.index(test).select("click_id", *INDEX_COLUMNS)
 

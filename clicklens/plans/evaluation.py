@@ -8,6 +8,7 @@ are evaluated together: the two score columns are unpivoted into
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from clicklens.functions.vectors import positive_probability
 from clicklens.operators.metrics import (confusion_at, cumulative, roc_auc,
                                          roc_auc_binned, roc_curve,
                                          score_histogram)
-from clicklens.session import run_folder
+from clicklens.session import checkpointed, run_folder
 from clicklens.sources.parquet import read_table
 
 MODELS = {"logistic": "logistic_score", "forest": "forest_score"}
@@ -197,3 +198,23 @@ def format_score_lines(spark: SparkSession, folder: str,
 FORMAT_SCORE_LINES_SQL = """
 SELECT row_id, CAST(row_id AS VARCHAR) || ',' || printf('%.10f', logistic_score) AS line FROM holdout_scores
 """
+
+
+def calibrate_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The download rate that each score of each model stands for.
+
+    Isotonic regression: rates never fall as the score rises and are closest
+    to the labels in squared error.  Rows with equal scores are combined
+    first, so the fit works on distinct scores.
+    """
+    scores = _scores(spark, folder).where(F.col("score").isNotNull())
+    counts = checkpointed(scores.groupBy("model", "score").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_positive")), "score_counts")
+    rated = counts.withColumns({"rate": F.col("n_positive") / F.col("n_rows"), "weight": F.col("n_rows").cast("double")})
+    isotonic = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="calibrated_rate")
+    calibrated = counts.limit(0).withColumn("calibrated_rate", F.lit(0.0))
+    for model in MODELS:
+        rows = rated.where(F.col("model") == model)
+        if not rows.isEmpty():
+            calibrated = calibrated.union(isotonic.fit(rows).transform(rows).select(*calibrated.columns))
+    return calibrated

@@ -40,7 +40,6 @@ from clicklens.columns import (COMPOSITE_COUNT_KEYS, FEATURED_TEST_COLUMNS,
 from clicklens.functions.time import time_parts
 from clicklens.operators.counts import attach_nested_counts
 from clicklens.operators.dedup import deduplicate
-from clicklens.operators.quality import require_table_schema
 from clicklens.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -128,19 +127,12 @@ def deduplicated_train(spark: SparkSession, folder: str) -> DataFrame:
                        drop=["attributed_time"])
 
 
-def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table after checking its columns and types (footers only)."""
-    df = read_table(spark, folder, name)
-    require_table_schema(df, name)
-    return df
-
-
 def featurize_train_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Job: featured labelled clicks from ``<folder>/train_clicks.parquet``.
 
     The load report is logged once the returned plan has run.
     """
-    featured = featurize_train(read_checked(spark, folder, "train_clicks"))
+    featured = featurize_train(read_table(spark, folder, "train_clicks"))
     log_when_ready(featured.report, "train_clicks")
     return featured.frame
 
@@ -150,7 +142,7 @@ def featurize_test_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
     The load report is logged once the returned plan has run.
     """
-    featured = featurize_test(read_checked(spark, folder, "test_clicks"))
+    featured = featurize_test(read_table(spark, folder, "test_clicks"))
     log_when_ready(featured.report, "test_clicks")
     return featured.frame
 

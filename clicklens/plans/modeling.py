@@ -1,6 +1,8 @@
 """Model jobs: weighted logistic regression, random forest, test scoring.
 
-Models read the processed tables written by the encoding job.  Class weights
+Models read the processed tables written by the encoding job: those in the
+folder ``processed`` when it is given, else tables built from the raw clicks.
+Class weights
 are (N - P) / P over all processed training rows, computed before the split
 as scalar subqueries folded into the plan.  Validation AUC is the exact,
 distributed computation of ``clicklens.operators.metrics``.
@@ -10,7 +12,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 
 from clicklens.columns import (CATEGORY_COLUMNS, FIT_WEIGHTS, NUMERIC_FEATURES,
                                SPLIT_SEED)
-from clicklens.operators.encoding import assemble
+from clicklens.operators.encoding import CategoryEncoder, assemble
 from clicklens.operators.metrics import roc_auc
 from clicklens.operators.models import (fit_forest, fit_logistic,
                                         positive_class_weight, saved, score,
                                         with_class_weights)
 from clicklens.operators.profiling import score_summary
 from clicklens.operators.sampling import hash_split, random_split
-from clicklens.plans.encode import VECTOR_COLUMNS, build_processed_tables
+from clicklens.plans.encode import (VECTOR_COLUMNS, ProcessedTables,
+                                    build_processed_tables,
+                                    open_processed_tables)
 from clicklens.plans.featurize import featurize_train
 from clicklens.session import run_folder
 from clicklens.sources.parquet import read_parquet, read_table, write_parquet
@@ -77,42 +80,34 @@ def validate_model(split: DataFrame, model_path: str, *, model: str = "logistic"
                    **params) -> tuple[int, int, float | None]:
     """Fit on the ``fit`` rows of ``split``, save the model, and score the rest.
 
-    The split frame is persisted once (memory, spilling to disk) and serves
-    the side counts, every fitting iteration and the validation scoring, so
-    the processed table is read and assembled once.  Returns ``(n_fit,
-    n_validation, validation AUC)``.
+    Returns ``(n_fit, n_validation, validation AUC)``.
     """
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sides = split.agg(F.count_if(F.col("split") == "fit").alias("fit"),
-                          F.count_if(F.col("split") == "validation").alias("validation")).first()
-        fit_rows = split.where(F.col("split") == "fit")
-        if model == "logistic":
-            fitted = saved(fit_logistic(fit_rows, persist=False, **params), model_path)
-        else:
-            fitted = saved(fit_forest(fit_rows.drop("attrib_weights"), persist=False, **params),
-                           model_path)
-        validation = score(fitted, split.where(F.col("split") == "validation"), ["label"])
-        auc = roc_auc(validation.withColumn("__all", F.lit(1)), ["__all"], "score", "label")
-        return sides["fit"], sides["validation"], auc.first()["auc"]
-    finally:
-        split.unpersist()
-
-
-def _processed_train(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    tables = build_processed_tables(spark, folder, out)
-    return read_parquet(spark, tables.train_path)
+    fit_rows = split.where(F.col("split") == "fit")
+    fit = fit_logistic if model == "logistic" else fit_forest
+    fitted = saved(fit(fit_rows, **params), model_path)
+    validation = score(fitted, split.where(F.col("split") == "validation"), ["label"])
+    auc = roc_auc(validation.withColumn("__all", F.lit(1)), ["__all"], "score", "label").first()
+    return fit_rows.count(), auc["n_rows"] if auc else 0, auc["auc"] if auc else None
+
+
+def processed_tables(spark: SparkSession, folder: str, out: str, processed: str | None) -> ProcessedTables:
+    """The tables in the folder ``processed``, or new ones written to ``out``."""
+    return open_processed_tables(spark, processed) if processed else build_processed_tables(spark, folder, out)
+
+
+def _processed_train(spark: SparkSession, folder: str, out: str, processed: str | None) -> DataFrame:
+    return read_parquet(spark, processed_tables(spark, folder, out, processed).train_path)
 
 
 def train_validate_logistic(spark: SparkSession, folder: str,
-                            out_folder: str | None = None) -> DataFrame:
+                            out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Weighted logistic regression on a seeded 66/34 random split; validation AUC.
 
     The fitted model is saved under ``<out_folder>/logistic_model`` for
     scoring the unlabelled clicks.
     """
     out = out_folder or run_folder(spark, "train_validate_logistic")
-    frame, weight = weighted_training_frame(_processed_train(spark, folder, out),
+    frame, weight = weighted_training_frame(_processed_train(spark, folder, out, processed),
                                             keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
@@ -120,10 +115,10 @@ def train_validate_logistic(spark: SparkSession, folder: str,
 
 
 def logistic_hash_split_auc(spark: SparkSession, folder: str,
-                            out_folder: str | None = None) -> DataFrame:
+                            out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Weighted logistic regression on the repeatable hash split; validation AUC."""
     out = out_folder or run_folder(spark, "logistic_hash_split_auc")
-    frame, weight = weighted_training_frame(_processed_train(spark, folder, out),
+    frame, weight = weighted_training_frame(_processed_train(spark, folder, out, processed),
                                             keep=HASH_SPLIT_KEYS)
     split = hash_split(frame, HASH_SPLIT_KEYS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
@@ -131,50 +126,55 @@ def logistic_hash_split_auc(spark: SparkSession, folder: str,
 
 
 def train_validate_forest(spark: SparkSession, folder: str,
-                          out_folder: str | None = None, **params) -> DataFrame:
+                          out_folder: str | None = None, processed: str | None = None, **params) -> DataFrame:
     """Unweighted random forest (200 trees, depth 20) on the seeded random split."""
     out = out_folder or run_folder(spark, "train_validate_forest")
-    frame = model_frame(_processed_train(spark, folder, out), keep=SPLIT_LEAD_COLUMNS)
+    frame = model_frame(_processed_train(spark, folder, out, processed), keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     n_fit, n_val, auc = validate_model(split, f"{out}/forest_model", model="forest", **params)
     return spark.createDataFrame([(n_fit, n_val, auc)],
                                  "n_fit bigint, n_validation bigint, validation_auc double")
 
 
-def feature_names(encoder) -> list[str]:
-    """Name of every position of the assembled feature vector.
+def feature_names(encoder: CategoryEncoder) -> DataFrame:
+    """``position, feature``: the name of every position of the feature vector.
 
     The eight numeric columns come first, then one ``<column>=<value>`` entry
     per one-hot slot in vocabulary order (the dropped last value has none).
     """
-    names = list(NUMERIC_FEATURES)
+    vocabulary = encoder.vocabulary
+    names = vocabulary.sparkSession.createDataFrame(list(enumerate(NUMERIC_FEATURES)), "position int, feature string")
+    start = len(NUMERIC_FEATURES)
     for c in CATEGORY_COLUMNS:
-        names += [f"{c}={v}" for v in encoder.labels[c][:encoder.vector_width(c)]]
+        slots = vocabulary.where((F.col("column_name") == c) & (F.col("vocab_index") < encoder.vector_width(c)))
+        names = names.union(slots.select(F.col("vocab_index") + start, F.concat(F.lit(f"{c}="), "value")))
+        start += encoder.vector_width(c)
     return names
 
 
 def fit_logistic_coefficients(spark: SparkSession, folder: str,
-                              out_folder: str | None = None) -> DataFrame:
+                              out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Coefficients and intercept of the weighted logistic regression.
 
     One row per feature position with its source column, then the intercept
     (position null).
     """
     out = out_folder or run_folder(spark, "fit_logistic_coefficients")
-    tables = build_processed_tables(spark, folder, out)
+    tables = processed_tables(spark, folder, out, processed)
     frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path),
                                        keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = saved(fit_logistic(split.where(F.col("split") == "fit")), f"{out}/logistic_model")
-    names = feature_names(tables.encoder)
-    rows = [(i, names[i] if i < len(names) else None, float(w))
-            for i, w in enumerate(fitted.coefficients.toArray())]
-    rows.append((None, "intercept", float(fitted.intercept)))
-    return spark.createDataFrame(rows, "position int, feature string, coefficient double")
+    weights = spark.createDataFrame(list(enumerate(fitted.coefficients.toArray().tolist())),
+                                    "position int, coefficient double")
+    intercept = spark.createDataFrame([(None, "intercept", fitted.intercept)],
+                                      "position int, feature string, coefficient double")
+    return (weights.join(feature_names(tables.encoder), "position", "left")
+            .select("position", "feature", "coefficient").union(intercept))
 
 
 def forest_feature_importances(spark: SparkSession, folder: str,
-                               out_folder: str | None = None, **params) -> DataFrame:
+                               out_folder: str | None = None, processed: str | None = None, **params) -> DataFrame:
     """Impurity importance of every processed feature in the random forest.
 
     The forest is the one the forest validation job fits (unweighted, 200
@@ -187,23 +187,21 @@ def forest_feature_importances(spark: SparkSession, folder: str,
     feature, reaches the driver.
     """
     out = out_folder or run_folder(spark, "forest_feature_importances")
-    tables = build_processed_tables(spark, folder, out)
+    tables = processed_tables(spark, folder, out, processed)
     frame = model_frame(read_parquet(spark, tables.train_path), keep=SPLIT_LEAD_COLUMNS)
     split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
     fitted = saved(fit_forest(split.where(F.col("split") == "fit").drop("split"), **params),
                    f"{out}/forest_model")
-    names = feature_names(tables.encoder)
-    values = fitted.featureImportances.toArray()
+    values = fitted.featureImportances.toArray().tolist()
     order = sorted(range(len(values)), key=lambda i: (-values[i], i))
-    rank = {pos: r + 1 for r, pos in enumerate(order)}
-    rows = [(i, names[i] if i < len(names) else None, float(v), rank[i])
-            for i, v in enumerate(values)]
-    return spark.createDataFrame(
-        rows, "position int, feature string, importance double, importance_rank int")
+    ranked = spark.createDataFrame([(i, values[i], r + 1) for r, i in enumerate(order)],
+                                   "position int, importance double, importance_rank int")
+    return (ranked.join(feature_names(tables.encoder), "position", "left")
+            .select("position", "feature", "importance", "importance_rank"))
 
 
 def score_test_clicks(spark: SparkSession, folder: str,
-                      out_folder: str | None = None) -> DataFrame:
+                      out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Score every unlabelled click with the validated logistic model.
 
     Writes ``scores.csv`` (headerless ``id,score`` lines with 10 decimals)
@@ -212,9 +210,9 @@ def score_test_clicks(spark: SparkSession, folder: str,
     saved once as ``scores.parquet``.
     """
     out = out_folder or run_folder(spark, "score_test_clicks")
-    train_validate_logistic(spark, folder, out).collect()
+    train_validate_logistic(spark, folder, out, processed).collect()
     model = LogisticRegressionModel.load(f"{out}/logistic_model")
-    processed_test = read_parquet(spark, f"{out}/processed_test.parquet")
+    processed_test = read_parquet(spark, f"{processed or out}/processed_test.parquet")
     scores = score(model, model_frame(processed_test, label=None, keep=["click_id"]),
                    ["click_id"], "is_attributed")
     scores = read_parquet(spark, write_parquet(scores, f"{out}/scores.parquet"))
@@ -229,7 +227,7 @@ def test_score_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_submission(spark: SparkSession, folder: str,
-                          out_folder: str | None = None) -> DataFrame:
+                          out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Raw clicks to a headered submission file, through every stage.
 
     Featurize, encode, fit the weighted logistic regression, validate, score
@@ -237,14 +235,14 @@ def end_to_end_submission(spark: SparkSession, folder: str,
     ``click_id,is_attributed``.  Returns the submission rows read back.
     """
     out = out_folder or run_folder(spark, "end_to_end_submission")
-    scores = score_test_clicks(spark, folder, out)
+    scores = score_test_clicks(spark, folder, out, processed)
     write_submission_csv(scores, f"{out}/submission.csv")
     return (spark.read.option("header", True)
             .schema("click_id bigint, is_attributed double").csv(f"{out}/submission.csv"))
 
 
 def logistic_closed_form_by_app(spark: SparkSession, folder: str,
-                                out_folder: str | None = None) -> DataFrame:
+                                out_folder: str | None = None, processed: str | None = None) -> DataFrame:
     """Converged weighted logistic regression on the app vector alone, per app.
 
     The last-ranked app and a null app share the all-zero vector and form
@@ -252,7 +250,7 @@ def logistic_closed_form_by_app(spark: SparkSession, folder: str,
     converges to w*pos / (w*pos + neg).
     """
     out = out_folder or run_folder(spark, "logistic_closed_form_by_app")
-    tables = build_processed_tables(spark, folder, out)
+    tables = processed_tables(spark, folder, out, processed)
     processed = read_parquet(spark, tables.train_path)
     frame = with_class_weights(processed.select(F.col("app_vector").alias("features"),
                                                 F.col("is_attributed").alias("label")),
@@ -265,9 +263,9 @@ def logistic_closed_form_by_app(spark: SparkSession, folder: str,
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(F.col("label") == 1).cast("bigint").alias("n_positive"),
         F.first("score").alias("score"))
-    labels = [(i, int(v)) for i, v in enumerate(tables.encoder.labels["app"][:width])]
-    apps = spark.createDataFrame(labels, "__slot int, app int")
-    return (groups.join(F.broadcast(apps), "__slot", "left")
+    apps = (tables.encoder.vocabulary.where((F.col("column_name") == "app") & (F.col("vocab_index") < width))
+            .select(F.col("vocab_index").alias("__slot"), F.col("value").alias("app")))
+    return (groups.join(apps, "__slot", "left")
             .select("app", "n_rows", "n_positive", F.col("score").cast("double")))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicklens.columns import EXPECTED_SCHEMAS
+from clicklens.operators.quality import require_table_schema
 from clicklens.session import table_path
 
 
@@ -20,8 +22,15 @@ def read_parquet(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A raw table whose columns or types are not the expected ones raises
+    ``SchemaMismatch``, before any of its rows is read.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if name in EXPECTED_SCHEMAS:
+        require_table_schema(df, name)
+    return df
 
 
 def write_parquet(df: DataFrame, uri: str, *, partition_by: list[str] | None = None) -> str:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["train_clicks", "test_clicks", "holdout_scores", "score_lines"]
+TABLES = ["train_clicks", "test_clicks", "holdout_scores", "score_lines", "test_labels"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -16,7 +16,8 @@ from clicklens.plans.modeling import model_frame
 
 def test_golden_vocabulary_order(spark, golden_folder, tmp_path):
     tables = build_processed_tables(spark, golden_folder, str(tmp_path))
-    labels = tables.encoder.labels
+    labels = {c: [str(r.value) for r in tables.encoder.vocabulary.where(F.col("column_name") == c)
+                  .orderBy("vocab_index").collect()] for c in CATEGORY_COLUMNS}
     # apps 10 and 9 tie at four rows; '10' sorts before '9' as text
     assert labels["app"] == ["10", "9", "2"]
     assert labels["device"] == ["1", "2"]
