@@ -156,7 +156,7 @@ def validate_train_clicks(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "validate_train_clicks")
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     write_parquet(tagged.withColumn("status", status), out, partition_by=["status"])
-    return spark.read.schema(tagged.schema).parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).drop("status")
 
 
 VALIDATE_TRAIN_CLICKS_SQL = """
