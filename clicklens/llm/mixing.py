@@ -63,19 +63,31 @@ def with_memberships(docs: DataFrame, model: PipelineModel) -> tuple[DataFrame,
 
 def _rate(steps: list[list[float]]) -> Column:
     """Rate of a document after projected steps along its memberships, from one."""
-    moves = F.array(*[F.array(*[F.lit(float(value)) for value in step]) for step in steps])
+    moves = F.expr(f"array({', '.join('array(' + ', '.join(f'{value!r}D' for value in step) + ')' for step in steps)})")
     return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate + sum(
         (F.col("member")[i] * step[i] for i in range(1, len(steps[0]))), F.col("member")[0] * step[0])))
 
 
-def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6, max_steps: int = 200) -> Column:
+def _shares(targets: list[float | None], tokens: list[float]) -> list[float]:
+    """Wanted shares that sum to one; a domain without a target keeps its present share."""
+    present = [have / (sum(tokens) or 1.0) for have in tokens]
+    left = 1.0 - sum(share for share, target in zip(present, targets) if target is None)
+    wanted = sum(target for target in targets if target is not None)
+    return [share if target is None else left * target / wanted if wanted else 0.0
+            for share, target in zip(present, targets)]
+
+
+def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float = 1e-6, max_steps: int = 200) -> Column:
     """Least-squares rates with which ``tokens`` times ``member`` sum to the targets.
 
-    ``targets`` are token shares per domain, one at least above zero.  The
-    total is the smallest at which no domain has to shrink, so wanted domains
+    ``targets`` are token shares per domain, or None to keep a domain's
+    present share; they are scaled to sum to one.  If all are zero, every rate
+    stays one.  The total is the smallest at which no domain has to shrink, so wanted domains
     are repeated instead of others being dropped; a domain with target zero
     goes.  Each step divides a domain's missing tokens by the tokens it has,
-    which never overshoots, and needs one sum over the documents.
+    which never overshoots, and needs one sum over the documents.  Soft
+    memberships can put targets out of reach; the steps end when the gaps no
+    longer shrink.
     """
     count = len(targets)
 
@@ -84,14 +96,17 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6,
         return [value or 0.0 for value in found]
 
     start = totals(F.lit(1.0))
-    total = max(have / share for have, share in zip(start, targets) if share > 0)
+    targets = _shares(targets, start)
+    total = max((have / share for have, share in zip(start, targets) if share > 0), default=0.0)
     steps = [[0.0] * count]
-    have = start
+    have, before = start, float("inf")
     for _ in range(max_steps):
         missing = [total * share - now for share, now in zip(targets, have)]
-        if max(map(abs, missing)) <= tolerance * total:
+        gap = sum(value * value for value in missing) ** 0.5
+        if gap <= tolerance * total or gap > 0.999 * before or not total:
             break
-        steps.append([gap / first if first else 0.0 for gap, first in zip(missing, start)])
+        before = gap
+        steps.append([value / first if first else 0.0 for value, first in zip(missing, start)])
         have = totals(_rate(steps))
     return _rate(steps)
 
@@ -102,8 +117,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
     Returns ``row`` (the columns of ``docs``), ``tokens``, ``memberships`` (a
     map from domain to posterior), ``rate`` and ``copies``: the rate rounded
     up or down at random by a hash of the id, so that copies average to the
-    rate.  ``targets`` maps domains to shares; they are scaled to sum to one,
-    and a domain without a target is left at its present share of the rest.
+    rate.  ``targets`` maps domains to shares of the tokens; a domain without a
+    target keeps its present share, and the others divide the rest.
     A null text has no tokens.  Repeated rows are treated alike.  An empty
     table gives an empty result; without labelled rows every rate is one.
     """
@@ -112,8 +127,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
                            F.lit(None).cast("map<string,double>").alias("memberships"),
                            F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     members, domains = with_memberships(docs, fit_domains(labelled))
-    shares = [targets.get(domain, 0.0) for domain in domains]
-    rate = fit_rates(members, [share / sum(shares) for share in shares])
+    rate = fit_rates(members, [targets.get(domain) for domain in domains])
     draw = F.pmod(F.xxhash64("row.doc_id"), F.lit(1 << 20)) / float(1 << 20)
     return (members.withColumn("rate", rate)
             .select("row", "tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "member").alias("memberships"),
