@@ -77,17 +77,24 @@ def _shares(targets: list[float | None], tokens: list[float]) -> list[float]:
             for share, target in zip(present, targets)]
 
 
-def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float = 1e-6, max_steps: int = 200) -> Column:
+def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float = 1e-6, max_steps: int = 200,
+              max_raise: float = 10.0) -> Column:
     """Least-squares rates with which ``tokens`` times ``member`` sum to the targets.
 
     ``targets`` are token shares per domain, or None to keep a domain's
     present share; they are scaled to sum to one.  If all are zero, every rate
-    stays one.  The total is the smallest at which no domain has to shrink, so wanted domains
-    are repeated instead of others being dropped; a domain with target zero
-    goes.  Each step divides a domain's missing tokens by the tokens it has,
-    which never overshoots, and needs one sum over the documents.  Soft
+    stays one.  Each step divides a domain's missing tokens by the tokens it
+    has, which never overshoots, and needs one sum over the documents.  Soft
     memberships can put targets out of reach; the steps end when the gaps no
     longer shrink.
+
+    The steps aim at the smallest total at which no domain has to shrink.
+    Single documents can still fall below one, as the others' repeats add to
+    their domain.  Shares do not depend on the total, so all rates are then
+    raised together until the smallest is one.  Only documents that most
+    likely belong to a domain with target zero may go.  Where that would take
+    more than ``max_raise`` times the total, the lowest rates are set to one
+    instead, and the shares miss the targets by those documents.
     """
     count = len(targets)
 
@@ -108,7 +115,13 @@ def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float
         before = gap
         steps.append([value / first if first else 0.0 for value, first in zip(missing, start)])
         have = totals(_rate(steps))
-    return _rate(steps)
+    if not total:
+        return _rate(steps)
+    wanted = F.array(*[F.col("member")[i] for i, share in enumerate(targets) if share > 0])
+    stays = F.array_max(wanted) >= F.array_max("member")
+    lowest = members.where(stays).agg(F.min(_rate(steps))).first()[0]
+    scale = 1.0 if lowest is None else 1.0 / max(lowest, 1.0 / max_raise)
+    return F.greatest(F.when(stays, 1.0).otherwise(0.0), _rate(steps) * scale)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
