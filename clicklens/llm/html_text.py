@@ -2,120 +2,185 @@
 
 Markup is stripped to lines, one per block.  The text lengths in a sliding
 window of lines surge where the main text begins and dive to nothing where it
-ends; what lies between is kept.
+ends; what lies between is kept.  Element names and classes are hints, which
+the distribution can overrule.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from clicklens.llm.texts import text_fields
 
 # Elements that never hold main text.
-_SKIPPED = frozenset("""aside button canvas datalist dialog footer form head iframe input label menu nav noscript
+_SKIPPED = frozenset("""aside button canvas datalist dialog footer head iframe input label menu nav noscript
     object option script select style svg template textarea title""".split())
-# Words in a class or id that mark such a part, whatever the element.
+# Words for such a part, when a whole class or id consists of them and of words for its place or shape.
 _MARKED = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo
     related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
-_BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3
+_PLACES = frozenset("""area bar block bottom box buttons container left links list page right section site top
+    wrap wrapper""".split())
+_REPLIES = frozenset(("comment", "comments"))
+_BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3
     h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = ("article", "main")
 _NAME = re.compile(r"[a-z]+")
 
 
+def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Marking words in the classes, id and role of an element."""
+    return {word for name, value in attrs if name in ("class", "id", "role")
+            for word in _NAME.findall((value or "").lower())} & _MARKED
+
+
+class _Open(NamedTuple):
+    """An open element: whether its text is left out, its innermost mark and its article (0 for none)."""
+
+    tag: str
+    skipped: bool
+    mark: int
+    article: int
+
+
 class _Lines(HTMLParser):
-    """Strips markup to ``lines`` of (text length outside links, text)."""
+    """Strips markup to ``lines`` of (article, pieces); a piece is (mark, whether in a link, text)."""
 
-    def __init__(self, window: int):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.gap = [(0, "")] * window
-        self.lines: list[tuple[int, str]] = []
-        self.open: list[tuple[str, bool]] = []  # element, and whether its text is left out
-        self.words: list[str] = []
-        self.linked = 0
-        self.article = False  # whether the page marks its main text itself
-
-    def end_line(self, gap: bool = False) -> None:
-        text = " ".join("".join(self.words).split())
-        if text:
-            self.lines.append((max(0, len(text) - self.linked), text))
-        self.words, self.linked = [], 0
-        if gap:
-            self.lines += self.gap
-
-    def left_out(self) -> bool:
-        return self.open[-1][1] if self.open else self.article
+        self.lines: list[tuple[int, list[tuple[int, bool, str]]]] = []
+        self.open: list[_Open] = []
+        self.pieces: list[tuple[int, bool, str]] = []
+        self.marks = [(0, False)]  # the mark around each one, and whether it marks replies; the first is the page
+        self.articles = 0
+        self.base = 0  # place of the open article among the open elements
+
+    def now(self) -> _Open:
+        return self.open[-1] if self.open else _Open("", False, 0, 0)
+
+    def end_line(self) -> None:
+        if self.pieces:
+            self.lines.append((self.now().article, self.pieces))
+        self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
         if tag in _VOID:
-            self.words.append(" ")
+            self.pieces.append((0, False, " "))
             return
-        if tag == "p" and any(name == "p" for name, _ in self.open[-3:]):
+        if tag == "p" and any(element.tag == "p" for element in self.open[-3:]):
             self.handle_endtag("p")
-        names = {word for name, value in attrs if name in ("class", "id", "role") for word in _NAME.findall((value or "").lower())}
-        within = any(name in _ARTICLE for name, _ in self.open)
-        skipped = tag in _SKIPPED or (tag == "header" and not within) or (tag not in ("html", "body") and bool(names & _MARKED))
-        if tag in _ARTICLE and not skipped and not within:
-            # Only marked articles count from here on, and parts left open before this one end.
-            if not self.article:
-                self.lines = []
-            self.article, self.open = True, [(tag, False)]
+        now = self.now()
+        marks = set() if tag in ("html", "body") else _marks(attrs)
+        if tag in _ARTICLE and not marks and not now.article:
+            # Parts left open before an article do not reach into it.
+            self.articles += 1
+            self.base = len(self.open)
+            self.open.append(_Open(tag, False, 0, self.articles))
             return
-        self.open.append((tag, skipped or self.left_out()))
+        mark = now.mark
+        if marks or tag == "form":
+            self.marks.append((mark, bool(marks & _REPLIES)))
+            mark = len(self.marks) - 1
+        skipped = now.skipped or tag in _SKIPPED or (tag == "header" and not now.article)
+        self.open.append(_Open(tag, skipped, mark, now.article))
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        first = self.base if self.now().article else 0
+        at = next((i for i in range(len(self.open) - 1, first - 1, -1) if self.open[i].tag == tag), None)
         if tag in _BLOCKS:
             self.end_line()
         if at is not None:
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out():
-            self.words.append(data)
-            if any(name == "a" for name, _ in self.open):
-                self.linked += len(data.strip())
+        now = self.now()
+        if not now.skipped:
+            # A title often links to its own page.
+            linked = any(element.tag == "a" for element in self.open) and not any(element.tag == "h1" for element in self.open)
+            self.pieces.append((now.mark, linked, data))
+
+
+def _left_out(page: _Lines) -> list[bool]:
+    """Whether the text under each mark is left out."""
+    return [mark > 0 for mark in range(len(page.marks))]
+
+
+class _Region(NamedTuple):
+    """Lines between a rise from zero and the next fall to zero, with the highest window sum."""
+
+    article: int
+    peak: int
+    size: int
+    lines: list[str]
+
+
+def _regions(page: _Lines, out: list[bool], window: int) -> list[_Region]:
+    regions: list[_Region] = []
+    recent, peak, size, region, within = [0] * window, 0, 0, [], 0
+
+    def end() -> None:
+        nonlocal recent, peak, size, region
+        if region:
+            regions.append(_Region(within, peak, size, region))
+        recent, peak, size, region = [0] * window, 0, 0, []
+
+    for article, pieces in page.lines:
+        pieces = [piece for piece in pieces if not out[piece[0]]]
+        text = " ".join("".join(piece[2] for piece in pieces).split())
+        if not text:
+            continue
+        if article != within:
+            end()
+            within = article
+        length = max(0, len(text) - sum(len(piece[2].strip()) for piece in pieces if piece[1]))
+        recent = [*recent[1:], length]
+        peak, size = max(peak, sum(recent)), size + length
+        region.append(text)
+        if not sum(recent):
+            end()
+    end()
+    return regions
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """Main text of a page, one line per block; empty if there is none.
 
     A region of lines begins where the window sum rises from zero and ends
-    where it falls back to zero.  It is main text if the sum reaches ``surge``
-    characters somewhere, or the page's highest sum where that is lower.
-    Text in links does not count towards the sums but is kept inside a region.
-    Where a page marks its articles, only they are read, and everything
-    between the first surge and the last dive is kept.
+    where it falls back to zero, or where an article begins or ends.  It is
+    main text if the sum reaches ``surge`` characters somewhere, or the
+    highest sum where that is lower.  Text in links does not count towards the
+    sums but is kept inside a region.
+
+    Where a page marks articles, everything between the first surge and the
+    last dive of each is kept, however short the article.  Surging text outside them is kept as well if
+    there is more of it than in the articles.
     """
-    page = _Lines(window)
+    page = _Lines()
     page.feed(html)
     page.close()
-    page.end_line(gap=True)
-    kept: list[str] = []
-    region: list[str] = []
-    regions: list[tuple[int, list[str]]] = []
-    recent, peak = [0] * window, 0
-    for length, text in page.lines:
-        recent = [*recent[1:], length]
-        peak = max(peak, sum(recent))
-        if text:
-            region.append(text)
-        if not sum(recent):
-            if peak or page.article:
-                regions.append((peak, region))
-            region, peak = [], 0
-    limit = min(surge, max((peak for peak, _ in regions), default=0))
-    for peak, lines in regions:
-        if peak >= limit or page.article:
-            kept += lines
-    return "\n".join(kept)
+    page.end_line()
+    regions = _regions(page, _left_out(page), window)
+    articles: dict[int, list[int]] = {}
+    for i, region in enumerate(regions):
+        articles.setdefault(region.article, []).append(i)
+    outside = articles.pop(0, [])
+    chosen: set[int] = set()
+    for inside in articles.values():
+        limit = min(surge, max(regions[i].peak for i in inside))
+        surging = [i for i in inside if regions[i].peak >= limit]
+        chosen.update(range(surging[0], surging[-1] + 1))
+    limit = surge if chosen else max(1, min(surge, max((regions[i].peak for i in outside), default=0)))
+    outside = [i for i in outside if regions[i].peak >= limit]
+    if sum(regions[i].size for i in outside) > sum(regions[i].size for i in chosen):
+        chosen.update(outside)
+    return "\n".join(line for i in sorted(chosen) for line in regions[i].lines)
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
