@@ -34,9 +34,15 @@ _NAME = re.compile(r"[a-z]+")
 
 
 def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """Marking words in the classes, id and role of an element."""
-    return {word for name, value in attrs if name in ("class", "id", "role")
-            for word in _NAME.findall((value or "").lower())} & _MARKED
+    """Marking words of an element: ``social-box`` has one, ``has-sidebar`` none."""
+    found: set[str] = set()
+    for name, value in attrs:
+        if name in ("class", "id", "role"):
+            for token in (value or "").lower().split():
+                words = set(_NAME.findall(token))
+                if words <= _MARKED | _PLACES:
+                    found |= words & _MARKED
+    return found
 
 
 class _Open(NamedTuple):
@@ -107,9 +113,24 @@ class _Lines(HTMLParser):
             self.pieces.append((now.mark, linked, data))
 
 
-def _left_out(page: _Lines) -> list[bool]:
-    """Whether the text under each mark is left out."""
-    return [mark > 0 for mark in range(len(page.marks))]
+def _left_out(page: _Lines, least: int) -> list[bool]:
+    """Whether the text under each mark is left out.
+
+    A mark does not count when its element holds most of the page's text, and
+    at least ``least`` characters.  Replies often outgrow what they answer, so
+    theirs counts unless there is next to nothing else.
+    """
+    sizes = [0] * len(page.marks)
+    for _, pieces in page.lines:
+        for mark, linked, text in pieces:
+            sizes[mark] += 0 if linked else len(text.strip())
+    for mark in range(len(sizes) - 1, 0, -1):
+        sizes[page.marks[mark][0]] += sizes[mark]
+    out = [False] * len(sizes)
+    for mark, (around, replies) in enumerate(page.marks[1:], 1):
+        share = 0.9 if replies else 0.5
+        out[mark] = out[around] or sizes[mark] < least or sizes[mark] <= share * sizes[0]
+    return out
 
 
 class _Region(NamedTuple):
@@ -166,7 +187,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    regions = _regions(page, _left_out(page), window)
+    regions = _regions(page, _left_out(page, 4 * surge), window)
     articles: dict[int, list[int]] = {}
     for i, region in enumerate(regions):
         articles.setdefault(region.article, []).append(i)
