@@ -1,10 +1,11 @@
 """URL filtering by rules, extended to unlisted hosts over the link graph.
 
-Rules name a host and a path prefix.  Hosts whose pages the rules mostly allow
-are trusted seeds, hosts whose pages they mostly block are distrusted seeds.
-Trust flows along links (a personalised PageRank), distrust flows against
-them, from a blocked host to the hosts that link to it.  A page without a rule
-gets the verdict of its host.
+Rules name a host and a path prefix.  Hosts with more allowed than blocked
+pages are trusted seeds, hosts with more blocked ones are distrusted seeds.
+Trust flows along links, distrust flows against them, from a blocked host to
+the hosts that link to it.  Both are damped averages over a host's neighbours,
+so they do not shrink as the link graph grows.  A page without a rule gets the
+verdict of its host.
 """
 
 from __future__ import annotations
@@ -63,17 +64,20 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
               tolerance: float = 1e-3, max_steps: int = 50) -> DataFrame:
     """Spread trust along links and distrust against them.
 
-    ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``score``.  Each
-    step moves what the last step brought to a host on to its neighbours, in
-    equal shares and damped, so a seed without neighbours scores exactly its
-    own weight whatever the size of the graph.  Steps end when no host gains
-    more than ``tolerance``.  Each step is one join and one combining sum,
-    and is saved, so a lost executor repeats only the running step.
+    ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``score``.  A
+    host's distrust is the damped average over the hosts it links to, its
+    trust the damped average over the hosts that link to it; a seed keeps its
+    own score.  So no score exceeds the highest seed, and none depends on how
+    many others link to the same host.  Each step moves what the last step
+    brought to a host on to its neighbours; steps end when no host gains more
+    than ``tolerance``.  Each step is one join and one combining sum, and is
+    saved, so a lost executor repeats only the running step.
     """
     arcs = (links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
             .union(links.select(F.lit("distrust"), "target", "source")))
-    degrees = arcs.groupBy("kind", "host").agg(F.count("*").alias("degree"))
-    arcs = checkpointed(arcs.join(degrees, ["kind", "host"]), "host_arcs")
+    degrees = arcs.groupBy("kind", "to").agg(F.count("*").alias("degree"))
+    arcs = checkpointed(arcs.join(degrees, ["kind", "to"])
+                        .join(seeds.select("kind", F.col("host").alias("to")), ["kind", "to"], "left_anti"), "host_arcs")
     total = gained = seeds.select("kind", "host", "score")
     for _ in range(max_steps):
         gained = checkpointed(
@@ -102,11 +106,11 @@ def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str],
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
     blocked = F.col("rule").isin(list(block))
-    # A host is a seed when one verdict covers more than half of its pages.
+    # The more frequent verdict makes a host a seed, weighed by its share of all the host's pages.
     share = judged.groupBy("host").agg(F.avg(F.when(blocked, 1.0).otherwise(0.0)).alias("bad"),
                                        F.avg(F.when(~blocked, 1.0).otherwise(0.0)).alias("good"))
-    seeds = (share.where("host <> '' and greatest(bad, good) > 0.5")
-             .select(F.when(F.col("bad") > 0.5, "distrust").otherwise("trust").alias("kind"), "host",
+    seeds = (share.where("host <> '' and bad <> good")
+             .select(F.when(F.col("bad") > F.col("good"), "distrust").otherwise("trust").alias("kind"), "host",
                      F.greatest("bad", "good").alias("score")))
     scores = propagate(host_links(judged), checkpointed(seeds, "host_seeds"))
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
