@@ -18,7 +18,7 @@ def _render(turns: Column, speaker: Column, narrators: list[str]) -> Column:
         return F.struct(
             F.when(own, "assistant").when(narrated, "system").otherwise("user").alias("role"),
             F.when(~own & ~narrated, F.coalesce(turn["role"], F.lit("unknown"))).alias("name"),
-            F.coalesce(turn["text"], F.lit("")).alias("content"), own.alias("learn"))
+            F.coalesce(turn["text"], F.lit("")).alias("content"), (own & turn["current"]).alias("learn"))
     return F.transform(turns, message)
 
 
@@ -43,7 +43,8 @@ def _spans(messages: Column) -> Column:
     return F.aggregate(messages, start, step, lambda state: state["spans"])
 
 
-def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = 256) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = 256,
+                        context_turns: int = 32) -> DataFrame:
     """Render every conversation once for each of its participants.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns
@@ -52,7 +53,10 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     ``narrators`` set the scene and take no perspective of their own.
 
     A conversation over ``part_turns`` turn numbers comes in several parts in
-    order, so that no task holds a whole endless conversation.  Turns are
+    order, so that no task holds a whole endless conversation.  Later parts
+    begin with the narrators' turns of the first part and with the last
+    ``context_turns`` turn numbers of the part before, which are not learned
+    again.  A speaker without a turn in a part has no example of it.  Turns are
     ordered by number, then role and text; a turn without a number comes in a
     last part of its own (null).  Repeated rows are one turn.  A null role is
     an unnamed participant without a perspective, a null text is empty.  A
@@ -61,9 +65,21 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system"
     turns = turns.select("conv_id", "turn", "role", "text").distinct()
     speakers = (turns.where(F.col("role").isNotNull() & ~F.col("role").isin(list(narrators)))
                 .select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct())
-    parts = (turns.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
+    part = F.floor(F.col("turn") / part_turns)
+    # Every turn belongs to its part, and the last ones also lead into the next.
+    leads = F.pmod("turn", F.lit(part_turns)) >= part_turns - context_turns
+    placed = turns.select("*", part.alias("part"), F.lit(True).alias("current")).union(
+        turns.where(leads).select("*", part + 1, F.lit(False)))
+    numbers = turns.select(F.col("conv_id").alias("of"), part.alias("later")).distinct()
+    firsts = numbers.groupBy("of").agg(F.min("later").alias("first"), F.count("*").alias("parts")).where("parts > 1")
+    scene = (turns.where(F.col("role").isin(list(narrators))).withColumn("part", part)
+             .join(firsts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("first"))).drop("of")
+             .join(numbers, F.col("conv_id").eqNullSafe(F.col("of")) & F.coalesce(F.col("later") > F.col("first"), F.lit(True)))
+             .select("conv_id", "turn", "role", "text", "later", F.lit(False)))
+    parts = (placed.union(scene).groupBy("conv_id", "part")
+             .agg(F.sort_array(F.collect_set(F.struct("current", "turn", "role", "text"))).alias("turns")))
     rendered = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+                .where(F.exists("turns", lambda turn: turn["current"] & turn["role"].eqNullSafe(F.col("speaker"))))
                 .select("conv_id", "speaker", "part", _render(F.col("turns"), F.col("speaker"), list(narrators)).alias("messages")))
     text = F.array_join(F.transform("messages", lambda message: F.concat(
         _header(message), message["content"], F.lit(_END))), "")
