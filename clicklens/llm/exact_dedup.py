@@ -1,10 +1,11 @@
 """Exact deduplication with a stream whose keyed state lives on disk.
 
-Documents stream in; the state keeps one entry per content digest for good:
+Documents stream in; the state keeps one entry per content digest:
 how many rows have it, the stable identifier of the row that stays and the
 locator of that row's content.  State is held by RocksDB and saved with the
-stream's checkpoint, so later deliveries can go on from it.  A digest that is
-seen again is a hit, and its whole bytes are compared with the located row.
+stream's checkpoint.  Every call reads its whole table into a new state.  A
+digest that is seen again is a hit, and its whole bytes are compared with the
+located row.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def digest_state(spark: SparkSession, folder: str, schema: T.StructType, checkpo
 
     Rows have ``digest``, ``shortness``, ``doc_id`` and ``locator``.  Copies
     are combined inside each task before they reach the state.  A replayed
-    micro-batch overwrites its own output, and a stream that starts again from
-    ``checkpoint`` reads only new files.
+    micro-batch overwrites its own output.  ``checkpoint`` must be new, as only
+    the changes of this call are read back.
     """
     changes = scratch_folder(spark, "digest_changes")
 
