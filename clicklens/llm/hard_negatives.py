@@ -103,6 +103,19 @@ def _highest(values: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.nd
     return size - 1 - place, columns, value
 
 
+def _gathered(parts: list[tuple[np.ndarray, ...]], names: list[str], count: int) -> pa.Table:
+    """The ``count`` best rows for each key; the columns are keys, then id and score."""
+    if not parts:
+        return pa.table([pa.array([], pa.int64())] * len(names), names)
+    *keys, ids, score = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((ids, -score, *keys))
+    sorted_keys = np.stack(keys)[:, order]
+    first = np.concatenate(([True], (sorted_keys[:, 1:] != sorted_keys[:, :-1]).any(axis=0)))[:len(order)]
+    places = np.arange(len(order))
+    order = order[places - np.maximum.accumulate(np.where(first, places, 0)) < count]
+    return pa.table([pa.array(column[order], pa.int64()) for column in (*keys, ids, score)], names)
+
+
 def _meet(anchors: DataFrame, rows: DataFrame, group: str, answer: Callable[[pa.Table, pa.Table], pa.Table],
           schema: str) -> DataFrame:
     """Bring every anchor together with every row of the same ``group``.
@@ -179,17 +192,13 @@ def mine_hard_negatives(vectors: DataFrame, anchor_every: int = 50, positives: i
         planes = np.frombuffer(b"".join(table["planes"].to_pylist()), np.uint8).reshape(len(table), bits, groups)
         return table["vec_id"].to_numpy(), table["label"].to_numpy(), planes
 
-    def gathered(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Table:
-        columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.empty(0, np.int64)] * len(names)
-        return pa.table([pa.array(column, pa.int64()) for column in columns], names)
-
     def same_label(left: pa.Table, right: pa.Table) -> pa.Table:
         (anchor_ids, _, own), (ids, _, planes), found = read(left), read(right), []
         for some, part, values in _scored(own, planes, kind):
             others = ids[part, None] != anchor_ids[None, some]
             row, column, score = _highest(values, others, positives)
             found.append((anchor_ids[some][column], ids[part][row], score))
-        return gathered(found, ["anchor_id", "vec_id", "score"])
+        return _gathered(found, ["anchor_id", "vec_id", "score"], positives)
 
     near = checkpointed(_first(_meet(anchors, rows, "label", same_label, "anchor_id bigint, vec_id bigint, score bigint"),
                                ["anchor_id"], positives), "positives")
@@ -208,7 +217,7 @@ def mine_hard_negatives(vectors: DataFrame, anchor_every: int = 50, positives: i
                 allowed = other & has & (scaled >= band.lowest * limit) & (scaled <= band.highest * limit)
                 row, column, score = _highest(values, allowed, band.count)
                 found.append((anchor_ids[some][column], limit[column], ids[part][row], score))
-        return gathered(found, ["anchor_id", "positive_score", "vec_id", "score"])
+        return _gathered(found, ["anchor_id", "positive_score", "vec_id", "score"], band.count)
 
     hard = _first(_meet(asking, rows.withColumn("all", F.lit(0)), "all", other_labels,
                         "anchor_id bigint, positive_score bigint, vec_id bigint, score bigint"),
