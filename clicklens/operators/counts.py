@@ -4,22 +4,23 @@ A count feature gives each row the number of rows sharing its key.  The
 count table is a map-side-combined aggregate, so a hot key costs one partial
 row per task before the shuffle.  Joining it back is where skew hurts: a
 plain hash join sends every row of the hot key to one task.  The lookup join
-(``salted_lookup``) therefore salts the heaviest keys:
+(``salted_lookup``) therefore salts the heavy keys:
 
 1. aggregate rows per key (partial + final aggregate);
-2. take every key that holds at least ``min_share`` of all rows (and
-   ``min_heavy_rows``); there can be no more than ``1 / min_share`` of them,
-   so broadcasting them is bounded whatever the data size;
+2. take every key with more rows than an average join task (and at least
+   ``min_heavy_rows``); there can be no more of them than there are tasks, or
+   a thousand, so broadcasting them is bounded whatever the data size;
 3. give each heavy key ``ceil(rows / rows_per_salt)`` salt buckets; each of
    its rows takes a bucket from a hash of the whole row, every other row
    bucket 0;
 4. replicate the lookup row of each heavy key once per bucket, and join on
    ``keys + bucket``.
 
-A key with a third of all rows is then spread over as many join tasks as its
-size needs, and every other key holds less than ``min_share`` of the rows.
-When the lookup table turns out small at run time, adaptive execution turns
-the join into a broadcast join and the rows are not shuffled at all.
+So no join task holds much more than an average task's rows.  When the lookup
+table turns out small at run time, adaptive execution turns the join into a
+broadcast join and the rows are not shuffled at all.  Counts for several keys
+(``attach_counts``) come from one stored table, whose size is known when the
+joins are planned.
 
 Keys compare null-safe in the lookup; the count helpers leave null keys out
 of their tables, so a row with a null key gets a null count.
@@ -32,7 +33,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SHARE = 0.001
+from clicklens.session import checkpointed
+
 MIN_HEAVY_ROWS = 100_000
 ROWS_PER_SALT = 1_000_000
 
@@ -54,20 +56,30 @@ def _any_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
+def _buckets(table: DataFrame, size_col: str, min_share: float | None, min_heavy_rows: int,
+             rows_per_salt: int) -> Column:
+    """Salt buckets of a key of ``table``, or null unless it is heavy."""
+    if min_share is None:
+        min_share = min(0.001, 1 / int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size, total = F.col(size_col), table.select(F.sum(size_col)).scalar()
+    return F.when((size >= min_heavy_rows) & (size >= total * min_share),
+                  F.greatest(F.lit(2), F.ceil(size / rows_per_salt)).cast("int"))
+
+
 def heavy_key_set(table: DataFrame, keys: list[str], size_col: str, *,
-                  min_share: float = MIN_SHARE, min_heavy_rows: int = MIN_HEAVY_ROWS,
+                  min_share: float | None = None, min_heavy_rows: int = MIN_HEAVY_ROWS,
                   rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Every key with at least ``min_share`` of the rows, and its salt-bucket count."""
-    total = table.agg(F.sum(size_col).alias("__total"))
-    buckets = F.greatest(F.lit(2), F.ceil(F.col(size_col) / rows_per_salt))
-    return (table.where(F.col(size_col) >= min_heavy_rows)
-            .join(F.broadcast(total), F.col(size_col) >= F.col("__total") * min_share)
-            .select(*[F.col(k).alias(f"__h_{k}") for k in keys],
-                    buckets.cast("int").alias(_BUCKETS)))
+    """Every key with at least ``min_share`` of the rows, and its salt-bucket count.
+
+    The default share is that of an average join task, and at most a thousandth.
+    """
+    buckets = _buckets(table, size_col, min_share, min_heavy_rows, rows_per_salt)
+    return (table.select(*[F.col(k).alias(f"__h_{k}") for k in keys], buckets.alias(_BUCKETS))
+            .where(F.col(_BUCKETS).isNotNull()))
 
 
 def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list[str],
-                  size_col: str, *, min_share: float = MIN_SHARE,
+                  size_col: str, *, min_share: float | None = None,
                   min_heavy_rows: int = MIN_HEAVY_ROWS,
                   rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Left-join ``values`` of a per-key ``table`` onto ``df``, null-safe on ``keys``.
@@ -75,22 +87,14 @@ def salted_lookup(df: DataFrame, table: DataFrame, keys: list[str], values: list
     ``size_col`` of ``table`` holds the number of rows of ``df`` per key and
     decides which keys are salted and over how many buckets.
     """
-    heavy = F.broadcast(heavy_key_set(table, keys, size_col, min_share=min_share,
-                                      min_heavy_rows=min_heavy_rows,
-                                      rows_per_salt=rows_per_salt))
-
-    def mark(frame: DataFrame) -> DataFrame:
-        cond = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]
-        return frame.join(heavy, cond, "left").drop(*[f"__h_{k}" for k in keys])
-
+    salting = dict(min_share=min_share, min_heavy_rows=min_heavy_rows, rows_per_salt=rows_per_salt)
+    heavy = F.broadcast(heavy_key_set(table, keys, size_col, **salting))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    rows = mark(df).withColumn(
-        _SALT, F.when(F.col(_BUCKETS).isNotNull(), F.pmod(row_hash, F.col(_BUCKETS)))
-        .otherwise(F.lit(0)).cast("int")).drop(_BUCKETS)
-    salts = F.when(F.col(_BUCKETS).isNotNull(), F.sequence(F.lit(0), F.col(_BUCKETS) - 1)) \
-        .otherwise(F.array(F.lit(0)))
-    lookup = mark(table).select(*[F.col(k).alias(f"__l_{k}") for k in keys],
-                                F.explode(salts).alias("__l_salt"), *values)
+    salt = F.when(F.col(_BUCKETS).isNotNull(), F.pmod(row_hash, F.col(_BUCKETS))).otherwise(F.lit(0)).cast("int")
+    rows = df.join(heavy, [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys], "left").select(*df.columns, salt.alias(_SALT))
+    buckets = F.coalesce(_buckets(table, size_col, **salting), F.lit(1))
+    lookup = table.select(*[F.col(k).alias(f"__l_{k}") for k in keys],
+                          F.explode(F.sequence(F.lit(0), buckets - 1)).alias("__l_salt"), *values)
     cond = [F.col(k).eqNullSafe(F.col(f"__l_{k}")) for k in keys] + \
         [F.col(_SALT) == F.col("__l_salt")]
     return rows.join(lookup, cond, "left").select(*df.columns, *values)
@@ -123,15 +127,29 @@ def attach_count(df: DataFrame, keys: list[str], out_col: str, *,
                                source=source, **salting)
 
 
-def attach_counts(df: DataFrame, specs: list[tuple[list[str], str, bool]],
-                  **salting) -> DataFrame:
-    """Attach several counts, each aggregated from the input ``df`` itself.
+def attach_counts(df: DataFrame, specs: list[tuple[list[str], str, bool]], *,
+                  min_heavy_rows: int = MIN_HEAVY_ROWS, **salting) -> DataFrame:
+    """Attach several counts, each over the rows of the input ``df`` itself.
 
-    ``specs`` holds ``(keys, out_col, log)`` triples, attached in order.
+    ``specs`` holds ``(keys, out_col, log)`` triples, attached in order.  All
+    counts are taken in one pass and saved, so each join is planned for the
+    size of its table, and only tables with a heavy key are salted.
     """
+    columns = list(dict.fromkeys(key for keys, _, _ in specs for key in keys))
+    sets = [[key for key in columns if key in keys] for keys, _, _ in specs]
+    # grouping_id has a bit for every column that is not in the set, the first column highest.
+    marks = [sum(1 << i for i, key in enumerate(reversed(columns)) if key not in keys) for keys in sets]
+    counts = checkpointed(df.groupingSets([[F.col(key) for key in keys] for keys in sets], *columns)
+                          .agg(F.grouping_id().alias("__set"), F.count(F.lit(1)).alias(_N)), "key_counts")
+    largest = dict(counts.groupBy("__set").agg(F.max(_N)).collect())
     out = df
-    for keys, out_col, log in specs:
-        out = attach_count(out, keys, out_col, log=log, source=df, **salting)
+    for (keys, out_col, log), mark in zip(specs, marks):
+        value = F.ln(F.col(_N)) if log else F.col(_N)
+        table = counts.where((F.col("__set") == mark) & _not_null(keys)).select(*keys, _N, value.alias(out_col))
+        if largest.get(mark, 0) >= min_heavy_rows:
+            out = salted_lookup(out, table, keys, [out_col], _N, min_heavy_rows=min_heavy_rows, **salting)
+        else:
+            out = out.join(table.drop(_N), keys, "left").select(*out.columns, out_col)
     return out
 
 

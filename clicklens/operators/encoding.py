@@ -19,9 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.operators.metrics import cumulative
+
 
 def category_counts(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Rows per ``(column_name, value)`` over all ``frames`` together; nulls skipped."""
@@ -41,12 +43,11 @@ def category_counts(frames: list[DataFrame], columns: list[str]) -> DataFrame:
 def rank_vocabulary(counts: DataFrame) -> DataFrame:
     """Add ``vocab_index``: rank within the column, most frequent first.
 
-    The window is partitioned by column name over the aggregated counts, one
-    row per distinct value, so each task holds one column's vocabulary.
+    The values are sorted in ranges, so several tasks rank a large vocabulary.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(),
-                                                  F.col("value").cast("string").asc())
-    return counts.withColumn("vocab_index", (F.row_number().over(w) - 1).cast("int"))
+    order = [F.col("n_rows").desc(), F.col("value").cast("string").asc()]
+    ranked = cumulative(counts.withColumn("one", F.lit(1)), ["column_name"], order, ["one"])
+    return ranked.select(*counts.columns, (F.col("cum_one") - 1).cast("int").alias("vocab_index"))
 
 
 def build_vocabularies(frames: list[DataFrame], columns: list[str]) -> DataFrame:

@@ -44,14 +44,15 @@ def _draw(seed: int, *identity: Column) -> Column:
 
 
 def random_split(df: DataFrame, weights: tuple[float, float], seed: int,
-                 split_col: str = "split", names: tuple[str, str] = ("fit", "validation")
-                 ) -> DataFrame:
+                 split_col: str = "split", names: tuple[str, str] = ("fit", "validation"),
+                 keys: list[str] | None = None) -> DataFrame:
     """Tag each row with one of two sides, at random by ``weights``, in one pass.
 
-    The draw is a seeded hash of the whole row, so a repeated task draws the
-    same side, and identical rows never lie on both sides.
+    The draw is a seeded hash of the ``keys``, or of the whole row, so a
+    repeated task draws the same side, and rows with equal keys never lie on
+    both sides.
     """
-    side = _draw(seed, *[F.col(c) for c in df.columns]) < weights[0] / sum(weights)
+    side = _draw(seed, *[F.col(c) for c in keys or df.columns]) < weights[0] / sum(weights)
     return df.withColumn(split_col, F.when(side, names[0]).otherwise(names[1]))
 
 
@@ -60,7 +61,9 @@ def stored_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     ``df`` reads the table directly.  The draw depends on the seed and the
     row's place in its file, so copies of a row are drawn apart, and the
-    sample is the same however the files are split into tasks.
+    sample is the same however the files are split into tasks and wherever
+    the table lies.  Partition folders count, as their files may share names.
     """
-    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    file = F.regexp_extract("_metadata.file_path", r"((?:[^/]+=[^/]*/)*[^/]*)$", 1)
+    place = [file, F.col("_metadata.row_index")]
     return df.where(_draw(seed, *place) < fraction)

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 PROCESSED_NUMERIC = ["ip", *TIME_FEATURES, "click_count"]
 VECTOR_COLUMNS = [f"{c}_vector" for c in CATEGORY_COLUMNS]
 INDEX_COLUMNS = [f"{c}_index" for c in CATEGORY_COLUMNS]
+# Metadata of ``time_index``: the day on which the table's clicks really begin.
+FIRST_DAY = "first_day"
 # Column order of the processed tables.
 PROCESSED_TRAIN_COLUMNS = [*PROCESSED_NUMERIC, "is_attributed", "ip_click_count", *VECTOR_COLUMNS]
 PROCESSED_TEST_COLUMNS = [*PROCESSED_NUMERIC, "click_id", "ip_click_count", *VECTOR_COLUMNS]
@@ -114,7 +116,8 @@ def build_processed_tables(spark: SparkSession, folder: str, out_folder: str) ->
     Writes ``vocabulary.parquet``, ``processed_train.parquet`` (label, no id)
     and ``processed_test.parquet`` (id, no label) under ``out_folder``,
     replacing earlier output; the one-hot vectors carry their widths as
-    metadata.  Deduplication and the count join run once: the vocabulary, both
+    metadata, and ``time_index`` the day of the first click without a broken
+    clock, from which models count.  Deduplication and the count join run once: the vocabulary, both
     writes and the returned indexed rows read the saved featured rows.
     """
     train = featurize_train(read_table(spark, folder, "train_clicks"))
@@ -129,8 +132,10 @@ def build_processed_tables(spark: SparkSession, folder: str, out_folder: str) ->
     tables.encoder.check_widths()
     tables.train_indexed = tables.encoder.index(train_rows)
     tables.test_indexed = tables.encoder.index(test_rows)
-    write_parquet(tables.encoder.one_hot(tables.train_indexed).select(*PROCESSED_TRAIN_COLUMNS), tables.train_path)
-    write_parquet(tables.encoder.one_hot(tables.test_indexed).select(*PROCESSED_TEST_COLUMNS), tables.test_path)
+    for featured, indexed, columns, path in ((train, tables.train_indexed, PROCESSED_TRAIN_COLUMNS, tables.train_path),
+                                             (test, tables.test_indexed, PROCESSED_TEST_COLUMNS, tables.test_path)):
+        rows = tables.encoder.one_hot(indexed).select(*columns)
+        write_parquet(rows.withMetadata("time_index", {FIRST_DAY: featured.first_model_day()}), path)
     return tables
 
 

@@ -31,15 +31,16 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.columns import (COMPOSITE_COUNT_KEYS, FEATURED_TEST_COLUMNS,
                                FEATURED_TRAIN_COLUMNS, TEST_COLUMNS,
                                TRAIN_DEDUP_COLUMNS)
-from clicklens.functions.time import time_parts
+from clicklens.functions.time import SECONDS_PER_DAY, epoch_seconds, time_parts
 from clicklens.operators.counts import attach_nested_counts
 from clicklens.operators.dedup import deduplicate
+from clicklens.operators.quality import broken_clock
 from clicklens.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,10 @@ class Featured:
     frame: DataFrame
     report: Observation
 
+    def first_model_day(self) -> int:
+        """``time_index`` of the first click whose clock is not broken, once an action has run."""
+        return self.report.get["days_before_plausible"] or 0
+
     def report_row(self) -> dict:
         """The load report; available once an action on ``frame`` has run."""
         return dict(self.report.get)
@@ -68,6 +73,15 @@ def log_when_ready(observation: Observation, name: str) -> None:
     threading.Thread(target=report, name=f"load-report-{name}", daemon=True).start()
 
 
+def _days_before_plausible(ts: str) -> Column:
+    """Days from the first click to the first one whose clock is not broken."""
+    def first_day(second: Column) -> Column:
+        return F.floor(F.min(second) / SECONDS_PER_DAY)
+
+    second = epoch_seconds(ts)
+    return first_day(F.when(~broken_clock(ts), second)) - first_day(second)
+
+
 def observe_load_report(df: DataFrame, name: str, ts: str = "click_time"
                         ) -> tuple[DataFrame, Observation]:
     """Attach row, column and null counts and the time range to ``df``'s scan."""
@@ -75,6 +89,7 @@ def observe_load_report(df: DataFrame, name: str, ts: str = "click_time"
     metrics = [F.count(F.lit(1)).alias("n_rows"),
                F.lit(len(df.columns)).alias("n_columns"),
                F.min(ts).alias("first_click"), F.max(ts).alias("last_click"),
+               _days_before_plausible(ts).alias("days_before_plausible"),
                *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in df.columns]]
     return df.observe(obs, *metrics), obs
 

@@ -2,9 +2,8 @@
 
 Models read the processed tables written by the encoding job: those in the
 folder ``processed`` when it is given, else tables built from the raw clicks.
-Class weights
-are (N - P) / P over all processed training rows, computed before the split
-as scalar subqueries folded into the plan.  Validation AUC is the exact,
+Class weights are (N - P) / P over all processed training rows, computed
+before the split.  Validation AUC is the exact,
 distributed computation of ``clicklens.operators.metrics``.
 """
 
@@ -26,8 +25,8 @@ from clicklens.operators.models import (fit_forest, fit_logistic,
                                         with_class_weights)
 from clicklens.operators.profiling import score_summary
 from clicklens.operators.sampling import hash_split, random_split
-from clicklens.plans.encode import (VECTOR_COLUMNS, ProcessedTables,
-                                    build_processed_tables,
+from clicklens.plans.encode import (FIRST_DAY, VECTOR_COLUMNS,
+                                    ProcessedTables, build_processed_tables,
                                     open_processed_tables)
 from clicklens.plans.featurize import featurize_train
 from clicklens.session import run_folder
@@ -39,10 +38,7 @@ log = logging.getLogger(__name__)
 
 # Key of the repeatable hash split of labelled clicks, which have no id.
 HASH_SPLIT_KEYS = ["ip", "time_index", "hour_of_day", "minute_of_hour", "second_of_minute"]
-# Plain columns that lead the frames given to the seeded random split.  Spark's
-# randomSplit sorts each partition by every orderable column, in column order,
-# before sampling; with these first, the sort decides on integers and compares
-# the feature vectors only for rows equal on all of them.
+# Plain columns that the seeded random split of a model frame draws by.
 SPLIT_LEAD_COLUMNS = HASH_SPLIT_KEYS
 
 
@@ -51,10 +47,14 @@ def model_frame(processed: DataFrame, *, label: str | None = "is_attributed",
     """``features`` (+ ``label``, + ``keep``) from processed rows.
 
     Features are the eight numeric columns then the four one-hot vectors;
-    a null ``click_count`` reads as 0.
+    a null ``click_count`` reads as 0.  Days count from the table's first click
+    without a broken clock, so that labelled and unlabelled clicks both begin
+    at day 0.
     """
-    df = assemble(processed, NUMERIC_FEATURES, VECTOR_COLUMNS, "features",
-                  fill_null=["click_count"])
+    first_day = processed.schema["time_index"].metadata.get(FIRST_DAY, 0)
+    numeric = ["__day" if name == "time_index" else name for name in NUMERIC_FEATURES]
+    df = assemble(processed.withColumn("__day", F.col("time_index") - first_day), numeric, VECTOR_COLUMNS,
+                  "features", fill_null=["click_count"])
     cols = [*(keep or []), "features"]
     if label:
         cols.append(F.col(label).alias("label"))
@@ -109,7 +109,7 @@ def train_validate_logistic(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "train_validate_logistic")
     frame, weight = weighted_training_frame(_processed_train(spark, folder, out, processed),
                                             keep=SPLIT_LEAD_COLUMNS)
-    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
+    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED, keys=SPLIT_LEAD_COLUMNS)
     n_fit, n_val, auc = validate_model(split, f"{out}/logistic_model")
     return spark.createDataFrame([(n_fit, n_val, weight, auc)], VALIDATION_SCHEMA)
 
@@ -130,7 +130,7 @@ def train_validate_forest(spark: SparkSession, folder: str,
     """Unweighted random forest (200 trees, depth 20) on the seeded random split."""
     out = out_folder or run_folder(spark, "train_validate_forest")
     frame = model_frame(_processed_train(spark, folder, out, processed), keep=SPLIT_LEAD_COLUMNS)
-    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
+    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED, keys=SPLIT_LEAD_COLUMNS)
     n_fit, n_val, auc = validate_model(split, f"{out}/forest_model", model="forest", **params)
     return spark.createDataFrame([(n_fit, n_val, auc)],
                                  "n_fit bigint, n_validation bigint, validation_auc double")
@@ -163,7 +163,7 @@ def fit_logistic_coefficients(spark: SparkSession, folder: str,
     tables = processed_tables(spark, folder, out, processed)
     frame, _ = weighted_training_frame(read_parquet(spark, tables.train_path),
                                        keep=SPLIT_LEAD_COLUMNS)
-    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
+    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED, keys=SPLIT_LEAD_COLUMNS)
     fitted = saved(fit_logistic(split.where(F.col("split") == "fit")), f"{out}/logistic_model")
     weights = spark.createDataFrame(list(enumerate(fitted.coefficients.toArray().tolist())),
                                     "position int, coefficient double")
@@ -189,7 +189,7 @@ def forest_feature_importances(spark: SparkSession, folder: str,
     out = out_folder or run_folder(spark, "forest_feature_importances")
     tables = processed_tables(spark, folder, out, processed)
     frame = model_frame(read_parquet(spark, tables.train_path), keep=SPLIT_LEAD_COLUMNS)
-    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED)
+    split = random_split(frame, FIT_WEIGHTS, SPLIT_SEED, keys=SPLIT_LEAD_COLUMNS)
     fitted = saved(fit_forest(split.where(F.col("split") == "fit").drop("split"), **params),
                    f"{out}/forest_model")
     values = fitted.featureImportances.toArray().tolist()

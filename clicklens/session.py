@@ -103,6 +103,12 @@ def remove_intermediate_tables(spark: SparkSession) -> int:
     return removed
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any storage that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB on disk, not in memory."""

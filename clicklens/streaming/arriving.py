@@ -23,7 +23,7 @@ from clicklens.operators.sampling import random_split
 from clicklens.plans.featurize import add_activity_counts, deduplicated_train
 from clicklens.plans.modeling import (SPLIT_LEAD_COLUMNS, model_frame,
                                       validate_model, weighted_training_frame)
-from clicklens.session import checkpointed, run_folder
+from clicklens.session import checkpointed, path_exists, run_folder
 from clicklens.sources.parquet import read_parquet, write_parquet
 from clicklens.streaming.clicks import table_stream
 
@@ -39,7 +39,12 @@ def _time_features(clicks: DataFrame, state: str) -> DataFrame:
 
 
 def save_scoring_state(spark: SparkSession, folder: str, state: str) -> None:
-    """Save counts, vocabularies, the first day and a fitted model under ``state``."""
+    """Save counts, vocabularies, the first day and a fitted model under ``state``.
+
+    A state that was saved completely before stays as it is.
+    """
+    if path_exists(spark, f"{state}/complete.parquet"):
+        return
     clicks = deduplicated_train(spark, folder)
     first = clicks.where(~broken_clock()).agg(F.unix_seconds(F.min("click_time")))
     write_parquet(first.toDF("first_click"), f"{state}/first_click.parquet")
@@ -51,7 +56,8 @@ def save_scoring_state(spark: SparkSession, folder: str, state: str) -> None:
     encoder = _encoder(spark, state)
     processed = read_parquet(spark, write_parquet(encoder.one_hot(encoder.index(rows)), f"{state}/training_rows.parquet"))
     frame, _ = weighted_training_frame(processed, keep=SPLIT_LEAD_COLUMNS)
-    validate_model(random_split(frame, FIT_WEIGHTS, SPLIT_SEED), f"{state}/logistic_model")
+    validate_model(random_split(frame, FIT_WEIGHTS, SPLIT_SEED, keys=SPLIT_LEAD_COLUMNS), f"{state}/logistic_model")
+    write_parquet(spark.range(1), f"{state}/complete.parquet")
 
 
 def score_clicks(clicks: DataFrame, state: str) -> DataFrame:
@@ -76,7 +82,11 @@ def start_scoring(clicks: DataFrame, state: str, out: str, checkpoint: str) -> S
 
 
 def score_arriving_clicks(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Save the state from the labelled clicks, then score the unlabelled ones as a stream."""
+    """Save the state from the labelled clicks, then score the unlabelled ones as a stream.
+
+    A later call with the same ``out_folder`` goes on with the saved state and
+    scores only new clicks.
+    """
     out = out_folder or run_folder(spark, "score_arriving_clicks")
     save_scoring_state(spark, folder, f"{out}/state")
     start_scoring(table_stream(spark, folder, "test_clicks"), f"{out}/state", f"{out}/scores",
