@@ -9,7 +9,7 @@ are evaluated together: the two score columns are unpivoted into
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.formatting import score_line
@@ -218,3 +218,61 @@ def calibrate_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         if not rows.isEmpty():
             calibrated = calibrated.union(isotonic.fit(rows).transform(rows).select(*calibrated.columns))
     return calibrated
+
+
+def model_auc_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference of the two models' ROC AUC with its standard error and 95 % interval.
+
+    A positive's placement is the share of negatives that score below it, a
+    negative's the share of positives above it.  The spread of the difference
+    between a row's two placements gives the error, as both models scored the
+    same rows.  Rows with equal labels and scores are combined first.
+    """
+    positive = F.coalesce(F.col("label") == 1, F.lit(False)).alias("positive")
+    names = list(MODELS.values())
+    pairs = checkpointed(read_table(spark, folder, "holdout_scores").dropna(subset=names)
+                         .groupBy(positive, *names).agg(F.count(F.lit(1)).alias("n")), "score_pairs")
+    found = pairs.agg(F.sum("n"), F.sum(F.when(F.col("positive"), F.col("n")))).first()
+    rows, positives = (value or 0 for value in found)
+    for name in names:
+        counts = pairs.groupBy(F.col(name).alias("score")).agg(*[
+            F.sum(F.when(F.col("positive") == side, F.col("n")).otherwise(0)).alias(column) for column, side in (("pos", True), ("neg", False))])
+        ranked = cumulative(counts.withColumn("all", F.lit(1)), ["all"], "score", ["pos", "neg"])
+        below = F.try_divide(F.col("cum_neg") - F.col("neg") / 2, F.lit(rows - positives))
+        above = F.try_divide(positives - F.col("cum_pos") + F.col("pos") / 2, F.lit(positives))
+        pairs = pairs.join(ranked.select(F.col("score").alias(name), below.alias("below"), above.alias("above")), name).withColumn(
+            f"{name}_place", F.when(F.col("positive"), F.col("below")).otherwise(F.col("above"))).drop("below", "above")
+
+    logistic, forest = (F.col(f"{name}_place") for name in names)
+
+    def error(side: bool, count: int) -> Column:
+        """Variance of the differences on one side, over its rows."""
+        weight = F.when(F.col("positive") == side, F.col("n"))
+        squares = F.sum(weight * (logistic - forest) ** 2) - F.sum(weight * (logistic - forest)) ** 2 / max(1, count)
+        return F.greatest(squares, F.lit(0.0)) / (count - 1) / count if count > 1 else F.lit(None).cast("double")
+
+    def auc(place: Column) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("positive"), F.col("n") * place)), F.lit(positives))
+
+    result = pairs.agg(auc(logistic).alias("logistic_auc"), auc(forest).alias("forest_auc"),
+                       F.sqrt(error(True, positives) + error(False, rows - positives)).alias("standard_error"))
+    difference = F.col("logistic_auc") - F.col("forest_auc")
+    return result.select(F.lit(rows).cast("bigint").alias("n_rows"), F.lit(positives).cast("bigint").alias("n_positive"),
+                         "logistic_auc", "forest_auc", difference.alias("auc_difference"), "standard_error",
+                         (difference - 1.96 * F.col("standard_error")).alias("low"), (difference + 1.96 * F.col("standard_error")).alias("high"))
+
+
+MODEL_AUC_DIFFERENCE_SQL = """
+WITH h AS (SELECT row_id, coalesce(label = 1, false) AS positive, logistic_score AS l, forest_score AS f FROM holdout_scores
+           WHERE logistic_score IS NOT NULL AND forest_score IS NOT NULL),
+w AS (SELECT p.row_id AS p, n.row_id AS n, CASE WHEN p.l > n.l THEN 1.0::DOUBLE WHEN p.l = n.l THEN 0.5 ELSE 0 END AS l,
+             CASE WHEN p.f > n.f THEN 1.0::DOUBLE WHEN p.f = n.f THEN 0.5 ELSE 0 END AS f
+      FROM h p JOIN h n ON p.positive AND NOT n.positive),
+a AS (SELECT avg(l) AS l, avg(f) AS f, avg(l - f) AS d FROM w GROUP BY p),
+b AS (SELECT avg(l - f) AS d FROM w GROUP BY n),
+r AS (SELECT (SELECT avg(l) FROM a) AS l, (SELECT avg(f) FROM a) AS f,
+             sqrt((SELECT var_samp(d) / count(*) FROM a) + (SELECT var_samp(d) / count(*) FROM b)) AS e)
+SELECT (SELECT count(*) FROM h)::BIGINT AS n_rows, (SELECT count(*) FROM h WHERE positive)::BIGINT AS n_positive, l AS logistic_auc,
+       f AS forest_auc, l - f AS auc_difference, e AS standard_error, l - f - 1.96 * e AS low, l - f + 1.96 * e AS high
+FROM r
+"""

@@ -12,6 +12,7 @@ from clicklens.operators.encoding import (assemble, build_vocabularies,
 from clicklens.plans.encode import (INDEX_COLUMNS, VECTOR_COLUMNS,
                                     build_processed_tables, feature_entries)
 from clicklens.plans.modeling import model_frame
+from conftest import GOLDEN_TEST, GOLDEN_TRAIN, TEST_DDL, TRAIN_DDL, ts
 
 
 def test_golden_vocabulary_order(spark, golden_folder, tmp_path):
@@ -99,3 +100,15 @@ def test_index_columns_present(spark, golden_folder, tmp_path):
     tables = build_processed_tables(spark, golden_folder, str(tmp_path))
     assert set(INDEX_COLUMNS) <= set(tables.test_indexed.columns)
     assert tables.train_indexed.where(F.col("app_index").isNull()).count() == 0
+
+
+def test_one_broken_clock_leaves_the_model_days_alone(spark, tmp_path):
+    # The made-up clicks of the fixture, and one stamped 1970.
+    spark.createDataFrame([*GOLDEN_TRAIN, (9, 9, 1, 13, 100, ts("1970-01-01 00:00:00"), None, 0)], TRAIN_DDL).write.parquet(
+        str(tmp_path / "train_clicks.parquet"))
+    spark.createDataFrame(GOLDEN_TEST, TEST_DDL).write.parquet(str(tmp_path / "test_clicks.parquet"))
+    build_processed_tables(spark, str(tmp_path), str(tmp_path / "out"))
+    for name, days in (("train", {(1, 0), (1, 1), (2, 1), (2, 2), (3, 2), (9, -18322)}), ("test", {(1, 0), (4, 1)})):
+        processed = spark.read.parquet(str(tmp_path / "out" / f"processed_{name}.parquet"))
+        values = [r.v for r in model_frame(processed, label=None).select(vector_to_array("features").alias("v")).collect()]
+        assert {(v[0], v[1]) for v in values} == days

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.columns import NUMERIC_FEATURES
-from clicklens.plans import encode, estimates, late_labels, modeling, tuning
+from clicklens.plans import encode, estimates, late_labels, modeling, pairwise, tuning
 from clicklens.plans.featurize import featurize_train_clicks
 from clicklens.streaming import scoring
 from oracle import duck
@@ -52,6 +52,13 @@ def test_forest_ranks_better_than_chance(spark, processed, tmp_path):
     assert row.validation_auc >= 0.6
 
 
+def test_pairwise_model_uses_the_same_rows(spark, processed, tmp_path):
+    rows = pairwise.train_validate_pairwise(spark, "no-such-folder", str(tmp_path), processed, maxIter=20).collect()
+    assert [r.model for r in rows] == ["linear", "pairwise"]
+    assert len({(r.n_fit, r.n_validation) for r in rows}) == 1
+    assert all(r.validation_auc >= 0.55 for r in rows)
+
+
 def test_penalty_with_the_best_auc_is_chosen(spark, processed, tmp_path):
     rows = tuning.tune_logistic_penalty(spark, "no-such-folder", str(tmp_path), processed).collect()
     assert [r.penalty for r in rows] == list(tuning.PENALTIES)
@@ -81,6 +88,13 @@ def test_submission_is_graded_by_late_labels(spark, small_folder, tmp_path):
     assert row.auc > 0.5
 
 
+def test_score_summary_of_unlabelled_clicks(spark, small_folder):
+    row = modeling.test_score_summary(spark, small_folder).first()
+    assert row.n_scored == duck(small_folder).execute("SELECT count(*) FROM test_clicks").fetchone()[0]
+    # A click with a broken clock must not push the other days out of the model's range.
+    assert 0 <= row.min_score <= row.mean_score <= row.max_score <= 1 and row.mean_score > 0.1
+
+
 def test_streamed_scores_cover_every_click(spark, small_folder, tmp_path):
     scores = scoring.stream_score_test_clicks(spark, small_folder, str(tmp_path))
     ids = duck(small_folder).execute("SELECT count(*) FROM test_clicks").fetchone()[0]

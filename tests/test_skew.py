@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators.counts import attach_count
+from clicklens.operators.counts import attach_count, attach_counts
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.enabled": "false",
@@ -49,3 +49,13 @@ def test_many_equally_hot_keys_are_all_spread(shuffled_joins):
     spread = salted.withColumn("p", F.spark_partition_id()).groupBy("ip").agg(F.count_distinct("p").alias("tasks"))
     assert spread.agg(F.min("tasks")).first()[0] >= 3
     assert salted.where("n = 200").count() == 20_000
+
+
+def test_thousands_of_hot_keys_leave_no_oversized_task(shuffled_joins):
+    # made-up clicks: 2,000 keys hold 50 rows each, and another one holds 20,000
+    rows = [(k, i) for k in range(1, 2001) for i in range(50)] + [(0, i) for i in range(20_000)]
+    df = shuffled_joins.createDataFrame(rows, "ip bigint, v int").repartition(8)
+    counted = attach_count(df, ["ip"], "n", min_heavy_rows=100, rows_per_salt=500)
+    assert _largest_partition(counted) < 1.5 * len(rows) / 16
+    several = attach_counts(df, [(["ip"], "n", False), (["ip", "v"], "m", True)], min_heavy_rows=100, rows_per_salt=500)
+    assert several.where("n = if(ip = 0, 20000, 50) and m = 0").count() == len(rows)
