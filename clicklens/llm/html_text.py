@@ -9,6 +9,7 @@ the distribution can overrule.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ _PLACES = frozenset("""area bar block bottom box buttons container left links li
 _REPLIES = frozenset(("comment", "comments"))
 _BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3
     h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul""".split())
+_CELLS = frozenset(("td", "th"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = ("article", "main")
 _NAME = re.compile(r"[a-z]+")
@@ -46,12 +48,14 @@ def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
 
 
 class _Open(NamedTuple):
-    """An open element: whether its text is left out, its innermost mark and its article (0 for none)."""
+    """An open element, and what it and those around it say about its text."""
 
-    tag: str
-    skipped: bool
-    mark: int
-    article: int
+    tag: str = ""
+    skipped: bool = False
+    mark: int = 0  # innermost mark, 0 for none
+    article: int = 0  # 0 for none
+    linked: bool = False
+    titled: bool = False
 
 
 class _Lines(HTMLParser):
@@ -61,56 +65,62 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, list[tuple[int, bool, str]]]] = []
         self.open: list[_Open] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag is open
         self.pieces: list[tuple[int, bool, str]] = []
         self.marks = [(0, False)]  # the mark around each one, and whether it marks replies; the first is the page
         self.articles = 0
         self.base = 0  # place of the open article among the open elements
 
     def now(self) -> _Open:
-        return self.open[-1] if self.open else _Open("", False, 0, 0)
+        return self.open[-1] if self.open else _Open()
 
     def end_line(self) -> None:
         if self.pieces:
             self.lines.append((self.now().article, self.pieces))
         self.pieces = []
 
+    def enter(self, element: _Open) -> None:
+        self.places[element.tag].append(len(self.open))
+        self.open.append(element)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
-        if tag in _VOID:
+        if tag in _VOID or tag in _CELLS:
             self.pieces.append((0, False, " "))
+        if tag in _VOID:
             return
         if tag == "p" and any(element.tag == "p" for element in self.open[-3:]):
             self.handle_endtag("p")
         now = self.now()
         marks = set() if tag in ("html", "body") else _marks(attrs)
-        if tag in _ARTICLE and not marks and not now.article:
-            # Parts left open before an article do not reach into it.
+        if tag in _ARTICLE and not marks and not now.article and not self.marks[now.mark][1]:
+            # Parts left open before an article do not reach into it, but replies may be articles themselves.
             self.articles += 1
             self.base = len(self.open)
-            self.open.append(_Open(tag, False, 0, self.articles))
+            self.enter(_Open(tag, article=self.articles))
             return
         mark = now.mark
         if marks or tag == "form":
-            self.marks.append((mark, bool(marks & _REPLIES)))
+            self.marks.append((mark, self.marks[mark][1] or bool(marks & _REPLIES)))
             mark = len(self.marks) - 1
         skipped = now.skipped or tag in _SKIPPED or (tag == "header" and not now.article)
-        self.open.append(_Open(tag, skipped, mark, now.article))
+        self.enter(_Open(tag, skipped, mark, now.article, now.linked or tag == "a", now.titled or tag == "h1"))
 
     def handle_endtag(self, tag: str) -> None:
         first = self.base if self.now().article else 0
-        at = next((i for i in range(len(self.open) - 1, first - 1, -1) if self.open[i].tag == tag), None)
         if tag in _BLOCKS:
             self.end_line()
-        if at is not None:
-            del self.open[at:]
+        if self.places[tag] and self.places[tag][-1] >= first:
+            at = self.places[tag][-1]
+            while len(self.open) > at:
+                self.places[self.open.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
         now = self.now()
         if not now.skipped:
             # A title often links to its own page.
-            linked = any(element.tag == "a" for element in self.open) and not any(element.tag == "h1" for element in self.open)
-            self.pieces.append((now.mark, linked, data))
+            self.pieces.append((now.mark, now.linked and not now.titled, data))
 
 
 def _left_out(page: _Lines, least: int) -> list[bool]:
@@ -118,39 +128,43 @@ def _left_out(page: _Lines, least: int) -> list[bool]:
 
     A mark does not count when its element holds most of the page's text, and
     at least ``least`` characters.  Replies often outgrow what they answer, so
-    theirs counts unless there is next to nothing else.
+    theirs counts unless there is next to nothing else, and always beside an
+    article.
     """
-    sizes = [0] * len(page.marks)
-    for _, pieces in page.lines:
+    sizes, answered = [0] * len(page.marks), False
+    for article, pieces in page.lines:
         for mark, linked, text in pieces:
-            sizes[mark] += 0 if linked else len(text.strip())
+            size = 0 if linked else len(text.strip())
+            sizes[mark] += size
+            answered = answered or (size > 0 and article > 0 and not page.marks[mark][1])
     for mark in range(len(sizes) - 1, 0, -1):
         sizes[page.marks[mark][0]] += sizes[mark]
     out = [False] * len(sizes)
     for mark, (around, replies) in enumerate(page.marks[1:], 1):
-        share = 0.9 if replies else 0.5
+        share = (1.0 if answered else 0.9) if replies else 0.5
         out[mark] = out[around] or sizes[mark] < least or sizes[mark] <= share * sizes[0]
     return out
 
 
 class _Region(NamedTuple):
-    """Lines between a rise from zero and the next fall to zero, with the highest window sum."""
+    """Lines of one article, or lines outside articles between a rise from zero and the next fall to zero."""
 
     article: int
-    peak: int
+    peak: int  # highest window sum
     size: int
     lines: list[str]
 
 
 def _regions(page: _Lines, out: list[bool], window: int) -> list[_Region]:
     regions: list[_Region] = []
-    recent, peak, size, region, within = [0] * window, 0, 0, [], 0
+    recent, peak, size, region, texts, within = [0] * window, 0, 0, [], 0, 0
 
     def end() -> None:
-        nonlocal recent, peak, size, region
-        if region:
-            regions.append(_Region(within, peak, size, region))
-        recent, peak, size, region = [0] * window, 0, 0, []
+        nonlocal recent, peak, size, region, texts
+        # Outside an article the fall begins after the last line with text of its own.
+        if lines := region if within else region[:texts]:
+            regions.append(_Region(within, peak, size, lines))
+        recent, peak, size, region, texts = [0] * window, 0, 0, [], 0
 
     for article, pieces in page.lines:
         pieces = [piece for piece in pieces if not out[piece[0]]]
@@ -163,8 +177,11 @@ def _regions(page: _Lines, out: list[bool], window: int) -> list[_Region]:
         length = max(0, len(text) - sum(len(piece[2].strip()) for piece in pieces if piece[1]))
         recent = [*recent[1:], length]
         peak, size = max(peak, sum(recent)), size + length
-        region.append(text)
-        if not sum(recent):
+        if region or length or within:
+            region.append(text)
+        if length:
+            texts = len(region)
+        if not sum(recent) and not within:
             end()
     end()
     return regions
@@ -173,35 +190,27 @@ def _regions(page: _Lines, out: list[bool], window: int) -> list[_Region]:
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """Main text of a page, one line per block; empty if there is none.
 
-    A region of lines begins where the window sum rises from zero and ends
-    where it falls back to zero, or where an article begins or ends.  It is
-    main text if the sum reaches ``surge`` characters somewhere, or the
-    highest sum where that is lower.  Text in links does not count towards the
-    sums but is kept inside a region.
+    Outside articles, a region of lines begins where the window sum rises from
+    zero and ends where it falls back to zero.  It is main text if the sum
+    reaches ``surge`` characters somewhere, or the highest sum where that is
+    lower.  Text in links does not count towards the sums but is kept between
+    other lines.  So menus before and after a story are left out.
 
-    Where a page marks articles, everything between the first surge and the
-    last dive of each is kept, however short the article.  Surging text outside them is kept as well if
-    there is more of it than in the articles.
+    Where a page marks articles, each is kept with all its lines, however
+    short it is.  Surging text outside them is kept as well if there is more
+    of it than in the articles.
     """
     page = _Lines()
     page.feed(html)
     page.close()
     page.end_line()
     regions = _regions(page, _left_out(page, 4 * surge), window)
-    articles: dict[int, list[int]] = {}
-    for i, region in enumerate(regions):
-        articles.setdefault(region.article, []).append(i)
-    outside = articles.pop(0, [])
-    chosen: set[int] = set()
-    for inside in articles.values():
-        limit = min(surge, max(regions[i].peak for i in inside))
-        surging = [i for i in inside if regions[i].peak >= limit]
-        chosen.update(range(surging[0], surging[-1] + 1))
-    limit = surge if chosen else max(1, min(surge, max((regions[i].peak for i in outside), default=0)))
-    outside = [i for i in outside if regions[i].peak >= limit]
-    if sum(regions[i].size for i in outside) > sum(regions[i].size for i in chosen):
-        chosen.update(outside)
-    return "\n".join(line for i in sorted(chosen) for line in regions[i].lines)
+    inside = [region for region in regions if region.article]
+    outside = [region for region in regions if not region.article]
+    limit = surge if inside else max(1, min(surge, max((region.peak for region in outside), default=0)))
+    outside = [region for region in outside if region.peak >= limit]
+    more = sum(region.size for region in outside) > sum(region.size for region in inside)
+    return "\n".join(line for region in regions if region.article or (more and region.peak >= limit) for line in region.lines)
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
