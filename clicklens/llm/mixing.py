@@ -9,6 +9,8 @@ number per domain reaches the driver in each step.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from clicklens.operators.models import saved
 from clicklens.session import checkpointed, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def _words(text: Column) -> Column:
     """Words between ASCII white space; null has none."""
@@ -61,11 +65,9 @@ def with_memberships(docs: DataFrame, model: PipelineModel) -> tuple[DataFrame,
     return checkpointed(scored.select("row", "tokens", vector_to_array("probability").alias("member")), "memberships"), index.labels
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """Rate of a document after projected steps along its memberships, from one."""
-    moves = F.expr(f"array({', '.join('array(' + ', '.join(f'{value!r}D' for value in step) + ')' for step in steps)})")
-    return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate + sum(
-        (F.col("member")[i] * step[i] for i in range(1, len(steps[0]))), F.col("member")[0] * step[0])))
+def _rate(moves: list[float]) -> Column:
+    """Rate of a document: one, moved along its memberships and projected to at least zero."""
+    return F.greatest(F.lit(0.0), sum((F.col("member")[i] * move for i, move in enumerate(moves)), F.lit(1.0)))
 
 
 def _shares(targets: list[float | None], tokens: list[float]) -> list[float]:
@@ -77,24 +79,27 @@ def _shares(targets: list[float | None], tokens: list[float]) -> list[float]:
             for share, target in zip(present, targets)]
 
 
-def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float = 1e-6, max_steps: int = 200,
-              max_raise: float = 10.0) -> Column:
+def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float = 1e-6, patience: int = 10,
+              max_raise: float | None = None) -> Column:
     """Least-squares rates with which ``tokens`` times ``member`` sum to the targets.
 
     ``targets`` are token shares per domain, or None to keep a domain's
     present share; they are scaled to sum to one.  If all are zero, every rate
-    stays one.  Each step divides a domain's missing tokens by the tokens it
-    has, which never overshoots, and needs one sum over the documents.  Soft
-    memberships can put targets out of reach; the steps end when the gaps no
-    longer shrink.
+    stays one.  Each step moves the rates along the gradient, which is one
+    number per domain, projects them to at least zero, and needs one sum over
+    the documents.  Its length follows from how the last step changed the
+    gradient.  Soft memberships can put targets out of reach: the steps end
+    when ``patience`` of them bring the totals no closer, and a warning says by
+    how much the shares are missed.
 
     The steps aim at the smallest total at which no domain has to shrink.
     Single documents can still fall below one, as the others' repeats add to
     their domain.  Shares do not depend on the total, so all rates are then
     raised together until the smallest is one.  Only documents that most
-    likely belong to a domain with target zero may go.  Where that would take
-    more than ``max_raise`` times the total, the lowest rates are set to one
-    instead, and the shares miss the targets by those documents.
+    likely belong to a domain with target zero may go.  ``max_raise`` limits
+    how far the rates are raised; the lowest are then set to one, and the
+    shares miss the targets by those documents.  A rate of zero cannot be
+    raised: where the targets ask for one, the limit is ten.
     """
     count = len(targets)
 
@@ -102,26 +107,34 @@ def fit_rates(members: DataFrame, targets: list[float | None], tolerance: float
         found = members.agg(*[F.sum(F.col("tokens") * F.col("member")[i] * rate) for i in range(count)]).first()
         return [value or 0.0 for value in found]
 
-    start = totals(F.lit(1.0))
+    start = have = totals(F.lit(1.0))
     targets = _shares(targets, start)
     total = max((have / share for have, share in zip(start, targets) if share > 0), default=0.0)
-    steps = [[0.0] * count]
-    have, before = start, float("inf")
-    for _ in range(max_steps):
-        missing = [total * share - now for share, now in zip(targets, have)]
+    if not total:
+        return F.lit(1.0)
+    moves, best, closest, stalled, length = [0.0] * count, [0.0] * count, float("inf"), 0, 1.0
+    missing = [total * share - now for share, now in zip(targets, have)]
+    while True:
         gap = sum(value * value for value in missing) ** 0.5
-        if gap <= tolerance * total or gap > 0.999 * before or not total:
+        stalled = 0 if gap < 0.99 * closest else stalled + 1
+        if gap < closest:
+            best, closest = moves, gap
+        if closest <= tolerance * total or stalled >= patience:
             break
-        before = gap
-        steps.append([value / first if first else 0.0 for value, first in zip(missing, start)])
-        have = totals(_rate(steps))
-    if not total:
-        return _rate(steps)
+        step = [length * value / first if first else 0.0 for value, first in zip(missing, start)]
+        moves = [move + change for move, change in zip(moves, step)]
+        before, missing = missing, [total * share - now for share, now in zip(targets, totals(_rate(moves)))]
+        bend = sum(change * (old - new) for change, old, new in zip(step, before, missing))
+        length = max(1.0, sum(change * change * first for change, first in zip(step, start)) / bend) if bend > 0 else 1.0
+    if closest > 1e-3 * total:
+        log.warning("the documents' memberships allow no mix with the wanted shares; they are missed by %.1f %% of the tokens",
+                    100 * closest / total)
     wanted = F.array(*[F.col("member")[i] for i, share in enumerate(targets) if share > 0])
     stays = F.array_max(wanted) >= F.array_max("member")
-    lowest = members.where(stays).agg(F.min(_rate(steps))).first()[0]
-    scale = 1.0 if lowest is None else 1.0 / max(lowest, 1.0 / max_raise)
-    return F.greatest(F.when(stays, 1.0).otherwise(0.0), _rate(steps) * scale)
+    lowest = members.where(stays).agg(F.min(_rate(best))).first()[0]
+    limit = max_raise or (float("inf") if lowest else 10.0)
+    scale = 1.0 if lowest is None else min(1.0 / lowest if lowest else limit, limit)
+    return F.greatest(F.when(stays, 1.0).otherwise(0.0), _rate(best) * scale)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
