@@ -43,43 +43,44 @@ def _spans(messages: Column) -> Column:
     return F.aggregate(messages, start, step, lambda state: state["spans"])
 
 
-def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = 256,
+def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int | None = None,
                         context_turns: int = 32) -> DataFrame:
     """Render every conversation once for each of its participants.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns
-    ``conv_id``, ``speaker``, ``part``, ``messages``, ``text`` (the rendered
-    dialogue) and ``mask`` (character ranges to learn from).  Roles in
-    ``narrators`` set the scene and take no perspective of their own.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
+    are ignored.  Returns ``conv_id``, ``speaker``, ``part``, ``messages``,
+    ``text`` (the rendered dialogue) and ``mask`` (character ranges to learn
+    from).  Roles in ``narrators`` set the scene and take no perspective of
+    their own.
 
-    A conversation over ``part_turns`` turn numbers comes in several parts in
-    order, so that no task holds a whole endless conversation.  Later parts
-    begin with the narrators' turns of the first part and with the last
+    Turns are ordered by number, then role and text; those without a number
+    come last.  Repeated rows are one turn.  A null role is an unnamed
+    participant without a perspective, a null text is empty.  A conversation
+    of narrators alone gives no rows, and so does an empty table.
+
+    A conversation is rendered whole, as part 0.  For endless ones
+    ``part_turns`` asks for parts of so many turn numbers, one example each.
+    Later parts begin with all narrators' turns so far and with the last
     ``context_turns`` turn numbers of the part before, which are not learned
-    again.  A speaker without a turn in a part has no example of it.  Turns are
-    ordered by number, then role and text; a turn without a number comes in a
-    last part of its own (null).  Repeated rows are one turn.  A null role is
-    an unnamed participant without a perspective, a null text is empty.  A
-    conversation of narrators alone gives no rows.
+    again.  A speaker without a turn in a part has no example of it, and turns
+    without a number come in a last part of their own (null).
     """
     turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    speakers = (turns.where(F.col("role").isNotNull() & ~F.col("role").isin(list(narrators)))
-                .select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct())
-    part = F.floor(F.col("turn") / part_turns)
-    # Every turn belongs to its part, and the last ones also lead into the next.
-    leads = F.pmod("turn", F.lit(part_turns)) >= part_turns - context_turns
-    placed = turns.select("*", part.alias("part"), F.lit(True).alias("current")).union(
-        turns.where(leads).select("*", part + 1, F.lit(False)))
-    numbers = turns.select(F.col("conv_id").alias("of"), part.alias("later")).distinct()
-    firsts = numbers.groupBy("of").agg(F.min("later").alias("first"), F.count("*").alias("parts")).where("parts > 1")
-    scene = (turns.where(F.col("role").isin(list(narrators))).withColumn("part", part)
-             .join(firsts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("first"))).drop("of")
-             .join(numbers, F.col("conv_id").eqNullSafe(F.col("of")) & F.coalesce(F.col("later") > F.col("first"), F.lit(True)))
-             .select("conv_id", "turn", "role", "text", "later", F.lit(False)))
-    parts = (placed.union(scene).groupBy("conv_id", "part")
-             .agg(F.sort_array(F.collect_set(F.struct("current", "turn", "role", "text"))).alias("turns")))
-    rendered = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
-                .where(F.exists("turns", lambda turn: turn["current"] & turn["role"].eqNullSafe(F.col("speaker"))))
+    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("bigint")
+    placed = turns.select("*", part.alias("part"), F.lit(True).alias("current"))
+    narrated = F.coalesce(F.col("role").isin(list(narrators)), F.lit(False))
+    speakers = (placed.where(F.col("role").isNotNull() & ~narrated)
+                .select(F.col("conv_id").alias("of"), F.col("part").alias("within"), F.col("role").alias("speaker")).distinct())
+    if part_turns:
+        leads = F.pmod("turn", F.lit(part_turns)) >= part_turns - context_turns
+        later = placed.select(F.col("conv_id").alias("of"), F.col("part").alias("later")).distinct()
+        scene = (placed.where(narrated & F.col("part").isNotNull())
+                 .join(later, F.col("conv_id").eqNullSafe(F.col("of")) & F.coalesce(F.col("later") > F.col("part"), F.lit(True)))
+                 .select("conv_id", "turn", "role", "text", "later", F.lit(False)))
+        placed = placed.union(turns.where(leads).select("*", part + 1, F.lit(False))).union(scene)
+    order = F.struct("current", F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(order)).alias("turns"))
+    rendered = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")) & F.col("part").eqNullSafe(F.col("within")))
                 .select("conv_id", "speaker", "part", _render(F.col("turns"), F.col("speaker"), list(narrators)).alias("messages")))
     text = F.array_join(F.transform("messages", lambda message: F.concat(
         _header(message), message["content"], F.lit(_END))), "")
