@@ -128,7 +128,8 @@ def fit_quality(labelled: DataFrame, calibration: Column, max_rows: int = 40_000
     Rows for which ``calibration`` holds are left out of the ridge fit and
     calibrate its scores.  About ``max_rows`` rows, chosen by a hash of the
     statistics, bound the fit.  ``width`` is the width of the Gaussian kernel
-    over standardised statistics.
+    over standardised statistics.  Without labelled rows every text scores one
+    half.
     """
     labelled = labelled.where("quality is not null")
     share = min(1.0, max_rows / max(1, labelled.count()))
@@ -137,7 +138,9 @@ def fit_quality(labelled: DataFrame, calibration: Column, max_rows: int = 40_000
     spread = sample.agg(F.array(*[F.avg(F.col("statistics")[i]) for i in range(STATISTICS)]),
                         F.array(*[F.stddev_pop(F.col("statistics")[i]) for i in range(STATISTICS)])).first()
     if spread[0][0] is None:
-        raise ValueError("no labelled rows to learn from")
+        half = np.array([0.5, 0.5])
+        return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros((STATISTICS, waves)), np.zeros(waves),
+                            np.append(np.zeros(waves), 0.5), (np.array([0.0, 1.0]), half))
     draw = np.random.default_rng(seed)
     model = QualityModel(np.array(spread[0]), np.maximum(spread[1], 1e-3),
                          draw.normal(size=(STATISTICS, waves)) / width, draw.uniform(0, 2 * np.pi, waves),

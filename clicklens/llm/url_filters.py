@@ -2,9 +2,10 @@
 
 Rules name a host and a path prefix.  Hosts with more allowed than blocked
 pages are trusted seeds, hosts with more blocked ones are distrusted seeds.
-Trust flows along links, distrust flows against them, from a blocked host to
-the hosts that link to it.  Both are damped averages over a host's neighbours,
-so they do not shrink as the link graph grows.  A page without a rule gets the
+Personalised PageRank spreads trust from its seeds along links, and distrust
+from its seeds against them, to the hosts that link to a blocked one.  What
+counts is the share of a host's whole PageRank that comes from the seeds, which
+does not depend on the size of the graph.  A page without a rule gets the
 verdict of its host.
 """
 
@@ -60,36 +61,44 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source <> '' and target <> '' and source <> target").distinct())
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-3, max_steps: int = 50) -> DataFrame:
-    """Spread trust along links and distrust against them.
+def page_ranks(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """PageRank of every host with restarts at the seeds, and with restarts at all hosts.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``score``.  A
-    host's distrust is the damped average over the hosts it links to, its
-    trust the damped average over the hosts that link to it; a seed keeps its
-    own score.  So no score exceeds the highest seed, and none depends on how
-    many others link to the same host.  Each step moves what the last step
-    brought to a host on to its neighbours; steps end when no host gains more
-    than ``tolerance``.  Each step is one join and one combining sum, and is
-    saved, so a lost executor repeats only the running step.
+    host passes ``damping`` of its rank on, in equal parts over its links:
+    forwards for trust, backwards for distrust.  The rest comes from restarts:
+    each seed restarts with its score (``seeded``), each host with one
+    (``plain``).  Steps end when less than ``tolerance`` of all rank is still
+    on the move.  A step is one join and one combining sum over what the last
+    step moved, and is saved, so a lost executor repeats only the running step.
     """
     arcs = (links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"))
             .union(links.select(F.lit("distrust"), "target", "source")))
-    degrees = arcs.groupBy("kind", "to").agg(F.count("*").alias("degree"))
-    arcs = checkpointed(arcs.join(degrees, ["kind", "to"])
-                        .join(seeds.select("kind", F.col("host").alias("to")), ["kind", "to"], "left_anti"), "host_arcs")
-    total = gained = seeds.select("kind", "host", "score")
-    for _ in range(max_steps):
-        gained = checkpointed(
-            arcs.join(gained, ["kind", "host"])
-            .groupBy("kind", F.col("to").alias("host"))
-            .agg(F.sum(F.col("score") * damping / F.col("degree")).alias("score")), "host_scores")
-        if (gained.agg(F.max("score")).first()[0] or 0.0) <= tolerance:
-            break
-        total = total.union(gained)
-    return total.groupBy("host").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "trust", F.col("score"))), F.lit(0.0)).alias("trust"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "distrust", F.col("score"))), F.lit(0.0)).alias("distrust"))
+    degrees = arcs.groupBy("kind", "host").agg((damping / F.count("*")).alias("part"))
+    arcs = checkpointed(arcs.join(degrees, ["kind", "host"]), "host_arcs")
+    hosts = arcs.select("kind", "host").union(arcs.select("kind", "to")).union(seeds.select("kind", "host")).distinct()
+    moving = checkpointed(hosts.join(seeds, ["kind", "host"], "left").select(
+        "kind", "host", ((1 - damping) * F.coalesce("score", F.lit(0.0))).alias("seeded"), F.lit(1 - damping).alias("plain")), "host_ranks")
+    ranks, start = moving, moving.count() * (1 - damping)
+    while True:
+        moving = checkpointed(arcs.join(moving, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(
+            F.sum(F.col("seeded") * F.col("part")).alias("seeded"), F.sum(F.col("plain") * F.col("part")).alias("plain")), "host_ranks")
+        ranks = ranks.union(moving)
+        if (moving.agg(F.sum("plain")).first()[0] or 0.0) <= tolerance * start:
+            return ranks.groupBy("kind", "host").agg(F.sum("seeded").alias("seeded"), F.sum("plain").alias("plain"))
+
+
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """``trust`` and ``distrust`` of each host: the share of its rank that comes from seeds.
+
+    The restart of a host that is no seed itself says nothing about it and is
+    left out, so only what it receives over links counts.
+    """
+    own = F.when(F.col("score").isNull(), 1 - damping).otherwise(0.0)
+    shares = (page_ranks(links, seeds, damping, tolerance).join(seeds, ["kind", "host"], "left")
+              .select("kind", "host", F.when(F.col("seeded") > 0, F.col("seeded") / (F.col("plain") - own)).otherwise(0.0).alias("share")))
+    return shares.groupBy("host").agg(*[
+        F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("share"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")])
 
 
 def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str],
