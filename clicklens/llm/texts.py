@@ -8,13 +8,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # ASCII white space separates words; every other character belongs to one.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-          "string": pa.string(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()), "array<string>": pa.list_(pa.string())}
+          "string": pa.string(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()), "array<string>": pa.list_(pa.string()),
+          "array<int>": pa.list_(pa.int32())}
 
 
 def text_fields(table: DataFrame, text: str, keep: Sequence[str], fields: dict[str, str],
@@ -43,6 +45,16 @@ def text_fields(table: DataFrame, text: str, keep: Sequence[str], fields: dict[s
     return table.select(*keep, text).mapInArrow(run, schema)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``labels`` with the ``text`` of their documents, for about ``max_rows`` ids chosen by a hash.
+
+    ``max_rows`` also bounds what is sent to every task, so no text is shuffled.
+    """
+    share = min(1.0, max_rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def repeated_run_words(words: Sequence[str], size: int = 5) -> int:
     """Count the words inside runs of ``size`` words that occur at least twice.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.texts import text_fields
+from clicklens.llm.texts import labelled_texts, text_fields
 from clicklens.session import checkpointed
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -45,12 +45,11 @@ class SeverityModel(NamedTuple):
         return [0.5 + 0.5 * math.tanh((weight + constant) / 2) for constant in self.thresholds]
 
 
-def _telling(labelled: DataFrame) -> DataFrame:
+def _telling(labelled: DataFrame, toxic: int, rows: int) -> DataFrame:
     """Per feature: its rows, its toxic rows, and how far the two classes' rates lie apart in standard errors."""
-    toxic, rows = labelled.agg(F.sum("toxic"), F.count("*")).first()
     counts = (labelled.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
               .agg(F.count("*").alias("rows"), F.sum("toxic").alias("hits")))
-    base = (toxic or 0) / max(1, rows)
+    base = toxic / rows
     expected = F.col("rows") * base
     return counts.withColumn("z", (F.col("hits") - expected) / F.sqrt(expected * (1 - base) + 1e-9))
 
@@ -132,16 +131,13 @@ def minimize_sparse(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]],
 
 
 def _numbered(graded: DataFrame, names: list[str]) -> DataFrame:
-    """Rows of ``graded`` with their features as numbers, few enough partitions to sum up per step."""
+    """Rows of ``graded`` with their features as numbers, in few enough partitions to sum up per step."""
     numbers = {name: number for number, name in enumerate(names)}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = [[numbers[name] for name in row if name in numbers] for row in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.list_(pa.int32()))], ["grade", "places"])
+    def places(text: str) -> tuple[list[int]]:
+        return (sorted(numbers[name] for name in features(text) if name in numbers),)
 
-    return checkpointed(graded.select(F.col("grade").cast("int"), "features").repartition(8)
-                        .mapInArrow(run, "grade int, places array<int>"), "severity_rows")
+    return checkpointed(text_fields(graded.repartition(8), "text", ("grade",), {"places": "array<int>"}, lambda: places), "severity_rows")
 
 
 def fit_weights(rows: DataFrame, size: int, grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +181,7 @@ def best_cut(scored: list[tuple[float, int]], false_alarm_cost: float) -> float:
     return cut
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_rows: int = 20_000, penalty: float = 1.0,
+def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_rows: int = 10_000, penalty: float = 1.0,
                  false_alarm_cost: float = 5.0) -> SeverityModel:
     """Fit the ordinal model on documents with a ``toxic`` label of 0 or 1.
 
@@ -198,23 +194,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, max_rows:
     no weights and calls nothing toxic, unless all labelled texts are.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, max_rows / max(1, labels.count()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = labels.where(draw < share * 1_000_000).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id")
-    labelled = checkpointed(text_fields(joined, "text", ("toxic", "held"), {"features": "array<string>"},
-                                        lambda: lambda text: (sorted(features(text)),)), "labelled_features")
-    fitted = labelled.where("not held")
-    toxic, rows = (value or 0 for value in fitted.agg(F.sum("toxic"), F.count("*")).first())
+    sample = checkpointed(labelled_texts(docs, labels, max_rows), "labelled_texts")
+    held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
+    fitted = text_fields(sample.where(~held), "text", ("toxic", "text"), {"features": "array<string>"}, lambda: lambda text: (sorted(features(text)),))
+    toxic, rows = (value or 0 for value in sample.where(~held).agg(F.sum("toxic"), F.count("*")).first())
     if toxic in (0, rows):
         constant = 10.0 if toxic else -10.0
         return SeverityModel({}, [constant] * grades)
-    telling = checkpointed(_telling(fitted), "telling_features")
+    telling = checkpointed(_telling(fitted, toxic, rows), "telling_features")
     names = telling.where(F.col("rows") > penalty).select("feature").toArrow()["feature"].to_pylist()
     weights, thresholds = fit_weights(_numbered(with_grades(fitted, telling, grades), names), len(names), grades, penalty)
     model = SeverityModel({names[i]: float(weights[i]) for i in np.flatnonzero(weights)}, thresholds.tolist())
-    held = text_fields(joined.where("held"), "text", ("toxic",), {"probability": "double"}, lambda: lambda text: (model.above(text)[0],))
-    scored = [(row.probability, row.toxic) for row in held.collect()]
+    rated = text_fields(sample.where(held), "text", ("toxic",), {"probability": "double"}, lambda: lambda text: (model.above(text)[0],))
+    scored = [(row.probability, row.toxic) for row in rated.collect()]
     return model._replace(cut=best_cut(scored, false_alarm_cost)) if any(label for _, label in scored) else model
 
 
