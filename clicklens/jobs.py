@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans import (attribution, checks, encode, estimates,
                              evaluation, featurize, history, late_labels,
-                             modeling, pairwise, reports, samples, submission,
-                             tuning, upsert)
+                             lookalikes, modeling, pairwise, refit, reports,
+                             samples, submission, tuning, upsert)
 from clicklens.streaming import arriving
 from clicklens.streaming import clicks as stream_clicks
 from clicklens.streaming import labels as stream_labels
@@ -28,7 +28,7 @@ def registry() -> dict[str, Job]:
     """Every job function of the package, by name."""
     modules = [featurize, reports, checks, estimates, encode, modeling, evaluation,
                submission, samples, upsert, history, late_labels, tuning,
-               attribution, pairwise, sessions, stream_clicks, stream_scoring, stream_labels, arriving]
+               attribution, pairwise, lookalikes, refit, sessions, stream_clicks, stream_scoring, stream_labels, arriving]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
