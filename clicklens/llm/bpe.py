@@ -20,14 +20,26 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import pre_tokenizers
 
 # How the vocabulary's authors cut text into words before merging.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PIECE = re.compile(r"(?= \S)")
+# From Armenian on, which characters count as letters depends on the Unicode
+# version, so the tokenizers library's own splitter decides there.
+_RARER = re.compile("[\u0530-\U0010ffff]")
+_SPLITTER = pre_tokenizers.ByteLevel(add_prefix_space=False)
 
 _NONE = np.iinfo(np.int32).max
 
 
+def _words(piece: str) -> list[str]:
+    """Words of a piece of text, each merged on its own."""
+    if not _RARER.search(piece):
+        return _SPLIT.findall(piece)
+    return [piece[start:end] for _, (start, end) in _SPLITTER.pre_tokenize_str(piece)]
+
+
 def _byte_characters() -> dict[str, int]:
     """Character that stands for each byte in a byte-level vocabulary file.
 
@@ -152,7 +164,7 @@ class ByteBpe:
             else:
                 pieces = _PIECE.split(text)
             coded.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-        words = [[] if piece in self.special else _SPLIT.findall(piece) for piece in numbers]
+        words = [[] if piece in self.special else _words(piece) for piece in numbers]
         ids, begins = self.merge_words([word.encode() for piece in words for word in piece])
         begins = begins[np.concatenate(([0], np.cumsum([len(piece) for piece in words], dtype=np.int64)))]
         for token in self.special.keys() & numbers.keys():
