@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clicklens.llm import (bpe, chat, decontamination, exact_dedup, fill_in_middle, html_text, mixing, quality_classifier,
                            quality_rules, simhash, toxicity, url_filters)
-from clicklens.llm.texts import labelled_texts
 from clicklens.session import table_path
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -40,10 +39,13 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filters.filter_urls(_table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS)
 
 
-def quality_limits(spark: SparkSession, folder: str, docs: DataFrame, max_rows: int = 20_000) -> quality_rules.Limits:
-    """Compression bands of documents that are labelled as good, about ``max_rows`` of them."""
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return quality_rules.fit_limits(labelled_texts(docs, good, max_rows))
+def quality_limits(spark: SparkSession, folder: str, docs: DataFrame) -> quality_rules.Limits:
+    """Compression bands of all documents that are labelled as good.
+
+    The texts are measured where they are read, so only ids and ratios meet the labels.
+    """
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return quality_rules.fit_limits(quality_rules.measure_compression(docs, ("doc_id",)).join(good, "doc_id", "left_semi"))
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

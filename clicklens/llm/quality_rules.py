@@ -71,10 +71,24 @@ def compression_verdict(text: str, limits: Limits, compressor) -> tuple[float, f
     return ratio, share, not _outside(data, ratio, limits.bands) and share <= limits.bad_chunk_share
 
 
+def measure_compression(docs: DataFrame, keep: tuple[str, ...] = (), level: int = Limits().level) -> DataFrame:
+    """The ``keep`` columns with ``bytes`` and ``ratio`` of each whole text; an empty text has ratio 1."""
+    def make():
+        compressor = zstandard.ZstdCompressor(level=level)
+
+        def measure(text: str) -> tuple[int, float]:
+            data = text.encode("utf-8", "surrogatepass")
+            return len(data), len(data) / len(compressor.compress(data)) if data else 1.0
+        return measure
+
+    return text_fields(docs, "text", keep, {"bytes": "bigint", "ratio": "double"}, make)
+
+
 def fit_limits(clean: DataFrame, limits: Limits = Limits(), spread: float = 3.5, least: int = 50) -> Limits:
     """Bands as narrow as the ratios of clean texts allow.
 
-    ``clean`` has ``text``.  Each band spans half a doubling of the length and
+    ``clean`` has ``text``, or the ``bytes`` and ``ratio`` that
+    ``measure_compression`` found.  Each band spans half a doubling of the length and
     reaches ``spread`` standard deviations to both sides of the mean ratio, and
     at least down to the lowest ratio of ``limits``: a text in several
     languages compresses less than most, and is still no encoded data.
@@ -82,16 +96,9 @@ def fit_limits(clean: DataFrame, limits: Limits = Limits(), spread: float = 3.5,
     and so does text mostly beyond ASCII.  One combining
     aggregate reads all clean texts; a row per band reaches the driver.
     """
-    def make():
-        compressor = zstandard.ZstdCompressor(level=limits.level)
-
-        def measure(text: str) -> tuple[int, float]:
-            data = text.encode("utf-8", "surrogatepass")
-            return len(data), len(data) / len(compressor.compress(data)) if data else 1.0
-        return measure
-
+    measured = clean if "ratio" in clean.columns else measure_compression(clean, level=limits.level)
     band = F.floor(2 * F.log2("bytes")).cast("int")
-    found = (text_fields(clean, "text", (), {"bytes": "bigint", "ratio": "double"}, make).where("bytes > 0")
+    found = (measured.where("bytes > 0")
              .groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.avg("ratio").alias("mean"), F.stddev("ratio").alias("spread"))
              .where(F.col("n") >= least).collect())
     fitted = {row.band: (row["mean"] - spread * row["spread"], row["mean"] + spread * row["spread"]) for row in found}

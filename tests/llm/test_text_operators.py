@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicklens.llm import bpe, html_text, quality_rules, simhash, texts
+from clicklens.llm import bpe, html_text, jobs, quality_rules, simhash, texts
 
 # Made up for the tests: null, empty, white space, repeats, symbols and a long text.
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two", "a b c " * 400, "x" * 50_000, "é ß ÉCLAIR   z\n\nz\nz",
@@ -78,6 +78,16 @@ def test_bands_of_clean_texts_reject_other_bad_ones(spark, small_folder):
     assert quality_rules.fit_limits(docs.limit(0)).bands == quality_rules.BANDS
 
 
+def test_limits_come_from_every_document_labelled_as_good(spark, tmp_path):
+    # Made up for the test: of 30,000 texts 50 are long, just enough for a band of their own.
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    ids.withColumn("quality", F.lit(1)).write.parquet(str(tmp_path / "labels.parquet"))
+    long = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.sha1((F.col("doc_id") * 40 + i).cast("string"))))
+    docs = ids.withColumn("text", F.when(F.col("doc_id") < 50, long).otherwise("a short text"))
+    limits = jobs.quality_limits(spark, str(tmp_path), docs)
+    assert 1449 in {band[0] for band in limits.bands}
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
