@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from clicklens.operators.models import (fit_logistic, positive_class_weight,
                                         saved, score, with_class_weights)
 from clicklens.plans.modeling import logistic_hash_split_auc
+from clicklens.session import SPLIT_BYTES
+from clicklens.sources.parquet import write_parquet
 
 
 def test_classes_carry_equal_weight(spark, small_folder):
@@ -70,3 +75,14 @@ def test_forest_importances_match_the_saved_forest(spark, small_folder, tmp_path
     names = [r["feature"] for r in rows]
     assert names[:8] == NUMERIC_FEATURES
     assert all(n is not None and "=" in n for n in names[8:])
+
+
+def test_fit_splits_stored_tables_finely(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    fit_logistic(spark.range(1))
+    assert seen == [str(SPLIT_BYTES)] and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    values = spark.range(6_000_000).select(F.xxhash64("id").alias("value")).coalesce(1)
+    stored = pq.ParquetFile(glob.glob(f"{write_parquet(values, str(tmp_path / 'values'))}/*.parquet")[0])
+    assert stored.num_row_groups > 1
