@@ -29,7 +29,7 @@ from clicklens.plans.encode import (FIRST_DAY, VECTOR_COLUMNS,
                                     ProcessedTables, build_processed_tables,
                                     open_processed_tables)
 from clicklens.plans.featurize import featurize_train
-from clicklens.session import run_folder
+from clicklens.session import checkpointed, run_folder
 from clicklens.sources.parquet import read_parquet, read_table, write_parquet
 from clicklens.sources.scorefiles import (write_score_lines,
                                           write_submission_csv)
@@ -247,21 +247,22 @@ def logistic_closed_form_by_app(spark: SparkSession, folder: str,
 
     The last-ranked app and a null app share the all-zero vector and form
     one group, reported with a null app.  Each group's fitted probability
-    converges to w*pos / (w*pos + neg).
+    converges to w*pos / (w*pos + neg).  Clicks of one app and label are alike
+    to the model, so they enter as one row with their summed weight.
     """
     out = out_folder or run_folder(spark, "logistic_closed_form_by_app")
     tables = processed_tables(spark, folder, out, processed)
-    processed = read_parquet(spark, tables.train_path)
-    frame = with_class_weights(processed.select(F.col("app_vector").alias("features"),
-                                                F.col("is_attributed").alias("label")),
-                               "label", "attrib_weights")
+    clicks = read_parquet(spark, tables.train_path).select(F.col("app_vector").alias("features"), F.col("is_attributed").alias("label"))
+    weight = positive_class_weight(clicks)
+    alike = checkpointed(clicks.groupBy("features", "label").agg(F.count(F.lit(1)).alias("n")), "clicks_by_app")
+    frame = with_class_weights(alike, weight=weight).withColumn("attrib_weights", F.col("attrib_weights") * F.col("n"))
     fitted = saved(fit_logistic(frame, maxIter=100, tol=1e-12), f"{out}/app_only_model")
     width = tables.encoder.vector_width("app")
     pos = F.array_position(vector_to_array("features"), F.lit(1.0)) - 1
-    scored = score(fitted, frame.withColumn("__slot", pos.cast("int")), ["__slot", "label"])
+    scored = score(fitted, frame.withColumn("__slot", pos.cast("int")), ["__slot", "label", "n"])
     groups = scored.groupBy("__slot").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(F.col("label") == 1).cast("bigint").alias("n_positive"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("n_positive"),
         F.first("score").alias("score"))
     apps = (tables.encoder.vocabulary.where((F.col("column_name") == "app") & (F.col("vocab_index") < width))
             .select(F.col("vocab_index").alias("__slot"), F.col("value").alias("app")))

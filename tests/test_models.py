@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators.models import (fit_logistic, positive_class_weight,
                                         saved, score, with_class_weights)
+from clicklens.plans import modeling
 from clicklens.plans.modeling import logistic_hash_split_auc
 from clicklens.session import SPLIT_BYTES
 from clicklens.sources.parquet import write_parquet
@@ -77,6 +78,14 @@ def test_forest_importances_match_the_saved_forest(spark, small_folder, tmp_path
     assert all(n is not None and "=" in n for n in names[8:])
 
 
+def test_closed_form_fits_one_row_per_app_and_label(spark, golden_folder, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(modeling, "fit_logistic", lambda rows, **params: fitted.append(rows) or fit_logistic(rows, **params))
+    found = modeling.logistic_closed_form_by_app(spark, golden_folder)
+    assert sum(row.n_rows for row in found.collect()) == 6
+    assert fitted[0].count() == 4
+
+
 def test_fit_splits_stored_tables_finely(spark, tmp_path, monkeypatch):
     seen = []
     monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
