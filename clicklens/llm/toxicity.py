@@ -141,20 +141,24 @@ def _numbered(graded: DataFrame, names: list[str]) -> DataFrame:
 
 
 def fit_weights(rows: DataFrame, size: int, grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and descending thresholds; each step sums the likelihood over all partitions."""
+    """Weights and descending thresholds; each step sums the likelihood over all partitions.
+
+    The weights sent out for a step are removed after it, so that many steps take no more disk than one.
+    """
     def evaluate(values: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = values[:size], np.exp(values[size + 1:])
-        thresholds = values[size] - np.concatenate(([0.0], np.cumsum(gaps)))
+        sent = rows.sparkSession.sparkContext.broadcast((weights, values[size] - np.concatenate(([0.0], np.cumsum(gaps)))))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, gradient = 0.0, np.zeros(size + grades)
             for batch in batches:
                 if batch.num_rows:
-                    found = likelihood([row.values.to_numpy() for row in batch.column(1)], batch.column(0).to_numpy(), weights, thresholds)
+                    found = likelihood([row.values.to_numpy() for row in batch.column(1)], batch.column(0).to_numpy(), *sent.value)
                     total, gradient = total + found[0], gradient + found[1]
             yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([gradient.astype(np.float32).tobytes()])], ["loss", "gradient"])
 
         parts = rows.mapInArrow(run, "loss double, gradient binary").collect()
+        sent.destroy()
         gradient = sum(np.frombuffer(part.gradient, np.float32).astype(np.float64) for part in parts)
         # The first threshold moves all others, and each gap those below it.
         tails = np.cumsum(gradient[size:][::-1])[::-1]

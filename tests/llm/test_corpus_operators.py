@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -227,6 +229,15 @@ def test_ordinal_likelihood_matches_plain_probabilities():
     assert np.allclose(gradient, [(loss(values + step) - loss(values - step)) / 2e-6 for step in steps], atol=1e-4)
 
 
+def test_weights_of_past_steps_leave_no_files(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(broadcast(self, value)) or sent[-1])
+    rows = spark.createDataFrame([(0, [0, 1]), (0, [1]), (1, [2]), (1, [2, 3])] * 5, "grade int, places array<int>")
+    weights, _ = toxicity.fit_weights(rows, 200_000, 1, 1.0)
+    assert weights[2] > 0 and len(sent) > 2
+    assert not any(os.path.exists(value._path) for value in sent)
+
+
 def test_toxicity_of_held_out_documents(spark, small_folder):
     folder = small_folder.replace("sf0.001", "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
