@@ -17,9 +17,10 @@ USER_AND_APP = ["ip", "app", "device", "os"]
 def competing_clicks(clicks: DataFrame, hours: int = 24) -> DataFrame:
     """Per winning click and channel, the earlier clicks of the same user and app.
 
-    ``clicks`` has one row per click: ``CLICK_COLUMNS`` and whether it ``won``
-    a download.  Clicks meet in time bins as long as the span, of which each
-    click enters its own and the next.  Inside a bin the clicks before a moment
+    ``clicks`` has ``CLICK_COLUMNS`` and whether a row ``won`` a download; rows
+    that repeat a click count once.  Only users with a download in an app are
+    looked at further.  Their clicks meet in time bins as long as the span, of
+    which each click enters its own and the next.  Inside a bin the clicks before a moment
     are counted with running sums, so no pair of clicks is ever formed, and a
     bin holds at most one click per channel and second, however busy its user.
     """
@@ -27,9 +28,10 @@ def competing_clicks(clicks: DataFrame, hours: int = 24) -> DataFrame:
     known = [F.col(name).isNotNull() for name in USER_AND_APP]
     timed = clicks.where(known[0] & known[1] & known[2] & known[3]).withColumn("at", F.unix_micros("click_time"))
     own_bin = F.floor(F.col("at") / span)
-    winners = checkpointed(timed.where("won").select(*CLICK_COLUMNS, "at", own_bin.alias("bin")), "winning_clicks")
+    winners = checkpointed(timed.where("won").select(*CLICK_COLUMNS, "at", own_bin.alias("bin")).distinct(), "winning_clicks")
     asked = winners.select(*USER_AND_APP, "bin", "at").distinct()
-    near = checkpointed(timed.select(*USER_AND_APP, F.explode(F.array(own_bin, own_bin + 1)).alias("bin"), "at", "channel")
+    rivals = timed.select(*USER_AND_APP, "at", "channel").join(winners.select(*USER_AND_APP).distinct(), USER_AND_APP, "left_semi")
+    near = checkpointed(rivals.distinct().select("*", F.explode(F.array(own_bin, own_bin + 1)).alias("bin"))
                         .join(asked.select(*USER_AND_APP, "bin").distinct(), [*USER_AND_APP, "bin"], "left_semi"), "near_clicks")
     channels = near.select(*USER_AND_APP, "bin", "channel").distinct()
     rows = near.withColumn("clicked", F.col("at")).unionByName(
@@ -49,8 +51,8 @@ def competing_clicks(clicks: DataFrame, hours: int = 24) -> DataFrame:
 
 def competing_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Channels that had clicked for the same user and app in the day before a download."""
-    won = F.max(F.coalesce(F.col("is_attributed") == 1, F.lit(False)))
-    return competing_clicks(read_table(spark, folder, "train_clicks").groupBy(*CLICK_COLUMNS).agg(won.alias("won")))
+    won = F.coalesce(F.col("is_attributed") == 1, F.lit(False))
+    return competing_clicks(read_table(spark, folder, "train_clicks").select(*CLICK_COLUMNS, won.alias("won")))
 
 
 COMPETING_CHANNELS_SQL = """
