@@ -25,18 +25,27 @@ def deduplicate(df: DataFrame, columns: list[str] | None = None,
     return df.select(*keys).dropDuplicates(keys)
 
 
+def by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring equal ``keys`` together before they are grouped, for keys that seldom repeat.
+
+    Grouping then needs no first pass over the files, which would hold nearly
+    every row of a file split in memory and merge hardly any.
+    """
+    return df.repartition(*keys)
+
+
 def copy_groups(df: DataFrame, columns: list[str] | None = None,
                 count_col: str = "n_copies") -> DataFrame:
     """One row per distinct tuple of ``columns`` with the number of its copies."""
     keys = columns or df.columns
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    return by_key(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def copy_count_histogram(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """How many distinct rows were delivered exactly ``c`` times, for each ``c``.
 
     Output: ``copies``, ``distinct_rows`` and ``total_rows`` (c x distinct_rows).
-    Two partial-aggregate shuffles: one on the row, one on the small copy count.
+    Two shuffles: one on the row, one on the small copy count.
     """
     groups = copy_groups(df, columns, "copies")
     return (groups.groupBy("copies")
