@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clicklens.columns import CATEGORY_COLUMNS, TRAIN_COLUMNS
 from clicklens.functions.time import hour_start, utc_date
 from clicklens.operators.counts import attach_count, attach_counts, count_by
-from clicklens.operators.dedup import copy_count_histogram, deduplicate
+from clicklens.operators.dedup import by_key, copy_count_histogram, deduplicate
 from clicklens.operators.encoding import category_counts
 from clicklens.plans.featurize import deduplicated_train
 from clicklens.sources.parquet import read_table
@@ -459,7 +459,7 @@ def conflicting_label_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks delivered with both labels (kept as two rows by deduplication)."""
     raw = read_table(spark, folder, "train_clicks")
     keys = ["ip", "app", "device", "os", "channel", "click_time"]
-    return (raw.groupBy(*keys)
+    return (by_key(raw, keys).groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                  F.count_if(_download()).cast("bigint").alias("n_positive"),
                  F.count_if(F.col("is_attributed") == 0).alias("__neg"))
