@@ -61,7 +61,7 @@ def with_grades(labelled: DataFrame, telling: DataFrame, grades: int) -> DataFra
     almost only in toxic texts; the toxic texts are cut into equal parts.
     """
     markers = telling.where("hits >= 0.9 * rows and z > 3").agg(F.collect_set("feature")).first()[0]
-    share = F.size(F.array_intersect("features", F.lit(markers).cast("array<string>"))) / F.size("features")
+    share = F.size(F.array_intersect("features", F.lit(markers).cast("array<string>"))) / F.greatest(F.size("features"), F.lit(1))
     dense = labelled.withColumn("share", F.when(F.col("toxic") == 1, share))
     cuts = dense.where("toxic = 1").approxQuantile("share", [i / grades for i in range(1, grades)], 0.01)
     return dense.withColumn("grade", F.when(F.col("toxic") == 1, sum(

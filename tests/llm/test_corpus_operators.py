@@ -229,6 +229,16 @@ def test_ordinal_likelihood_matches_plain_probabilities():
     assert np.allclose(gradient, [(loss(values + step) - loss(values - step)) / 2e-6 for step in steps], atol=1e-4)
 
 
+def test_toxic_label_of_an_empty_text(spark):
+    # Made-up texts; one that is labelled as toxic has no words.
+    rows = [(i, "you are a rotten fool" if i % 2 else "the garden is green", i % 2) for i in range(60)]
+    rows += [(i, None, 1) for i in range(60, 70)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_severity(table, toxicity.fit_severity(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    found = {row.doc_id: row.toxic_probability for row in scored.collect()}
+    assert len(found) == 70 and found[1] > found[0]
+
+
 def test_weights_of_past_steps_leave_no_files(spark, monkeypatch):
     sent, broadcast = [], SparkContext.broadcast
     monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(broadcast(self, value)) or sent[-1])
