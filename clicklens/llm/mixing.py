@@ -19,35 +19,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.operators.models import saved
-from clicklens.session import checkpointed, scratch_folder
+from clicklens.session import checkpointed, scratch_folder, small_tasks
 
 log = logging.getLogger(__name__)
 
 
 def _words(text: Column) -> Column:
     """Words between ASCII white space; null has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\v\f\r", " " * 5)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = 20_000, features: int = 1 << 14) -> PipelineModel:
-    """Learn domains from ``labelled`` rows with ``text`` and ``domain``.
+def fit_domains(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
+    """Learn domains from all ``labelled`` rows with ``text`` and ``domain``.
 
-    Rows without a domain are left out.  About ``max_rows`` rows, chosen by a
-    hash of the text, are enough and bound the fit.  Words are hashed and
-    weighed by their share of the text, which keeps long texts' memberships
-    soft.
+    Rows without a domain are left out.  Words are hashed and weighed by their
+    share of the text, which keeps long texts' memberships soft.
     """
-    labelled = labelled.where(F.col("domain").isNotNull())
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = checkpointed(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-                          .select("domain", _words(F.col("text")).alias("words")), "labelled_words")
-    model = Pipeline(stages=[
+    words = checkpointed(labelled.where(F.col("domain").isNotNull())
+                         .select("domain", _words(F.col("text")).alias("words")), "labelled_words")
+    pipeline = Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="index", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
         Normalizer(inputCol="counts", outputCol="shares", p=1.0),
         LogisticRegression(featuresCol="shares", labelCol="index", family="multinomial", maxIter=20, regParam=0.001),
-    ]).fit(sample)
+    ])
+    with small_tasks(labelled.sparkSession):
+        model = pipeline.fit(words)
     return saved(model, scratch_folder(labelled.sparkSession, "domain_model"))
 
 

@@ -186,6 +186,14 @@ def test_rates_match_brute_force(spark, targets):
     assert np.allclose(np.maximum(1, rates * 10 if rates.min() == 0 else rates / rates.min()), found, rtol=1e-3)
 
 
+
+def test_domains_are_learned_from_every_labelled_text(spark):
+    # made-up texts: twenty domains with one text each beside a very common one
+    rare = spark.range(20).select(F.concat(F.lit("rare "), "id").alias("text"), F.concat(F.lit("domain "), "id").alias("domain"))
+    common = spark.range(40_000).select(F.concat(F.lit("text "), "id").alias("text"), F.lit("common").alias("domain"))
+    assert len(mixing.fit_domains(rare.union(common), features=16).stages[0].labels) == 21
+
+
 def test_near_copies_go_and_documents_without_id_stay(spark):
     docs = spark.createDataFrame([(3, "a b c d", None), (2, "A b c d", None), (None, "a b c d", None), (None, None, None)], DOCS)
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
