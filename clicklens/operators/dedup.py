@@ -1,9 +1,9 @@
 """Removal of repeated deliveries.
 
-``dropDuplicates`` plans a partial aggregate before the shuffle and a final
-one after it, hashing on every key column.  Because the whole row is the key,
-even a click farm that owns a large share of the rows spreads over all
-shuffle partitions.  Nulls compare equal, as grouping keys do.
+Rows are shuffled by every key column before they are compared, as few of them
+repeat.  Because the whole row is the key, even a click farm that owns a large
+share of the rows spreads over all shuffle partitions.  Nulls compare equal, as
+grouping keys do.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def deduplicate(df: DataFrame, columns: list[str] | None = None,
     if drop:
         df = df.drop(*drop)
     keys = columns or df.columns
-    return df.select(*keys).dropDuplicates(keys)
+    return by_key(df.select(*keys), keys).dropDuplicates(keys)
 
 
 def by_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import utc_date
+from clicklens.operators.dedup import deduplicate
 from clicklens.plans.featurize import deduplicated_train
 from clicklens.session import checkpointed, run_folder
 
@@ -53,7 +54,7 @@ def upsert_days(spark: SparkSession, clicks: DataFrame, table: str) -> DataFrame
     add(clicks.limit(0))  # makes the folder on the first run
     known = stored().select(*[F.col(name).alias(f"known_{name}") for name in columns])
     add(clicks.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in columns], "left_anti"))
-    daily = daily_ip_activity(stored().distinct())
+    daily = daily_ip_activity(deduplicate(stored()))
     (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("click_date").parquet(f"{table}/daily"))
     return current_ip_activity(spark.read.schema(daily.schema).parquet(f"{table}/daily"))
