@@ -23,6 +23,10 @@ from clicklens.session import checkpointed, scratch_folder, small_tasks
 
 log = logging.getLogger(__name__)
 
+# In each step of the fit, every task passes on a number per feature and domain,
+# so a task reads enough texts for these numbers to be few beside them.
+FIT_SPLIT_BYTES = 64 << 20
+
 
 def _words(text: Column) -> Column:
     """Words between ASCII white space; null has none."""
@@ -43,7 +47,7 @@ def fit_domains(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
         Normalizer(inputCol="counts", outputCol="shares", p=1.0),
         LogisticRegression(featuresCol="shares", labelCol="index", family="multinomial", maxIter=20, regParam=0.001),
     ])
-    with small_tasks(labelled.sparkSession):
+    with small_tasks(labelled.sparkSession, FIT_SPLIT_BYTES):
         model = pipeline.fit(words)
     return saved(model, scratch_folder(labelled.sparkSession, "domain_model"))
 

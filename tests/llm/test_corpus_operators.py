@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clicklens.llm import chat, exact_dedup, jobs, mixing, quality_classifier, simhash, toxicity, url_filters
+from clicklens.session import SPLIT_BYTES
 from clicklens.llm.components import component_labels
 
 DOCS = "doc_id bigint, text string, kept boolean"
@@ -194,6 +195,14 @@ def test_domains_are_learned_from_every_labelled_text(spark):
     assert len(mixing.fit_domains(rare.union(common), features=16).stages[0].labels) == 21
 
 
+def test_domains_are_learned_in_few_large_tasks(spark, monkeypatch):
+    seen, fit = [], mixing.Pipeline.fit
+    monkeypatch.setattr(mixing.Pipeline, "fit", lambda self, rows: seen.append(
+        int(spark.conf.get("spark.sql.files.maxPartitionBytes"))) or fit(self, rows))
+    mixing.fit_domains(spark.createDataFrame([("a b", "en"), ("c d", "de")], "text string, domain string"), features=16)
+    assert seen == [mixing.FIT_SPLIT_BYTES] and seen[0] >= 4 * SPLIT_BYTES
+
+
 def test_near_copies_go_and_documents_without_id_stay(spark):
     docs = spark.createDataFrame([(3, "a b c d", None), (2, "A b c d", None), (None, "a b c d", None), (None, None, None)], DOCS)
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
