@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.columns import NUMERIC_FEATURES
 from clicklens.plans import encode, estimates, late_labels, modeling, pairwise, tuning
 from clicklens.plans.featurize import featurize_train_clicks
+from clicklens.plans.modeling import validate_model as validate
 from clicklens.streaming import scoring
 from oracle import duck
 
@@ -67,6 +68,15 @@ def test_penalty_with_the_best_auc_is_chosen(spark, processed, tmp_path):
     assert [r.penalty for r in rows if r.chosen] == [best.penalty]
 
 
+def test_fits_share_rows_that_are_assembled_once(spark, processed, tmp_path, monkeypatch):
+    splits = []
+    monkeypatch.setattr(tuning, "validate_model", lambda split, path, **params: splits.append(split) or validate(split, path, **params))
+    tuning.tune_logistic_penalty(spark, "no-such-folder", str(tmp_path), processed)
+    read = {tuple(split.where("split = 'fit'").inputFiles()) for split in splits}
+    assert len(splits) == len(tuning.PENALTIES) and len(read) == 1
+    assert not any(processed in file for file in read.pop())
+
+
 def test_each_day_is_scored_by_the_days_before(spark, processed, tmp_path):
     rows = tuning.walk_forward_validation(spark, "no-such-folder", str(tmp_path), processed).collect()
     days = {r.time_index: r for r in spark.read.parquet(f"{processed}/processed_train.parquet").groupBy("time_index")
